@@ -5,17 +5,29 @@ every cast is guarded by a pattern. The quantifiers are possessive, which keeps
 cells that hold kilobytes of noise.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_NUMBER = r"\A\s*+[+-]?+(?:(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+|(?i:inf(?:inity)?+))\s*+\z"
+_NUMBER = r"\s*+[+-]?+(?:(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+|(?i:inf(?:inity)?+))\s*+"
+# The form of nearly all numbers. Trying it first more than halves the cost of matching.
+_PLAIN_NUMBER = r"-?+\d++\.?+\d*+"
 _WHOLE_NUMBER = r"\A\s*+[+-]?+\d++\s*+\z"
 _BLANK = r"\A\s*+\z"
 
 
 def is_number(cell: Column) -> Column:
     """Whether the cell is a decimal number or an infinity, ASCII white space aside."""
-    return cell.rlike(_NUMBER)
+    return cell.rlike(rf"\A(?:{_PLAIN_NUMBER}\z|{_NUMBER}\z)")
+
+
+def are_numbers(cells: Sequence[Column | str]) -> Column:
+    """Whether every cell ``is_number``, from one match per row; never null."""
+    comma = F.lit(",")
+    line = F.concat(*(part for cell in cells for part in (cell, comma)))
+    pattern = rf"\A(?:{_PLAIN_NUMBER},|{_NUMBER},){{{len(cells)}}}+\z"
+    return F.coalesce(line.rlike(pattern), F.lit(False))
 
 
 def is_blank(cell: Column) -> Column:

@@ -80,7 +80,10 @@ class CurrentCaptures:
         return (
             self._store.read("uploads")
             .groupBy(*CAPTURE)
-            .agg(_latest_upload()["file_id"].alias("file_id"), F.count("*").alias("n_uploads"))
+            .agg(
+                _latest_upload()["file_id"].alias("file_id"),
+                F.count_distinct("file_id").alias("n_uploads"),
+            )
             .join(extents, "file_id", "left")
             .fillna({"n_rows": 0})
             .select(*CAPTURE, "file_id", "n_uploads", "n_rows", "first_step", "last_step")
@@ -92,20 +95,18 @@ class CurrentCaptures:
             return
         batch_no = len(self._store)
         chunks = checkpoint(captures.split_uploads(uploads).where(captures.is_accepted()))
-        known = self._store.read("uploads")
-        arrived = (
-            chunks.where(F.col("chunk_no") == 0)
-            .select(*FILE_COLUMNS, F.lit(batch_no).alias("batch_no"))
-            .join(known, "file_id", "left_anti")
+        arrived = chunks.where(F.col("chunk_no") == 0).select(
+            *FILE_COLUMNS, F.lit(batch_no).alias("batch_no")
         )
         changes = broadcast_if_small(
-            known.union(arrived)
+            self._store.read("uploads")
+            .union(arrived)
             .groupBy(*CAPTURE)
             .agg(
                 _latest_upload().alias("new"),
                 _latest_upload(F.col("batch_no") < batch_no).alias("old"),
             )
-            .where(F.col("new.batch_no") == batch_no)
+            .where(~F.col("new.file_id").eqNullSafe(F.col("old.file_id")))
             .select("new", "old")
         )
         outdated = distinct_parts(changes.where(F.isnotnull("old")), "old.batch_no")

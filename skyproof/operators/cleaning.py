@@ -1,15 +1,13 @@
 """From raw observations to typed, usable readings."""
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from skyproof.columns import LABEL, LABEL_NAMES, MEASUREMENTS, RAW_NAMES
-from skyproof.functions.parsing import is_number, to_double
+from skyproof.functions.parsing import are_numbers, to_double
 
 _CANONICAL_NAMES = {
     "time": "time_step",
@@ -26,7 +24,8 @@ def canonical_name(name: str) -> str:
 
 def normalize_columns(observations: DataFrame) -> DataFrame:
     """Give every column its ``canonical_name``."""
-    return observations.toDF(*map(canonical_name, observations.columns))
+    renames = {name: canonical_name(name) for name in observations.columns}
+    return observations.withColumnsRenamed({old: new for old, new in renames.items() if old != new})
 
 
 def require_columns(frame: DataFrame, names: Iterable[str], what: str) -> None:
@@ -39,9 +38,14 @@ def require_columns(frame: DataFrame, names: Iterable[str], what: str) -> None:
 
 def coerce_numeric(observations: DataFrame, names: Sequence[str] = MEASUREMENTS) -> DataFrame:
     """Turn those of the columns that are present into doubles; what is no number becomes null."""
-    present = [name for name in names if name in observations.columns]
+
+    def parsed(name: str, data_type: str) -> Column:
+        if data_type == "string":
+            return to_double(F.col(name))
+        return F.nanvl(F.col(name).cast("double"), F.lit(None))
+
     return observations.withColumns(
-        {name: to_double(F.col(name).cast("string")) for name in present}
+        {name: parsed(name, data_type) for name, data_type in observations.dtypes if name in names}
     )
 
 
@@ -49,13 +53,10 @@ def is_usable(observations: DataFrame) -> Column:
     """Whether all twelve measurements of a row are numbers, be they text or already typed."""
     require_columns(observations, MEASUREMENTS, "measurements")
     types = dict(observations.dtypes)
-    checks = (
-        is_number(F.col(name))
-        if types[name] == "string"
-        else F.col(name).isNotNull() & ~F.isnan(name)
-        for name in MEASUREMENTS
-    )
-    return F.coalesce(reduce(and_, checks), F.lit(False))
+    text = [name for name in MEASUREMENTS if types[name] == "string"]
+    typed = [f"{name} IS NOT NULL AND NOT isnan({name})" for name in MEASUREMENTS if name not in text]
+    usable = F.expr(" AND ".join(typed) or "true")
+    return usable & are_numbers(text) if text else usable
 
 
 def clean(observations: DataFrame) -> DataFrame:
@@ -65,9 +66,9 @@ def clean(observations: DataFrame) -> DataFrame:
     that are already clean changes nothing.
     """
     named = normalize_columns(observations)
-    return named.where(is_usable(named)).withColumns(
-        {name: F.expr(f"try_cast({name} AS DOUBLE)") for name in MEASUREMENTS}
-    )
+    usable, types = named.where(is_usable(named)), dict(named.dtypes)
+    untyped = [name for name in MEASUREMENTS if types[name] != "double"]
+    return usable.withColumns({name: F.expr(f"try_cast({name} AS DOUBLE)") for name in untyped})
 
 
 def finite_or_zero_sql(name: str) -> str:
@@ -101,6 +102,7 @@ def resolve_label(
     label = label or find_label(frame.columns, template_columns)
     if label not in frame.columns:
         raise ValueError(f"No label column; looked for {label or ', '.join(LABEL_NAMES)}")
+    # Renamed by position, because Spark does not tell 'label' from 'Label'.
     renamed = frame.toDF(*("_label" if name == label else name for name in frame.columns))
     value = F.coalesce(F.col("_label").try_cast("int"), F.lit(0))
     return drop_labels(renamed).withColumn(LABEL, value).drop("_label")

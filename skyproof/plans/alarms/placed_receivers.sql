@@ -1,2 +1,2 @@
 -- The receivers with a valid position.
-(SELECT * FROM receivers WHERE lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180)
+(SELECT * FROM receivers WHERE abs(lat) <= 90 AND abs(lon) <= 180 AND NOT isnan(lat + lon))

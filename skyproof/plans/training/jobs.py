@@ -11,7 +11,7 @@ from skyproof.functions.numeric import is_finite
 from skyproof.models import detector, diagnostics, isolation, stacking, studies, trees
 from skyproof.models.examples import Assignment, Examples
 from skyproof.models.settings import RELEASE, DetectorSettings
-from skyproof.operators import cleaning, features, splits
+from skyproof.operators import features, splits
 from skyproof.plans.features.jobs import observed_features
 from skyproof.plans.inputs import archived_scores, output_folder, training_readings
 from skyproof.sources.storage import checkpoint, publishing, stage, write_table
@@ -130,8 +130,7 @@ def forward_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    labelled = cleaning.resolve_label(training_readings(spark, data_dir))
-    return checkpoint(labelled.select("row_id", LABEL))
+    return checkpoint(training_readings(spark, data_dir).select("row_id", LABEL).fillna(0))
 
 
 def _stored_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, float | None]:

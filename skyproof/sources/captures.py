@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skyproof.columns import LABEL, LABEL_NAMES, MEASUREMENT_HEADERS, MEASUREMENTS, SHORT_HEADERS
 from skyproof.functions.lookup import choose
-from skyproof.functions.parsing import is_number, to_whole_number
+from skyproof.functions.parsing import are_numbers, to_whole_number
 
 FILE_COLUMNS = ("file_id", "receiver_id", "file_name", "uploaded_at")
 REQUIRED_HEADERS = sorted(("PRN", *MEASUREMENT_HEADERS.values()))
@@ -89,23 +89,18 @@ def quarantine(chunks: DataFrame) -> DataFrame:
 
 
 def _validate_header(chunks: DataFrame) -> DataFrame:
-    def place(name: Column | str) -> Column:
-        return (F.array_position("header", name) - 1).cast("int")
-
     missing = F.array_except(F.lit(REQUIRED_HEADERS), "header")
-    label = F.get(F.array_intersect(F.lit(list(LABEL_NAMES)), "header"), 0)
-    places = {name: place(header) for name, header in _HEADERS.items()} | {LABEL: place(label)}
     rejected = F.size(missing) > 0
     status = F.when(F.isnull("header"), "empty").when(rejected, "rejected").otherwise("accepted")
-    return chunks.withColumns(
-        {
-            "status": status,
-            "missing_columns": F.when(rejected, F.array_join(missing, ",")),
-            "label_column": label,
-            "n_columns": F.size("header"),
-            "places": F.struct(*(at.alias(name) for name, at in places.items())),
-        }
-    )
+    titles = {name: f"'{title}'" for name, title in _HEADERS.items()} | {LABEL: "label_column"}
+    places = (f"int(array_position(header, {title}) - 1) AS {name}" for name, title in titles.items())
+    findings = {
+        "status": status,
+        "missing_columns": F.when(rejected, F.array_join(missing, ",")),
+        "label_column": F.get(F.array_intersect(F.lit(list(LABEL_NAMES)), "header"), 0),
+        "n_columns": F.size("header"),
+    }
+    return chunks.withColumns(findings).withColumn("places", F.expr(f"struct({', '.join(places)})"))
 
 
 def _lines(chunks: DataFrame) -> DataFrame:
@@ -121,7 +116,6 @@ def _cell(name: str) -> Column:
 
 def _defect() -> Column:
     """Why a line is unusable, or null."""
-    defect = F.when(F.size("cells") > F.col("n_columns"), "more cells than the header")
-    for name in MEASUREMENTS:
-        defect = defect.when(~is_number(_cell(name)).eqNullSafe(True), f"unreadable {name}")
-    return defect
+    too_long = F.size("cells") > F.col("n_columns")
+    corrupt = ~are_numbers([_cell(name) for name in MEASUREMENTS])
+    return F.when(too_long, "more cells than the header").when(corrupt, "corrupt measurement")

@@ -1,6 +1,6 @@
 """Folders on the cluster's shared file system: checkpoints and all-or-nothing outputs.
 
-Nothing here deletes or overwrites. An output is written under a hidden name and renamed once it is
+No output is ever deleted or overwritten. It is written under a hidden name and renamed once it is
 whole, so a folder that exists is finished, and a failed attempt never gets in the way of the next.
 """
 
@@ -101,6 +101,18 @@ def stage(frame: DataFrame, purpose: str) -> DataFrame:
     return write_table(frame, new_folder(frame.sparkSession, purpose))
 
 
+@contextmanager
+def staged(frame: DataFrame, reader: SparkSession) -> Iterator[DataFrame]:
+    """Store the frame in a new folder just for the block, and yield it as ``reader`` reads it."""
+    scratch = new_folder(reader, "scratch")
+    frame.write.parquet(scratch)
+    try:
+        yield reader.read.schema(frame.schema).parquet(scratch)
+    finally:
+        files, location = _locate(reader, scratch)
+        files.delete(location, True)
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -53,11 +53,12 @@ class StreamJob:
         """Add a query that calls ``handle(rows, batch_id)``, again for the last batch after a crash."""
 
         def with_stored_rows(rows: DataFrame, batch_id: int) -> None:
-            # Stored first, so that the state advances once however often the rows are read, and read
-            # by the job's own session, which unlike the stream's has adaptive execution.
-            folder = storage.new_folder(self.spark, name)
-            rows.write.parquet(folder)
-            handle(self.spark.read.schema(rows.schema).parquet(folder), batch_id)
+            # Stored, so that the state advances once however often the rows are read, and read by
+            # the job's own session, which unlike the stream's has adaptive execution.
+            with storage.staged(rows, self.spark) as stored:
+                # The first batch creates the tables; later ones matter only if they have rows.
+                if batch_id == 0 or not stored.isEmpty():
+                    handle(stored, batch_id)
 
         self._add(name, stream.writeStream.outputMode(mode).foreachBatch(with_stored_rows))
 
@@ -68,8 +69,10 @@ class StreamJob:
             storage.write_table(rows, folder)
 
     def _appended_before(self, name: str, batch_id: int) -> DataFrame:
-        """What the batch before this one added to a table."""
-        return self.spark.read.parquet(self._path(name, f"{_BATCH}={batch_id - 1}"))
+        """The last rows that were added to a table before this batch."""
+        written = (int(part.partition("=")[2]) for part in storage.children(self.spark, self._path(name)))
+        latest = max(number for number in written if number < batch_id)
+        return self.spark.read.parquet(self._path(name, f"{_BATCH}={latest}"))
 
     def _add(self, name: str, writer: DataStreamWriter) -> None:
         self._writers.append(writer.option("checkpointLocation", self._path("progress", name)))

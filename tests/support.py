@@ -16,12 +16,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from skyproof.columns import RAW_NAMES
+from skyproof.models.settings import BoostingSettings, DetectorSettings, ForestSettings
 from skyproof.operators.blocks import MIN_ROWS_SETTING
 from skyproof.sources.tables import SCHEMAS
 
 # A midnight in UTC, in Unix seconds.
 MIDNIGHT = 1_741_305_600
 
+# Tiny models, for tests of how data flows rather than of how well it is classified.
+QUICK = DetectorSettings(BoostingSettings(max_rounds=4, max_depth=2), ForestSettings(trees=5))
+
 
 def sample_dir(scale: str) -> str:
     """The folder of the shared sample tables at a scale factor such as 'sf0.001'."""
