@@ -96,3 +96,8 @@ FEATURES = (
 )
 MODEL_INPUTS = (*SIGNALS, *FEATURES)
 TEMPORAL_INPUTS = (*LAG_FEATURES, *(name for name in FEATURES if "rolling" in name))
+
+
+def quoted(name: str) -> str:
+    """A column name from a file's header, which may hold dots or spaces, as an SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"

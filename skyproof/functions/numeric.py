@@ -1,12 +1,15 @@
 """Arithmetic that tolerates zero divisors, NaN and infinity, with or without ANSI mode."""
 
 import math
+from collections.abc import Iterable
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from skyproof.columns import quoted
+
 EPSILON = 1e-9
 
 
@@ -26,6 +29,12 @@ def finite_or_null(value: Column | str) -> Column:
     return F.when(is_finite(value), value)
 
 
+def double_array(values: Iterable[Column | str]) -> Column:
+    """The expressions or plainly named columns as one array of doubles."""
+    columns = (quoted(value) if isinstance(value, str) else value for value in values)
+    return F.array(*columns).cast("array<double>")
+
+
 def soft_ratio(numerator: Column, divisor: Column) -> Column:
     """``numerator / (divisor + EPSILON)``: huge for a zero divisor, null if the sum is zero."""
     return F.try_divide(numerator, divisor + EPSILON)

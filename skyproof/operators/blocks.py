@@ -13,7 +13,9 @@ plain window.
 import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import groupby
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -57,16 +59,18 @@ class Blocks:
         frame = frame.withColumn(BLOCK, F.lit(0))
         if not self.cuts:
             return frame
-        names, block = (*self.keys, *self.order), F.col(BLOCK)
+        names = (*self.keys, *self.order)
+        point, block = F.struct(*names), F.col(BLOCK)
         # A binary search, unrolled into one projection per bit so that it stays in generated code.
         for bit in reversed(range(len(self.cuts).bit_length())):
-            pivots = self._literal(self.cuts[2**bit - 1 :: 2 ** (bit + 1)], names)
-            passed = F.struct(*names) >= F.get(pivots, block)
-            frame = frame.withColumn(BLOCK, 2 * block + F.when(passed, 1).otherwise(0))
-        if not self.keys:
-            return frame
-        owner = F.get(self._literal(self.cuts, self.keys), block - 1)
-        return frame.withColumn(BLOCK, F.when(owner == F.struct(*self.keys), block).otherwise(0))
+            pivots = self._constant(self.cuts[2**bit - 1 :: 2 ** (bit + 1)], names)
+            passed = F.when(point >= F.get(pivots, block), 1).otherwise(0)
+            frame = frame.withColumn(BLOCK, 2 * block + passed)
+        if self.keys:
+            owner = F.get(self._constant(self.cuts, self.keys), block - 1)
+            block = F.when(owner == F.struct(*self.keys), block).otherwise(0)
+        # No filter passes a generator. One that did would be inlined, and double with every bit.
+        return frame.withColumn(BLOCK, F.explode(F.array(block)))
 
     def look_back(
         self,
@@ -145,7 +149,7 @@ class Blocks:
             .withColumn(BLOCK, F.explode(BLOCK))
         )
 
-    def _literal(self, cuts: Sequence[tuple], names: Sequence[str]) -> Column:
+    def _constant(self, cuts: Sequence[tuple], names: Sequence[str]) -> Column:
         """The leading ``names`` of each cut, as one constant array of structs."""
         fields = StructType([StructField(name, self.schema[name].dataType) for name in names])
         document = json.dumps([dict(zip(names, cut, strict=False)) for cut in cuts])

@@ -4,9 +4,9 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import NumericType, StructField
 
-from skyproof.columns import LABEL, LABEL_NAMES, MEASUREMENTS, RAW_NAMES
+from skyproof.columns import LABEL, LABEL_NAMES, MEASUREMENTS, RAW_NAMES, quoted
 from skyproof.functions.parsing import are_numbers, to_double
 
 _CANONICAL_NAMES = {
@@ -71,21 +71,16 @@ def clean(observations: DataFrame) -> DataFrame:
     return usable.withColumns({name: F.expr(f"try_cast({name} AS DOUBLE)") for name in untyped})
 
 
-def finite_or_zero_sql(name: str) -> str:
-    """SQL for the column's value, with 0 in place of null, NaN and infinity."""
-    return f"if(abs(double({_quoted(name)})) < double('inf'), {_quoted(name)}, 0)"
-
-
 def zero_non_finite(frame: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Replace null, NaN and infinity by 0 in every numeric column but those in ``keep``."""
-    return frame.selectExpr(
-        *(
-            f"{finite_or_zero_sql(field.name)} AS {_quoted(field.name)}"
-            if isinstance(field.dataType, NumericType) and field.name not in keep
-            else _quoted(field.name)
-            for field in frame.schema
-        )
-    )
+
+    def filled(field: StructField) -> str:
+        name = quoted(field.name)
+        if field.name in keep or not isinstance(field.dataType, NumericType):
+            return name
+        return f"if(abs(double({name})) < double('inf'), {name}, 0) AS {name}"
+
+    return frame.selectExpr(*map(filled, frame.schema))
 
 
 def find_label(columns: Sequence[str], template_columns: Sequence[str] = ()) -> str | None:
@@ -111,7 +106,3 @@ def resolve_label(
 def drop_labels(frame: DataFrame) -> DataFrame:
     """Remove every column that could be a label, so that none reaches a model as an input."""
     return frame.drop(*LABEL_NAMES)
-
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skyproof.columns import LAGGED_SIGNALS, LAGS, MEASUREMENTS, PHASE_FLAG
-from skyproof.functions.numeric import exceeds, finite_or_null, soft_ratio
+from skyproof.functions.numeric import double_array, exceeds, finite_or_null, is_finite, soft_ratio
 from skyproof.operators import cleaning
 from skyproof.operators.blocks import BLOCK, KeySample
 from skyproof.operators.quantiles import Quantile, summarise
@@ -234,7 +234,10 @@ def finish(
     derived: DataFrame, phase_limit: Column | float | None, keep: Sequence[str] = ()
 ) -> DataFrame:
     """Flag phase jumps, then set undefined numbers to 0 in all columns but those in ``keep``."""
-    return cleaning.zero_non_finite(derived.withColumn(PHASE_FLAG, phase_jump(phase_limit)), keep)
+    # The lambda keeps this projection out of whole-stage code generation. That would turn it into
+    # one method too long for the JVM to compile, and double the cost of the whole feature table.
+    flag = F.transform(F.array(phase_jump(phase_limit)), lambda value: value)[0]
+    return cleaning.zero_non_finite(derived.withColumn(PHASE_FLAG, flag), keep)
 
 
 def phase_changes(derived: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -272,8 +275,8 @@ def input_vector(features: DataFrame, names: Sequence[str], phase_limit: float |
     on_the_fly = {} if PHASE_FLAG in features.columns else {PHASE_FLAG: phase_jump(phase_limit)}
     stored = [name for name in names if name not in on_the_fly]
     cleaning.require_columns(features, stored, "model inputs")
-    inputs = on_the_fly | {name: F.expr(cleaning.finite_or_zero_sql(name)) for name in stored}
-    return F.array(*(inputs[name] for name in names)).cast("array<double>")
+    vector = double_array(on_the_fly.get(name, name) for name in names)
+    return F.transform(vector, lambda value: F.when(is_finite(value), value).otherwise(0.0))
 
 
 def _compare_with_epoch(readings: DataFrame, sample: KeySample, layout: Layout) -> DataFrame:

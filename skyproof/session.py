@@ -12,6 +12,8 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One feature plan generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM never compiles a longer method, so Spark should split it instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every expression dominates the planning of wide frames.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,5 +1,7 @@
 """Features on cases worked out by hand, and the shape of their plan."""
 
+import re
+
 import pytest
 
 from skyproof.columns import FEATURES, MODEL_INPUTS
@@ -89,6 +91,15 @@ def test_all_features_take_two_shuffles_three_windows_and_no_python(spark):
     assert "Python" not in plan
 
 
+def test_all_generated_methods_are_short_enough_for_the_jvm_to_compile(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    derived = features.derive(read_table(session, sample_dir("sf0.001"), "test_obs"))
+    features.finish(derived, 1.0).explain("codegen")
+    derived.select(features.input_vector(derived, MODEL_INPUTS)).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 def test_an_absent_model_input_is_named(spark):
     derived = features.derive(input_frame(spark, "test_obs", []))
     with pytest.raises(ValueError, match="Missing model inputs: elevation"):

@@ -21,46 +21,50 @@ from tests.support import (
 )
 
 
-class TestTrainingADetector:
-    @pytest.fixture(scope="class")
-    def folder(self, tmp_path_factory):
-        return tmp_path_factory.mktemp("training") / "run"
-
-    @pytest.fixture(scope="class")
-    def scores(self, spark, folder):
-        return jobs.train_detector(spark, sample_dir("sf0.01"), str(folder))
-
-    def test_every_row_is_scored_once_in_its_fold(self, spark, scores):
-        folds = jobs.stratified_folds(spark, sample_dir("sf0.01"))
-        assert rows_of(scores, "row_id", "spoofed", "fold") == rows_of(folds)
-
-    def test_all_three_scores_separate_the_classes(self, scores):
-        table = scores.toPandas()
-        assert roc_area(table.spoofed, table.proba) >= 0.9
-        assert roc_area(table.spoofed, table.stacked) >= 0.9
-        assert roc_area(table.spoofed, -table.anomaly) >= 0.7
-        assert (table.predicted == (table.proba > table.threshold)).all()
-
-    def test_the_bundle_has_the_tuned_threshold_and_the_mean_number_of_trees(
-        self, spark, folder, scores
-    ):
-        bundle, first = Bundle.load(spark, str(folder / "bundle")), scores.first()
-        best = [trees for _, trees in rows_of(scores.select("fold", "best_round").distinct())]
-        assert len(best) == 5
-        assert len(bundle.boosted_trees) == first.final_rounds == sum(best) // 5
-        assert bundle.decision_threshold == first.threshold == metrics.tune_threshold(scores)
-        assert bundle.feature_names == MODEL_INPUTS
-        assert (len(bundle.forest.trees), bundle.forest.sample_rows) == (100, 256)
-
-    def test_the_reports_are_written(self, spark, folder, scores):
-        def report(name):
-            return spark.read.parquet(str(folder / "reports" / name)).toPandas()
-
-        sizes = {"class_distribution": 2, "fold_f1": 5, "top_features": 30, "confusion_matrix": 4}
-        assert {name: len(report(name)) for name in sizes} == sizes
-        assert report("confusion_matrix").n_rows.sum() == scores.count()
-        curve = report("roc_curve").sort_values(["fp", "tp"])
-        assert np.trapezoid(curve.tpr, curve.fpr) == pytest.approx(report("roc_auc").auc[0])
+@pytest.fixture(scope="module")
+def folder(tmp_path_factory):
+    return tmp_path_factory.mktemp("training") / "run"
+
+
+@pytest.fixture(scope="module")
+def scores(spark, folder):
+    return jobs.train_detector(spark, sample_dir("sf0.01"), str(folder))
+
+
+def test_every_row_is_scored_once_in_its_fold(spark, scores):
+    folds = jobs.stratified_folds(spark, sample_dir("sf0.01"))
+    assert rows_of(scores, "row_id", "spoofed", "fold") == rows_of(folds)
+
+
+def test_all_three_scores_separate_the_classes(scores):
+    table = scores.toPandas()
+    assert roc_area(table.spoofed, table.proba) >= 0.9
+    assert roc_area(table.spoofed, table.stacked) >= 0.9
+    assert roc_area(table.spoofed, -table.anomaly) >= 0.7
+    assert (table.predicted == (table.proba > table.threshold)).all()
+
+
+def test_the_bundle_has_the_tuned_threshold_and_the_mean_number_of_trees(
+    spark, folder, scores
+):
+    bundle, first = Bundle.load(spark, str(folder / "bundle")), scores.first()
+    best = [trees for _, trees in rows_of(scores.select("fold", "best_round").distinct())]
+    assert len(best) == 5
+    assert len(bundle.boosted_trees) == first.final_rounds == sum(best) // 5
+    assert bundle.decision_threshold == first.threshold == metrics.tune_threshold(scores)
+    assert bundle.feature_names == MODEL_INPUTS
+    assert (len(bundle.forest.trees), bundle.forest.sample_rows) == (100, 256)
+
+
+def test_the_reports_are_written(spark, folder, scores):
+    def report(name):
+        return spark.read.parquet(str(folder / "reports" / name)).toPandas()
+
+    sizes = {"class_distribution": 2, "fold_f1": 5, "top_features": 30, "confusion_matrix": 4}
+    assert {name: len(report(name)) for name in sizes} == sizes
+    assert report("confusion_matrix").n_rows.sum() == scores.count()
+    curve = report("roc_curve").sort_values(["fp", "tp"])
+    assert np.trapezoid(curve.tpr, curve.fpr) == pytest.approx(report("roc_auc").auc[0])
 
 
 def test_training_copes_with_awkward_and_skewed_tables(spark, tmp_path):
