@@ -1,13 +1,16 @@
-"""The command line: ``skyproof list``, ``run``, ``detect`` and ``stream``."""
+"""The command line: see ``python -m skyproof --help``."""
 
-import argparse
 import inspect
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
 
 from skyproof.models.bundle import Bundle, newest_bundle
+from skyproof.operators.features import derive
+from skyproof.operators.verdicts import verdict_distribution
 from skyproof.plans.catalog import all_jobs
-from skyproof.plans.detection.jobs import INPUT_NAMES, detect
+from skyproof.plans.detection import jobs as detection
 from skyproof.session import get_session
+from skyproof.sources.csv_files import read_observations
 from skyproof.sources.storage import write_table
 from skyproof.sources.tables import read_table
 from skyproof.streaming import alarms, readings
@@ -28,49 +31,65 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options.command(options)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="skyproof", description="Detect spoofed GNSS signals.")
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="skyproof", description="Detect spoofed GNSS signals.")
     commands = parser.add_subparsers(required=True)
 
-    def command(name: str, function) -> argparse.ArgumentParser:
+    def command(name: str, function: Callable, **required: str) -> ArgumentParser:
         subparser = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
         subparser.set_defaults(command=function)
+        for option, meaning in required.items():
+            subparser.add_argument(f"--{option}", required=True, help=meaning)
         return subparser
 
-    command("list", _list)
+    whole = command(
+        "detect", _detect, input="folder with the CSV inputs", output="folder; a rerun resumes"
+    )
+    for option, name in zip(("train", "test", "template"), detection.INPUT_NAMES, strict=True):
+        whole.add_argument(f"--{option}", default=name, help="its name there; default: %(default)s")
+    first_stage = command(
+        "features", _features, train="labelled CSV", test="unlabelled CSV", output="new folder"
+    )
+    command("train", _train, features="output of 'features'", output="new folder")
+    last_stage = command(
+        "predict",
+        _predict,
+        bundle="saved detector",
+        readings="CSV to give verdicts on",
+        template="CSV of the steps that want one",
+        output="new folder",
+    )
+    for reads_csv in (whole, first_stage, last_stage):
+        reads_csv.add_argument(
+            "--single-line",
+            dest="multi_line",
+            action="store_false",
+            help="no reading holds a line break, so a large file can be read in parallel",
+        )
 
-    run = command("run", _run)
+    command("list", _list)
+    run = command("run", _run, data="folder with the input tables")
     run.add_argument("job", choices=all_jobs(), metavar="job", help="one of 'skyproof list'")
-    run.add_argument("--data", required=True, help="folder with the input tables")
     run.add_argument("--output", help="folder for what the job itself stores, if it does")
     run.add_argument("--result", help="new folder for the result as Parquet; default: show it")
 
-    whole = command("detect", _detect)
-    whole.add_argument("--input", required=True, help="folder with the three CSV inputs")
-    whole.add_argument("--output", required=True, help="folder for the stages; a rerun resumes")
-    for option, default in zip(("--train", "--test", "--template"), INPUT_NAMES, strict=True):
-        whole.add_argument(option, default=default, help="its name there; default: %(default)s")
-    whole.add_argument(
-        "--single-line", action="store_true", help="no reading holds a line break, so split files"
+    stream = command(
+        "stream", _stream, feed="folder in which Parquet files arrive", output="folder of the job"
     )
-
-    stream = command("stream", _stream)
     stream.add_argument("job", choices=[*READING_STREAMS, *SCORE_STREAMS])
-    stream.add_argument("--feed", required=True, help="folder in which Parquet files arrive")
-    stream.add_argument("--output", required=True, help="folder for tables and progress")
     stream.add_argument("--data", help="folder with the receivers or the released detectors")
     stream.add_argument("--bundle", help="saved bundle for verdicts; default: newest in --data")
     stream.add_argument("--catch-up", action="store_true", help="stop at the end of the feed")
     return parser
 
 
-def _list(_: argparse.Namespace) -> None:
+def _list(_: Namespace) -> None:
     """List the batch jobs."""
     for name, job in all_jobs().items():
         print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
 
 
-def _run(options: argparse.Namespace) -> None:
+def _run(options: Namespace) -> None:
     """Run one batch job on a data folder."""
     job = all_jobs()[options.job]
     if options.output and "output_dir" not in inspect.signature(job).parameters:
@@ -82,19 +101,37 @@ def _run(options: argparse.Namespace) -> None:
         result.show()
 
 
-def _detect(options: argparse.Namespace) -> None:
+def _detect(options: Namespace) -> None:
     """Train on labelled CSV readings, and fill in a verdict template for new ones."""
-    lines = detect(
+    lines = detection.detect(
         get_session(),
         options.input,
         options.output,
         input_names=(options.train, options.test, options.template),
-        multi_line=not options.single_line,
+        multi_line=options.multi_line,
     )
-    lines.groupBy("spoofed").count().orderBy("spoofed").show()
+    verdict_distribution(lines).show()
+
+
+def _features(options: Namespace) -> None:
+    """Write the feature tables of labelled and of new CSV readings."""
+    paths = (options.train, options.test, options.output)
+    detection.build_features(get_session(), *paths, options.multi_line)
+
+
+def _train(options: Namespace) -> None:
+    """Train a detector on stored features, and write its bundle and reports."""
+    detection.train_on_features(get_session(), options.features, options.output)
+
+
+def _predict(options: Namespace) -> None:
+    """Fill in a verdict template for CSV readings, with a saved detector."""
+    spark = get_session()
+    derived = derive(read_observations(spark, options.readings, options.multi_line))
+    detection.predict(Bundle.load(spark, options.bundle), derived, options.template, options.output)
 
 
-def _stream(options: argparse.Namespace) -> None:
+def _stream(options: Namespace) -> None:
     """Run one streaming job on a feed."""
     is_verdicts = options.job == "verdicts"
     if not options.data and (options.job in SCORE_STREAMS or (is_verdicts and not options.bundle)):

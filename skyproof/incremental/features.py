@@ -55,7 +55,7 @@ class FeatureTable:
         return self._store.read("features")
 
     def merge(self, day: date, observations: DataFrame) -> None:
-        """Insert a day's arrivals and correct the rows they affect, unless the day is in already."""
+        """Insert a day's arrivals and correct the rows they affect, unless it is in already."""
         if day in self._store:
             return
         arrived = cleaning.clean(observations).withColumn("arrival_day", F.lit(day))
@@ -96,7 +96,7 @@ def _slot() -> Column:
 
 
 def _cells_to_read(segments: DataFrame) -> DataFrame:
-    """The receivers' slots whose features are ``stale``, and the others that those look back into."""
+    """The receivers' slots whose features are ``stale``, and those that they look back into."""
     # A track has one segment per slot, and a receiver's slot one per satellite.
     along_track = Window.partitionBy(*BY_RECEIVER.track).orderBy("slot")
     from_here_on = along_track.rowsBetween(Window.currentRow, Window.unboundedFollowing)

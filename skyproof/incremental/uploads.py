@@ -114,7 +114,8 @@ class CurrentCaptures:
         kept = self._store.read("readings", outdated).join(
             changes, file_id == F.col("old.file_id"), "left_anti"
         )
-        added = captures.readings(chunks.join(changes, file_id == F.col("new.file_id"), "left_semi"))
+        winners = chunks.join(changes, file_id == F.col("new.file_id"), "left_semi")
+        added = captures.readings(winners)
         rows = kept.unionByName(added.withColumn("batch_no", F.lit(batch_no)))
         self._store.apply(
             batch,

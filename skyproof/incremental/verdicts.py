@@ -36,10 +36,9 @@ class VerdictTable:
         """Take in the valid scores that arrived on a day, unless that day is in already."""
         if day in self._store:
             return
-        arrived = checkpoint(step_verdicts(scores)).withColumns(
-            {f"first_{name}": F.col(name) for name in _REVISIONS}
-            | dict.fromkeys(("first_day", "last_day"), F.lit(day))
-        )
+        first_reported = {f"first_{name}": F.col(name) for name in _REVISIONS}
+        days = dict.fromkeys(("first_day", "last_day"), F.lit(day))
+        arrived = checkpoint(step_verdicts(scores)).withColumns(first_reported | days)
         step_day = round_down(F.col("time_step"), DAY)
         merged = (
             self._store.read("verdicts", distinct_parts(arrived, step_day))
@@ -47,7 +46,7 @@ class VerdictTable:
             .groupBy(*STEP)
             .agg(
                 *(combine(name).alias(name) for name, combine in _REVISIONS.items()),
-                *(F.min_by(f"first_{name}", "first_day").alias(f"first_{name}") for name in _REVISIONS),
+                *(F.min_by(name, "first_day").alias(name) for name in first_reported),
                 F.min("first_day").alias("first_day"),
                 F.max("last_day").alias("last_day"),
             )

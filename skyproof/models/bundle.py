@@ -22,7 +22,9 @@ DESCRIPTION_FILE = "bundle.json"
 
 # Each node table, with the column and type that it has beyond those of every tree.
 _NODE_TABLES = {"boost_nodes": ("leaf_value", "DOUBLE"), "forest_nodes": ("n_samples", "INT")}
-_TREE_SCHEMA = "tree_no INT, node_no INT, left_no INT, right_no INT, feature_no INT, split_value DOUBLE"
+_TREE_SCHEMA = (
+    "tree_no INT, node_no INT, left_no INT, right_no INT, feature_no INT, split_value DOUBLE"
+)
 
 
 class IncompleteBundleError(ValueError):
@@ -31,7 +33,7 @@ class IncompleteBundleError(ValueError):
 
 @dataclass(frozen=True, eq=False)
 class Bundle:
-    """Boosted trees, an isolation forest and their stacker, with the input order and both limits."""
+    """Boosted trees, an isolation forest and their stacker, with the input order and the limits."""
 
     feature_names: tuple[str, ...]
     phase_limit: float | None
@@ -72,7 +74,10 @@ class Bundle:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the bundle to a new folder, which appears only once it is whole."""
-        nodes = {"boost_nodes": trees.to_nodes(self.boosted_trees), "forest_nodes": self.forest.nodes}
+        nodes = {
+            "boost_nodes": trees.to_nodes(self.boosted_trees),
+            "forest_nodes": self.forest.nodes,
+        }
         description = {
             "feature_names": self.feature_names,
             "phase_limit": self.phase_limit,
@@ -84,7 +89,7 @@ class Bundle:
         }
         with storage.publishing(spark, folder) as draft:
             for name, (extra, _) in _NODE_TABLES.items():
-                table = pa.Table.from_pandas(nodes[name][[*NODE_COLUMNS, extra]], preserve_index=False)
+                table = pa.table(dict(nodes[name][[*NODE_COLUMNS, extra]]))
                 frame = spark.createDataFrame(table, _node_schema(name))
                 frame.coalesce(1).write.parquet(posixpath.join(draft, name))
             storage.write_json(spark, posixpath.join(draft, DESCRIPTION_FILE), description)
@@ -96,7 +101,9 @@ class Bundle:
         if absent:
             raise IncompleteBundleError(f"{folder} lacks {', '.join(sorted(absent))}")
         description = storage.read_json(spark, posixpath.join(folder, DESCRIPTION_FILE))
-        nodes = {name: trees.collect_nodes(saved_nodes(spark, folder, name)) for name in _NODE_TABLES}
+        nodes = {
+            name: trees.collect_nodes(saved_nodes(spark, folder, name)) for name in _NODE_TABLES
+        }
         if {name: len(table) for name, table in nodes.items()} != description.get("node_counts"):
             raise IncompleteBundleError(f"The nodes in {folder} are not the ones that were saved")
         try:
@@ -139,7 +146,9 @@ def _with_nodes(spark: SparkSession, data_dir: str, releases: list[Row]) -> dict
     }
 
 
-def _assemble(description: Mapping, boost_nodes: pd.DataFrame, forest_nodes: pd.DataFrame) -> Bundle:
+def _assemble(
+    description: Mapping, boost_nodes: pd.DataFrame, forest_nodes: pd.DataFrame
+) -> Bundle:
     if boost_nodes.empty or forest_nodes.empty:
         raise IncompleteBundleError("A bundle needs both boosted trees and an isolation forest")
     weights = {name: description[f"stack_w_{name}"] for name in BASE_SCORES}

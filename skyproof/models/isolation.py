@@ -1,4 +1,4 @@
-"""Isolation forests (Liu, Ting and Zhou, ICDM 2008): strange rows are cut off by few random splits."""
+"""Isolation forests (Liu, Ting and Zhou, 2008): few random splits cut off a strange row."""
 
 import math
 from collections import deque
@@ -50,7 +50,9 @@ class IsolationForest:
     @cached_property
     def trees(self) -> list[Tree]:
         """The trees, with each leaf's path length as its value."""
-        return trees.from_nodes(self.nodes, lambda leaf, depth: depth + expected_path(leaf.n_samples))
+        return trees.from_nodes(
+            self.nodes, lambda leaf, depth: depth + expected_path(leaf.n_samples)
+        )
 
     def mean_path(self, path_sum: Column) -> Column:
         """The mean path length, given the sum over the trees."""
@@ -77,9 +79,8 @@ def grow_nodes(examples: Examples, settings: ForestSettings) -> DataFrame:
         draws = [random.choice(counts.n_fit, size, replace=False) for _ in range(settings.trees)]
         _, slots = np.unique(np.concatenate(draws), return_inverse=True)
         tree_nos = np.repeat(np.arange(1, settings.trees + 1), size)
-        seats.append(
-            pa.table({"model_no": np.full(len(slots), model_no), "tree_no": tree_nos, "slot": slots})
-        )
+        model_nos = np.full(len(slots), model_no)
+        seats.append(pa.table({"model_no": model_nos, "tree_no": tree_nos, "slot": slots}))
 
     def grow(key: tuple, sample: pd.DataFrame) -> pd.DataFrame:
         sample = sample.sort_values("row_id")

@@ -63,7 +63,7 @@ def fit_stacker(
 
 
 def stacker_report(scores: DataFrame, names: Sequence[str] = BASE_SCORES) -> DataFrame:
-    """One row: counts, the fitted coefficients and their objective; null unless both classes occur."""
+    """One row: counts, and the fitted coefficients and their objective if both classes occur."""
     sizes = class_sizes(scores)
     stacker = fit_stacker(scores, names, sizes)
     loss = F.sum(balanced_weight(sizes) * log_loss(stacker.log_odds(), F.col(LABEL)))

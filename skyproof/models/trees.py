@@ -45,7 +45,9 @@ def add_up(trees: Sequence[Tree], columns: np.ndarray) -> np.ndarray:
     return total
 
 
-def columns_by_key(keys: pa.Array, inputs: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def columns_by_key(
+    keys: pa.Array, inputs: pa.Array
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Per key in an Arrow batch: the key, a mask of its rows, and their inputs column by column."""
     keys = keys.to_numpy()
     for key in np.unique(keys):

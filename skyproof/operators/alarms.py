@@ -89,7 +89,7 @@ def site_consensus(steps: DataFrame, receivers: DataFrame) -> DataFrame:
 
 def receiver_dissent(steps: DataFrame, receivers: DataFrame) -> DataFrame:
     """Per sited receiver, how often it contradicts two or more peers that all agree."""
-    # A receiver has one row per second, so this window holds no more rows than a site has receivers.
+    # A receiver has one row per second, so this window is no larger than a site.
     same_second = Window.partitionBy("site_id", "time_step")
     alarms, peers, alarming_peers = F.col("alarms"), F.col("peers"), F.col("alarming_peers")
     all_quiet = (peers >= QUORUM - 1) & (alarming_peers == 0)
@@ -141,7 +141,7 @@ def threat_map(steps: DataFrame, receivers: DataFrame) -> DataFrame:
 def satellite_exposure(scores: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Estimated receiver-seconds in which each satellite was tracked and flagged.
 
-    One row per satellite and day, and one with a null day for all days, which merges their sketches.
+    One row per satellite and day, and one with a null day that merges the sketches of all days.
     """
     step = F.xxhash64(*STEP)
     sketches = {"n_steps": step, "n_flagged_steps": F.when(F.col("proba") > threshold, step)}

@@ -54,7 +54,8 @@ def is_usable(observations: DataFrame) -> Column:
     require_columns(observations, MEASUREMENTS, "measurements")
     types = dict(observations.dtypes)
     text = [name for name in MEASUREMENTS if types[name] == "string"]
-    typed = [f"{name} IS NOT NULL AND NOT isnan({name})" for name in MEASUREMENTS if name not in text]
+    others = (name for name in MEASUREMENTS if name not in text)
+    typed = [f"{name} IS NOT NULL AND NOT isnan({name})" for name in others]
     usable = F.expr(" AND ".join(typed) or "true")
     return usable & are_numbers(text) if text else usable
 
@@ -83,18 +84,16 @@ def zero_non_finite(frame: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return frame.selectExpr(*map(filled, frame.schema))
 
 
-def find_label(columns: Sequence[str], template_columns: Sequence[str] = ()) -> str | None:
-    """The label column: the first usual name present, else one the verdict template also has."""
+def find_label(columns: Sequence[str]) -> str | None:
+    """The label column: the first usual name present, else such a name in other letter case."""
     usual = {name.lower() for name in LABEL_NAMES}
-    shared = [name for name in template_columns if name.lower() in usual]
-    return next((name for name in (*LABEL_NAMES, *shared) if name in columns), None)
+    variants = [name for name in columns if name.lower() in usual]
+    return next((name for name in (*LABEL_NAMES, *variants) if name in columns), None)
 
 
-def resolve_label(
-    frame: DataFrame, label: str | None = None, template_columns: Sequence[str] = ()
-) -> DataFrame:
+def resolve_label(frame: DataFrame, label: str | None = None) -> DataFrame:
     """Rename the label column to ``spoofed``, null as 0, and drop other columns like it."""
-    label = label or find_label(frame.columns, template_columns)
+    label = label or find_label(frame.columns)
     if label not in frame.columns:
         raise ValueError(f"No label column; looked for {label or ', '.join(LABEL_NAMES)}")
     # Renamed by position, because Spark does not tell 'label' from 'Label'.

@@ -267,7 +267,9 @@ def fit_features(observations: DataFrame) -> tuple[DataFrame, float | None]:
     return finish(derive(observations), phase_limit), phase_limit
 
 
-def input_vector(features: DataFrame, names: Sequence[str], phase_limit: float | None = None) -> Column:
+def input_vector(
+    features: DataFrame, names: Sequence[str], phase_limit: float | None = None
+) -> Column:
     """The named features as one array of finite doubles.
 
     ``features`` may be finished or only derived; then jumps are flagged against ``phase_limit``.

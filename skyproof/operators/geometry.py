@@ -40,7 +40,7 @@ def check_epochs(
     - 'jumped': since the previous epoch the ranges changed by amounts that Doppler does not explain
       and that differ by ``motion_spread_m``, as if the fixed receiver had moved.
     - 'displaced': the range differences to the nearest receiver, ``neighbour_id``, have a
-      ``baseline_spread_m`` that no antenna at the surveyed ``baseline_m`` from it could see.
+      ``baseline_spread_m`` that no antenna at the known ``baseline_m`` from it could see.
     - 'consistent' otherwise. A check without the data it needs has a null spread and passes.
     """
 

@@ -10,7 +10,9 @@ from skyproof.operators.joins import broadcast_if_small
 from skyproof.sources.storage import checkpoint
 
 
-def number_rows(frame: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+def number_rows(
+    frame: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
+) -> DataFrame:
     """Add ``name``: the row's place in its group, from 0. ``order`` must be unique in a group."""
     return Blocks.of(frame, keys, order).running_sums(frame, {name: F.lit(1)})
 

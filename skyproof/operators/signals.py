@@ -172,11 +172,12 @@ def ionosphere_excess(readings: DataFrame, receivers: DataFrame, maps: DataFrame
     cells = mapped(receivers, IONOSPHERE_CELL_DEGREES).select(
         "receiver_id", F.struct(*cell).alias("own_cell")
     )
+    in_time = Window.partitionBy("cell").orderBy("map_time")
     entries = (
         maps.where(is_finite("tec"))
         .groupBy(F.struct(*cell).alias("cell"), "map_time")
         .agg((DELAY_PER_TEC_UNIT_M * F.max_by("tec", "entry_id")).alias("expected_delay_m"))
-        .withColumn("until", F.lead("map_time").over(Window.partitionBy("cell").orderBy("map_time")))
+        .withColumn("until", F.lead("map_time").over(in_time))
     )
     step, until = F.col("time_step"), F.col("until")
     in_force = (F.col("map_time") <= step) & (until.isNull() | (step < until))
@@ -189,7 +190,7 @@ def ionosphere_excess(readings: DataFrame, receivers: DataFrame, maps: DataFrame
 
 
 def epoch_statistics(readings: DataFrame) -> DataFrame:
-    """Median and spread of signal strength and Doppler per step and epoch, and the strongest signal.
+    """Per step and epoch, median and spread of strength and Doppler, and the strongest satellite.
 
     The readings are read more than once: pass stored ones.
     """

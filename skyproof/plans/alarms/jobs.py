@@ -25,23 +25,23 @@ def upsert_verdicts(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def template_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which requested verdicts default to genuine for lack of readings, and what is left out."""
+    """Show which requested verdicts lack readings, and which recorded steps are not asked for."""
     template = read_table(spark, data_dir, "verdict_template")
     return verdicts.template_coverage(template, read_table(spark, data_dir, "test_obs"))
 
 
 def alarm_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join each receiver's alarms into episodes with a start, an end and the satellites involved."""
+    """Join each receiver's alarms into episodes with a start, an end and their satellites."""
     return alarms.episodes(archived_scores(spark, data_dir))
 
 
 def detection_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every labelled attack, whether it raised an alarm and how many seconds after its onset."""
+    """For every labelled attack, whether it raised an alarm and how long after its onset."""
     return alarms.detection_delay(_steps(spark, data_dir))
 
 
 def site_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Confirm an attack only when a site's receivers agree, so local interference raises no alarm."""
+    """Confirm an attack only when a site's receivers agree, to rule out local interference."""
     return alarms.site_consensus(_steps(spark, data_dir), read_table(spark, data_dir, "receivers"))
 
 

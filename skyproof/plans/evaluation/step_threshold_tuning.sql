@@ -4,7 +4,11 @@ steps AS (
     FROM scores
     GROUP BY receiver_id, coalesce(time_step, 0)
 ),
-step_sweep AS (SELECT threshold, $outcomes FROM $candidates LEFT JOIN steps ON true GROUP BY threshold)
-SELECT 'rows' AS tuned_on, * FROM step_sweep WHERE threshold = (SELECT threshold FROM ($best_threshold))
+step_sweep AS (
+    SELECT threshold, $outcomes FROM $candidates LEFT JOIN steps ON true GROUP BY threshold
+)
+SELECT 'rows' AS tuned_on, *
+FROM step_sweep
+WHERE threshold = (SELECT threshold FROM ($best_threshold))
 UNION ALL
 (SELECT 'steps', * FROM step_sweep ORDER BY $best_first LIMIT 1)

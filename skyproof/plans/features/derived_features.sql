@@ -1,4 +1,4 @@
--- From `arranged`: `derived`, with all features but the phase flag, undefined ones left as they are.
+-- From `arranged`: `derived`, with all features but the phase flag; undefined ones are not filled.
 -- Tracks and epochs stay within a `source`, and sort by `leading_clock`, rx_time and `place`.
 per_row AS (
     SELECT

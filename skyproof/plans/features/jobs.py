@@ -97,28 +97,27 @@ def track_order(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     """Export the clean readings in track order, numbered overall and within their track."""
     layout = features.BY_RECEIVER
     readings = checkpoint(clean_observations(spark, data_dir))
-    placed = checkpoint(runs.positions(readings, layout.track, layout.order, "row_pos", "track_pos"))
+    placed = runs.positions(readings, layout.track, layout.order, "row_pos", "track_pos")
     placed = placed.withColumn("track_pos", F.when(F.isnotnull("prn"), F.col("track_pos")))
-    written = write_table(placed.orderBy("row_pos"), output_folder(spark, output_dir, "tracks"))
+    folder = output_folder(spark, output_dir, "tracks")
+    written = write_table(checkpoint(placed).orderBy("row_pos"), folder)
     return written.select("row_id", *layout.track, "rx_time", "row_pos", "track_pos")
 
 
-def feature_tables(
-    train: DataFrame, test: DataFrame, template_columns: Sequence[str] = ()
-) -> FeatureTables:
+def feature_tables(train: DataFrame, test: DataFrame) -> FeatureTables:
     """Feature two sets of observations apart, both with the phase limit of the training set.
 
     The training set's label becomes ``spoofed``; any label of the test set is removed.
     """
-    labelled = cleaning.resolve_label(train, template_columns=template_columns)
-    train_features, phase_limit = features.fit_features(labelled)
+    train_features, phase_limit = features.fit_features(cleaning.resolve_label(train))
     test_features = features.finish(features.derive(cleaning.drop_labels(test)), phase_limit)
     return FeatureTables(train_features, test_features, phase_limit)
 
 
 def observed_features(spark: SparkSession, data_dir: str) -> FeatureTables:
     """The ``feature_tables`` of a data folder's training and new readings, not yet computed."""
-    return feature_tables(*(read_table(spark, data_dir, name) for name in ("train_obs", "test_obs")))
+    train, test = (read_table(spark, data_dir, name) for name in ("train_obs", "test_obs"))
+    return feature_tables(train, test)
 
 
 def build_feature_tables(

@@ -1,4 +1,4 @@
--- From `observations`: `parsed`, in which a cell that is no number is null, and its usable `readings`.
+-- From `observations`: `parsed`, with null for a cell that is no number, and its usable `readings`.
 parsed_cells AS (
     SELECT
         * EXCLUDE (

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyproof.columns import LABEL, STEP
 from skyproof.models import diagnostics
 from skyproof.models.bundle import Bundle, newest_bundle, released_bundles
-from skyproof.models.detector import judge_steps
+from skyproof.models.detector import decide_steps
 from skyproof.operators import features, verdicts
 from skyproof.plans.inputs import output_folder
 from skyproof.sources import csv_files
@@ -92,7 +92,8 @@ def staged_validation_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the 30 inputs that each release's boosted trees split on most often."""
-    bundles, nodes = (read_table(spark, data_dir, name) for name in ("model_bundles", "boost_nodes"))
+    bundles = read_table(spark, data_dir, "model_bundles")
+    nodes = read_table(spark, data_dir, "boost_nodes")
     return diagnostics.top_features(bundles, nodes, ["bundle_id"])
 
 
@@ -105,6 +106,6 @@ def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _filled_template(spark: SparkSession, data_dir: str) -> DataFrame:
-    steps = judge_steps(newest_bundle(spark, data_dir), _derived(spark, data_dir))
+    steps = decide_steps(newest_bundle(spark, data_dir), _derived(spark, data_dir))
     template = read_table(spark, data_dir, "verdict_template")
     return verdicts.fill_template(template, steps.select(*STEP, LABEL, "confidence"))

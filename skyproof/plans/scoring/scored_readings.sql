@@ -3,7 +3,7 @@ $reached_leaves,
 expected_paths AS (
     SELECT
         m,
-        CASE m WHEN 1 THEN 0 WHEN 2 THEN 1 ELSE 2 * (ln(m - 1) + 5772156649e-10) - 2 * (m - 1) / m END
+        if(m <= 2, m - 1, 2 * (ln(m - 1) + 5772156649e-10) - 2 * (m - 1) / m)
             AS expected_path
     FROM (SELECT n_samples AS m FROM forest_nodes UNION SELECT forest_sample FROM bundles)
 ),

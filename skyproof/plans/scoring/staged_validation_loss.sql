@@ -2,7 +2,8 @@ WITH $training_readings, $features_by_receiver, bundles AS (FROM model_bundles),
 margins AS (
     SELECT
         bundle_id, tree_no,
-        if(spoofed = 1, -1, 1) * sum(leaf_value) OVER (PARTITION BY bundle_id, place ORDER BY tree_no)
+        if(spoofed = 1, -1, 1)
+            * sum(leaf_value) OVER (PARTITION BY bundle_id, place ORDER BY tree_no)
             AS against
     FROM leaves JOIN arranged USING (source, place)
     WHERE boosted
@@ -18,7 +19,8 @@ losses AS (
 leaders AS (
     SELECT
         *,
-        arg_min(round_no, (log_loss, round_no)) OVER (PARTITION BY bundle_id ORDER BY round_no) AS best
+        arg_min(round_no, (log_loss, round_no)) OVER (PARTITION BY bundle_id ORDER BY round_no)
+            AS best
     FROM losses
 ),
 stops AS (

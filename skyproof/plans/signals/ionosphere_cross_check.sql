@@ -14,4 +14,5 @@ LEFT JOIN $placed_receivers USING (receiver_id)
 LEFT JOIN iono_maps
     ON cell_lat = 5 * floor(lat / 5) AND cell_lon = 5 * floor(lon / 5)
     AND isfinite(tec) AND map_time <= time_step
-QUALIFY row_number() OVER (PARTITION BY receiver_id, time_step ORDER BY map_time DESC, entry_id DESC) = 1
+WINDOW latest_first AS (PARTITION BY receiver_id, time_step ORDER BY map_time DESC, entry_id DESC)
+QUALIFY row_number() OVER latest_first = 1

@@ -33,7 +33,7 @@ def meaconing_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def track_arcs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut tracks into unbroken arcs, to show where signal strength is too steady or too restless."""
+    """Cut tracks into unbroken arcs, to show where signal strength is too steady or restless."""
     return signals.arcs(training_readings(spark, data_dir))
 
 

@@ -9,7 +9,8 @@ gaps AS (
 numbered AS (
     SELECT
         *,
-        1 + count(*) FILTER (gap > 5) OVER (PARTITION BY receiver_id, prn ORDER BY rx_time) AS arc_no
+        1 + count(*) FILTER (gap > 5) OVER (PARTITION BY receiver_id, prn ORDER BY rx_time)
+            AS arc_no
     FROM gaps
 )
 SELECT

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyproof.columns import LABEL, MODEL_INPUTS
-from skyproof.functions.numeric import is_finite
+from skyproof.functions.numeric import double_array, is_finite
 from skyproof.models import detector, diagnostics, isolation, stacking, studies, trees
 from skyproof.models.examples import Assignment, Examples
 from skyproof.models.settings import RELEASE, DetectorSettings
@@ -97,13 +97,13 @@ def novelty_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     both = stage(both.select("data_set", "row_id", LABEL, *MODEL_INPUTS), "features")
     examples = Examples.of(both, [Assignment(MODEL_INPUTS, F.col("data_set") == "train")])
     (forest,) = isolation.fit_forests(examples, RELEASE.forest)
-    anomaly = forest.anomaly(trees.leaf_sum(forest.trees, features.input_vector(both, MODEL_INPUTS)))
+    anomaly = forest.anomaly(trees.leaf_sum(forest.trees, double_array(MODEL_INPUTS)))
     scored = both.select("data_set", "row_id", anomaly.alias("anomaly"))
     return scored.withColumn("outlier", (F.col("anomaly") < isolation.OUTLIER_LIMIT).cast("int"))
 
 
 def stacker_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the class-balanced logistic model that fuses archived probabilities and anomaly scores."""
+    """Fit the class-balanced logistic model that fuses tree probability and anomaly score."""
     return stacking.stacker_report(archived_scores(spark, data_dir).where(is_finite("anomaly")))
 
 

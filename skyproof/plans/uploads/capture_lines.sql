@@ -1,4 +1,4 @@
--- `files`, each upload once with the findings on its header, and `capture_lines`, their parsed lines.
+-- `files`, each upload once with the findings on its header, and their parsed `capture_lines`.
 texts AS (
     SELECT
         * EXCLUDE (csv_text),
@@ -33,7 +33,7 @@ findings AS (
 files AS (
     SELECT
         *,
-        CASE WHEN names IS NULL THEN 'empty' WHEN len(absent) > 0 THEN 'rejected' ELSE 'accepted' END
+        if(names IS NULL, 'empty', if(len(absent) > 0, 'rejected', 'accepted'))
             AS status
     FROM findings
 ),
@@ -54,7 +54,9 @@ line_values AS (
         list_transform(
             ['time', 'channel', 'PRN', label_column],
             lambda name: regexp_extract(
-                cells[list_position(names, name)], '\A[ \t\n\v\f\r]*([+-]?[0-9]+)[ \t\n\v\f\r]*\z', 1
+                cells[list_position(names, name)],
+                '\A[ \t\n\v\f\r]*([+-]?[0-9]+)[ \t\n\v\f\r]*\z',
+                1
             )
         ) AS digits
     FROM line_cells

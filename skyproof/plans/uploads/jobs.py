@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyproof.incremental.uploads import CurrentCaptures, UploadArchive
 from skyproof.models.bundle import newest_bundle
-from skyproof.models.detector import judge_steps
+from skyproof.models.detector import decide_steps
 from skyproof.operators import cleaning, features
 from skyproof.plans.inputs import output_folder
 from skyproof.sources import captures, csv_files
@@ -31,7 +31,7 @@ def ingest_log_files(
 def upsert_log_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge uploads day by day, a repeated capture replacing its earlier lines; list the captures."""
+    """Merge uploads day by day, a repeated capture replacing its old lines; list the captures."""
     table = CurrentCaptures(spark, output_folder(spark, output_dir, "current-captures"))
     for day, uploads in daily_batches(read_table(spark, data_dir, "log_files"), "uploaded_at"):
         table.merge(day, uploads)
@@ -39,7 +39,7 @@ def upsert_log_files(
 
 
 def score_log_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Judge every step of every upload with the newest detector, and write the verdicts as CSV.
+    """Give every step of every upload the newest detector's verdict, and write those as CSV.
 
     Tracks and epochs end at the edge of a file, so no upload affects another's verdicts.
     """
@@ -47,7 +47,7 @@ def score_log_files(spark: SparkSession, data_dir: str, output_dir: str | None =
     readings = checkpoint(cleaning.drop_labels(captures.readings(chunks)))
     step = ["file_id", "time_step"]
     derived = features.derive(readings, layout=BY_FILE)
-    verdicts = judge_steps(newest_bundle(spark, data_dir), derived, step)
+    verdicts = decide_steps(newest_bundle(spark, data_dir), derived, step)
     folder = output_folder(spark, output_dir, "upload-verdicts")
     csv_files.write_csv(verdicts, folder, order_by=step)
     return csv_files.read_csv(spark, folder, verdicts.schema)

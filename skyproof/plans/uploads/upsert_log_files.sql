@@ -8,6 +8,10 @@ captures AS (
     WHERE status = 'accepted'
     GROUP BY receiver_id, file_name
 )
-SELECT captures.*, count(line_no) AS n_rows, min(time_step) AS first_step, max(time_step) AS last_step
+SELECT
+    captures.*,
+    count(line_no) AS n_rows,
+    min(time_step) AS first_step,
+    max(time_step) AS last_step
 FROM captures LEFT JOIN (SELECT * FROM capture_lines WHERE usable) USING (file_id)
 GROUP BY ALL

@@ -33,9 +33,12 @@ def split_uploads(uploads: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFra
         lambda chunk_no: F.slice("lines", chunk_no * chunk_lines + 2, chunk_lines),
     )
     long_names = {short: MEASUREMENT_HEADERS[name] for short, name in SHORT_HEADERS.items()}
-    names = F.transform(F.split("header", ","), lambda name: F.coalesce(choose(name, long_names), name))
+    names = F.transform(
+        F.split("header", ","), lambda name: F.coalesce(choose(name, long_names), name)
+    )
+    lines = F.array_remove(F.split("csv_text", r"\r?\n"), "")
     return _validate_header(
-        uploads.select(*FILE_COLUMNS, F.array_remove(F.split("csv_text", r"\r?\n"), "").alias("lines"))
+        uploads.select(*FILE_COLUMNS, lines.alias("lines"))
         .select(*FILE_COLUMNS, F.get("lines", 0).alias("header"), chunks.alias("chunks"))
         .select(*FILE_COLUMNS, "header", F.posexplode_outer("chunks").alias("chunk_no", "lines"))
         .dropDuplicates(["file_id", "chunk_no"])
@@ -77,8 +80,9 @@ def readings(chunks: DataFrame) -> DataFrame:
 
 
 def quarantine(chunks: DataFrame) -> DataFrame:
-    """What ``readings`` leaves out, with a ``reason``: whole files, without ``line_no``, and lines."""
-    file_reason = F.coalesce(F.concat(F.lit("missing columns "), "missing_columns"), F.lit("empty file"))
+    """What ``readings`` leaves out, with a ``reason``: lines, and files with a null ``line_no``."""
+    incomplete = F.concat(F.lit("missing columns "), "missing_columns")
+    file_reason = F.coalesce(incomplete, F.lit("empty file"))
     files = chunks.where(~is_accepted() & (F.col("chunk_no") == 0)).select(
         "file_id", file_reason.alias("reason"), F.array_join("header", ",").alias("text")
     )
@@ -93,7 +97,9 @@ def _validate_header(chunks: DataFrame) -> DataFrame:
     rejected = F.size(missing) > 0
     status = F.when(F.isnull("header"), "empty").when(rejected, "rejected").otherwise("accepted")
     titles = {name: f"'{title}'" for name, title in _HEADERS.items()} | {LABEL: "label_column"}
-    places = (f"int(array_position(header, {title}) - 1) AS {name}" for name, title in titles.items())
+    places = (
+        f"int(array_position(header, {title}) - 1) AS {name}" for name, title in titles.items()
+    )
     findings = {
         "status": status,
         "missing_columns": F.when(rejected, F.array_join(missing, ",")),

@@ -2,7 +2,7 @@
 
 A feed delivers rows in ``received_at`` order. A row that comes more than ``MAX_DELAY_S`` after its
 time step is late, so a step is complete once the feed has moved that far past it. A row without a
-``receiver_id`` is a *heartbeat*: it only tells the time, so that a quiet feed still completes steps.
+``receiver_id`` is a *heartbeat*: it only tells the time, so that a quiet feed completes its steps.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,8 +29,8 @@ def read_feed(
 
 
 def heartbeat(spark: SparkSession, table: str, at: int = 2 * END_OF_TIME) -> DataFrame:
-    """A heartbeat for a feed of ``table``, in Unix seconds. The default closes the feed for good."""
-    beat = spark.range(1, numPartitions=1).select(F.timestamp_seconds(F.lit(at)).alias("received_at"))
+    """A heartbeat for a feed of ``table``, in Unix seconds. The default closes the feed."""
+    beat = spark.sql("SELECT timestamp_seconds(:at) AS received_at", {"at": at})
     return beat.to(StructType.fromDDL(SCHEMAS[table]))
 
 
@@ -44,8 +44,10 @@ def on_time(feed: DataFrame) -> DataFrame:
     return deliveries(feed).where(~is_late())
 
 
-def with_event_time(rows: DataFrame, feed: DataFrame, step: Column | str = "time_step") -> DataFrame:
-    """Give on-time rows of the feed ``step`` as ``EVENT_TIME``; the watermark passes complete steps.
+def with_event_time(
+    rows: DataFrame, feed: DataFrame, step: Column | str = "time_step"
+) -> DataFrame:
+    """Give on-time rows ``step`` as ``EVENT_TIME``, with a watermark that passes complete steps.
 
     A watermark on time steps alone would let one logger whose clock runs ahead shut out everybody
     else. Spark takes the lowest of a query's watermarks, so a second one, on the collector's own

@@ -22,8 +22,9 @@ class StreamJob:
         self._writers: list[DataStreamWriter] = []
 
     def start(self, **trigger) -> list[StreamingQuery]:
-        """Start the queries, with the arguments of ``DataStreamWriter.trigger`` if any are given."""
-        return [(writer.trigger(**trigger) if trigger else writer).start() for writer in self._writers]
+        """Start the queries; the arguments, if any, are those of ``DataStreamWriter.trigger``."""
+        writers = (writer.trigger(**trigger) if trigger else writer for writer in self._writers)
+        return [writer.start() for writer in writers]
 
     def catch_up(self) -> None:
         """Process everything that the feed holds now, then stop."""
@@ -50,7 +51,7 @@ class StreamJob:
         handle: Callable[[DataFrame, int], None],
         mode: str = "append",
     ) -> None:
-        """Add a query that calls ``handle(rows, batch_id)``, again for the last batch after a crash."""
+        """Add a query that calls ``handle(rows, batch_id)``, after a crash perhaps once more."""
 
         def with_stored_rows(rows: DataFrame, batch_id: int) -> None:
             # Stored, so that the state advances once however often the rows are read, and read by
@@ -70,7 +71,8 @@ class StreamJob:
 
     def _appended_before(self, name: str, batch_id: int) -> DataFrame:
         """The last rows that were added to a table before this batch."""
-        written = (int(part.partition("=")[2]) for part in storage.children(self.spark, self._path(name)))
+        parts = storage.children(self.spark, self._path(name))
+        written = (int(part.partition("=")[2]) for part in parts)
         latest = max(number for number in written if number < batch_id)
         return self.spark.read.parquet(self._path(name, f"{_BATCH}={latest}"))
 

@@ -14,7 +14,7 @@ from skyproof import columns
 from skyproof.columns import IDENTIFIERS, MEASUREMENTS, STEP
 from skyproof.functions.clock import HOUR, is_late, round_down
 from skyproof.models.bundle import Bundle
-from skyproof.models.detector import judge_steps
+from skyproof.models.detector import decide_steps
 from skyproof.operators import cleaning, features, signals
 from skyproof.operators.quality import ARRIVAL
 from skyproof.sources import storage
@@ -59,7 +59,7 @@ class Ingest(StreamJob):
             self.table("quarantine")
             .select(*keys, "reason", F.lit(1).alias("n_rows"))
             .union(self.table("readings").select(*keys, F.lit("stored"), F.lit(1)))
-            .union(self.table("arrivals").select("receiver_id", "hour_start", F.lit("usable"), "n_rows"))
+            .unionByName(self.table("arrivals").withColumn("reason", F.lit("usable")))
             .groupBy("receiver_id", "hour_start")
             .pivot("reason", ["late", "corrupt", "usable", "stored"])
             .sum("n_rows")
@@ -152,7 +152,7 @@ class Verdicts(_TrackJob):
         self._bundle = bundle
 
     def _conclude(self, derived: DataFrame) -> DataFrame:
-        return judge_steps(self._bundle, derived)
+        return decide_steps(self._bundle, derived)
 
 
 def _set_aside(feed: DataFrame) -> DataFrame:

@@ -223,7 +223,7 @@ def models(random: Random) -> dict[str, list[dict]]:
         left, right = 2 * node_no + 2, 2 * node_no + 1
         split = {"left_no": left, "right_no": right, "feature_no": random.randrange(n_inputs)}
         split["split_value"] = random.choice([-0.3137, 0.0713, 0.5137, 44.0137, 3000.0])
-        below = [*tree(bundle_id, tree_no, n_inputs, left), *tree(bundle_id, tree_no, n_inputs, right)]
+        below = [row for no in (left, right) for row in tree(bundle_id, tree_no, n_inputs, no)]
         return [node | split, *below]
 
     tables = {"model_bundles": [], "boost_nodes": [], "forest_nodes": []}

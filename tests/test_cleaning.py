@@ -15,7 +15,7 @@ from skyproof.sources.tables import small_table
 from tests.awkward_data import JUNK, ODD_NUMBERS
 from tests.support import input_frame, observation, rows_of
 
-PIECES = [*"0123456789+-.eE, \t\n\x0b\x1fdfx_", "inf", "INITY", "nan", " ", "٣"]
+PIECES = [*"0123456789+-.eE, \t\n\x0b\x1fdfx_", "inf", "INITY", "nan", "\xa0", "٣"]
 CELLS = st.lists(st.sampled_from(PIECES), max_size=5).map("".join) | st.floats().map(repr)
 
 
@@ -79,20 +79,21 @@ def test_zero_fill_spares_text_and_kept_columns(spark):
 
 
 @pytest.mark.parametrize(
-    ("columns", "template", "label"),
+    ("columns", "label"),
     [
-        (["class", "Label", "spoofed"], [], "Label"),
-        (["Spoofed", "target"], [], "target"),
-        (["time", "TARGET"], ["time", "TARGET"], "TARGET"),
-        (["time", "TARGET"], ["time"], None),
+        (["class", "Label", "spoofed"], "Label"),
+        (["CLASS", "Spoofed", "target"], "target"),
+        (["time", "TARGET"], "TARGET"),
+        (["time", "labels"], None),
     ],
 )
-def test_label_names_go_by_priority(columns, template, label):
-    assert cleaning.find_label(columns, template) == label
+def test_label_names_go_by_priority(columns, label):
+    assert cleaning.find_label(columns) == label
 
 
 def test_the_resolved_label_is_the_only_one_left(spark):
-    frame = small_table(spark, [(1, 0, 1, 0), (2, 1, None, 1)], "id INT, Label INT, label INT, class INT")
+    rows = [(1, 0, 1, 0), (2, 1, None, 1)]
+    frame = small_table(spark, rows, "id INT, Label INT, label INT, class INT")
     resolved = cleaning.resolve_label(frame)
     assert resolved.columns == ["id", "spoofed"]
     assert rows_of(resolved) == [(1, 1), (2, 0)]

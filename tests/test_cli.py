@@ -15,7 +15,8 @@ def test_jobs_are_listed_with_their_purpose(capsys):
 
 def test_a_job_writes_its_own_output_and_its_result(spark, tmp_path):
     own, result = str(tmp_path / "map"), str(tmp_path / "result")
-    main(["run", "threat_map", "--data", sample_dir("sf0.001"), "--output", own, "--result", result])
+    data_dir = sample_dir("sf0.001")
+    main(["run", "threat_map", "--data", data_dir, "--output", own, "--result", result])
     assert spark.read.parquet(own).count() == spark.read.parquet(result).count() > 0
 
 
@@ -23,7 +24,8 @@ def test_a_stream_catches_up_with_its_feed(spark, tmp_path):
     data_dir, feed, output = sample_dir("sf0.001"), tmp_path / "feed", tmp_path / "job"
     feed.mkdir()
     shutil.copy(f"{data_dir}/score_archive.parquet", feed)
-    main(["stream", "threat_feed", f"--feed={feed}", f"--output={output}", f"--data={data_dir}", "--catch-up"])
+    folders = [f"--feed={feed}", f"--output={output}", f"--data={data_dir}"]
+    main(["stream", "threat_feed", *folders, "--catch-up"])
     assert list(output.glob("threats/*/windows/*/*.parquet"))
 
 

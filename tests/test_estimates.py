@@ -33,7 +33,7 @@ def assert_rank_within(values, estimate, level, error):
 
 
 def test_the_phase_limit_estimate(spark, data_dir):
-    query = expand("WITH $training_readings, $features_by_receiver SELECT phase_delta_abs FROM derived")
+    query = expand("WITH $training_readings, $features_by_receiver SELECT * FROM derived")
     changes = run_sql(query, data_dir).to_pandas().phase_delta_abs.dropna()
     n_values, limit = JOBS["phase_threshold_approx"](spark, data_dir).first()
     assert n_values == len(changes)
@@ -59,8 +59,9 @@ def test_the_drift(spark, data_dir):
     drift = JOBS["feature_drift"](spark, data_dir).collect()
     assert sorted(row.feature for row in drift) == sorted(MODEL_INPUTS)
     for feature, n_train, n_test, distance in drift:
-        train, test = (np.sort(table[feature][table.data_set == side]) for side in ("train", "test"))
-        shares = [np.searchsorted(side, table[feature], "right") / len(side) for side in (train, test)]
+        values = table[feature]
+        train, test = (np.sort(values[table.data_set == side]) for side in ("train", "test"))
+        shares = [np.searchsorted(side, values, "right") / len(side) for side in (train, test)]
         assert (n_train, n_test) == (len(train), len(test))
         assert distance == pytest.approx(np.abs(shares[0] - shares[1]).max(), abs=0.004), feature
 

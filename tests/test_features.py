@@ -83,7 +83,8 @@ def test_the_test_set_gets_the_training_limit_but_no_history_and_no_label(spark)
 
 
 def test_all_features_take_two_shuffles_three_windows_and_no_python(spark):
-    table = features.finish(features.derive(read_table(spark, sample_dir("sf0.001"), "test_obs")), 1.0)
+    observations = read_table(spark, sample_dir("sf0.001"), "test_obs")
+    table = features.finish(features.derive(observations), 1.0)
     plan = physical_plan(table)
     assert (len(FEATURES), len(MODEL_INPUTS)) == (43, 53)
     assert set(MODEL_INPUTS) <= set(table.columns)

@@ -95,12 +95,14 @@ def test_a_late_reading_corrects_later_slots_and_leaves_distant_ones_alone(spark
     # Four readings in each of ten slots, so that nine rows of history span three slots.
     prompt = [reading(row_id, (row_id + 0.5) * SLOT_S / 4) for row_id in range(40)]
     late = [reading(99, 5 * SLOT_S - 1)]
-    FeatureTable(spark, str(tmp_path), 1.0).merge(date(2025, 1, 1), input_frame(spark, "test_obs", prompt))
+    table = FeatureTable(spark, str(tmp_path), 1.0)
+    table.merge(date(2025, 1, 1), input_frame(spark, "test_obs", prompt))
     table = FeatureTable(spark, str(tmp_path), 1.0)
     for _ in range(2):
         table.merge(date(2025, 1, 2), input_frame(spark, "test_obs", late))
 
     at_once = features.finish(features.derive(input_frame(spark, "test_obs", prompt + late)), 1.0)
-    assert_same_table(*(frame.select("row_id", *FEATURES).toArrow() for frame in (table.read(), at_once)))
+    columns = ["row_id", *FEATURES]
+    assert_same_table(table.read().select(columns).toArrow(), at_once.select(columns).toArrow())
     rewritten = sorted(path.name for path in tmp_path.glob("*2025-01-02/features/part=*"))
     assert rewritten == ["part=4", "part=5", "part=6", "part=7"]

@@ -17,11 +17,16 @@ from tests.support import roc_area, rows_of, sample_dir
 
 
 def points(spark, size):
-    return spark.range(size).selectExpr("id AS row_id", "0 AS spoofed", "sin(id) AS x", "cos(3 * id) AS y")
+    columns = ("id AS row_id", "0 AS spoofed", "sin(id) AS x", "cos(3 * id) AS y")
+    return spark.range(size).selectExpr(*columns)
+
+
+def examples_of(table):
+    return Examples.of(table, [Assignment(["x", "y"])])
 
 
 def grown(table, **settings):
-    return isolation.grow_nodes(Examples.of(table, [Assignment(["x", "y"])]), ForestSettings(**settings))
+    return isolation.grow_nodes(examples_of(table), ForestSettings(**settings))
 
 
 def test_expected_path_lengths():
@@ -70,7 +75,7 @@ def test_small_tables_give_shallow_trees(spark, size, depth):
 
 def test_a_planted_outlier_scores_lowest(spark):
     table = points(spark, 400).union(spark.sql("SELECT -1, 0, 9.0D, -9.0D"))
-    (forest,) = isolation.fit_forests(Examples.of(table, [Assignment(["x", "y"])]), ForestSettings())
+    (forest,) = isolation.fit_forests(examples_of(table), ForestSettings())
     path_sum = trees.leaf_sum(forest.trees, features.input_vector(table, ["x", "y"]))
     ranked = rows_of(table.select(forest.anomaly(path_sum).alias("anomaly"), "row_id"))
     assert ranked[0][1] == -1

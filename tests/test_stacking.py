@@ -38,7 +38,8 @@ def test_the_stacker_agrees_with_newtons_method(spark, data_dir):
         proba = 1 / (1 + np.exp(-inputs @ best))
         curvature = inputs.T * (weights * proba * (1 - proba)) @ inputs + penalty
         best -= np.linalg.solve(curvature, inputs.T @ (weights * (proba - labels)) + penalty @ best)
-    objective = weights @ np.logaddexp(0, (1 - 2 * labels) * (inputs @ best)) + best[1:] @ best[1:] / 2
+    losses = np.logaddexp(0, (1 - 2 * labels) * (inputs @ best))
+    objective = weights @ losses + best[1:] @ best[1:] / 2
 
     report = stacker_fit(spark, data_dir).first()
     assert report[:2] == (len(labels), labels.sum())

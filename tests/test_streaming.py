@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from skyproof.functions.clock import MAX_DELAY_S, is_late
 from skyproof.models.bundle import released_bundles
-from skyproof.models.detector import judge_steps
+from skyproof.models.detector import decide_steps
 from skyproof.operators import cleaning, features, signals
 from skyproof.operators.quality import ARRIVAL
 from skyproof.sources.tables import read_table
@@ -50,7 +50,7 @@ def punctual(spark, data_dir):
 
 @pytest.fixture
 def run_in_two_halves(spark, data_dir, tmp_path):
-    """Runs a job on the first rows of the readings, and a new job on the same folder on the rest."""
+    """Runs a job on half of the readings, and a new job in the same folder on the rest."""
 
     def run(make_job, between=lambda collector, folder: None):
         collector, folder = Collector(spark, tmp_path / "feed", "test_obs"), str(tmp_path / "job")
@@ -69,10 +69,11 @@ def run_in_two_halves(spark, data_dir, tmp_path):
 
 def score(receiver, second, proba, delay=1):
     step = MIDNIGHT + second
-    return {"receiver_id": receiver, "time_step": step, "proba": proba, "received_at": instant(step + delay)}
+    arrival = instant(step + delay)
+    return {"receiver_id": receiver, "time_step": step, "proba": proba, "received_at": arrival}
 
 
-def test_ingest_stores_the_first_copy_and_accounts_for_every_row(spark, data_dir, run_in_two_halves):
+def test_ingest_stores_first_copies_and_accounts_for_every_row(spark, data_dir, run_in_two_halves):
     job = run_in_two_halves(readings.Ingest)
     rows = read_table(spark, data_dir, "test_obs")
     content = [name for name in rows.columns if name not in ARRIVAL]
@@ -107,7 +108,7 @@ def test_verdicts_keep_the_bundle_they_started_with(spark, data_dir, punctual, r
     older, newest = released_bundles(spark, data_dir).values()
     offered = iter([newest, older])
     job = run_in_two_halves(lambda feed, folder: readings.Verdicts(feed, folder, next(offered)))
-    expected = judge_steps(newest, features.derive(punctual, layout=readings.BY_STEP))
+    expected = decide_steps(newest, features.derive(punctual, layout=readings.BY_STEP))
     assert_same_table(job.result().toArrow(), expected.toArrow())
 
 
@@ -124,7 +125,8 @@ def test_an_alarm_waits_for_the_last_possible_witness(spark, data_dir, tmp_path)
         return [(receiver, step - MIDNIGHT, *rest) for receiver, step, *rest in found]
 
     # Receivers 1 to 4 share a site, 5 is at another, and the clock of 4 runs far ahead.
-    first = [score(1, 0, 0.6), score(1, 0, 0.8), score(1, 1, 0.7), score(3, 0, 0.5), score(5, 0, 0.9)]
+    first = [score(1, 0, 0.6), score(1, 0, 0.8), score(1, 1, 0.7)]
+    first += [score(3, 0, 0.5), score(5, 0, 0.9)]
     first += [score(3, 5, 0.9), score(4, 9000, 0.9, delay=-8990)]
     assert confirmed_after(*first, heartbeat_at=2 + MAX_DELAY_S) == []
     last = [score(2, 2, 0.9, delay=MAX_DELAY_S + 0.9), score(4, 2, 0.9, delay=MAX_DELAY_S + 1)]

@@ -94,7 +94,8 @@ def test_trees_fitted_on_earlier_readings_detect_later_attacks(spark, tmp_path):
     assert set(table.n_fit) == {sides.size()["fit"]}
     assert roc_area(table.spoofed, table.proba) >= 0.7
 
-    losses, nodes = (spark.read.parquet(str(tmp_path / "run" / name)) for name in ("losses", "boost_nodes"))
+    losses = spark.read.parquet(str(tmp_path / "run" / "losses"))
+    nodes = spark.read.parquet(str(tmp_path / "run" / "boost_nodes"))
     best_round = losses.orderBy("log_loss", "round_no").first().round_no
     assert set(table.best_round) == {best_round} == {nodes.agg({"tree_no": "max"}).first()[0]}
     assert losses.count() == min(best_round + 50, 1000)
