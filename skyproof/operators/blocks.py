@@ -58,7 +58,8 @@ class Blocks:
         if not self.cuts:
             return frame
         names = (*self.keys, *self.order)
-        point, block = F.struct(*names), F.col(BLOCK)
+        frame = frame.withColumn("_point", F.struct(*names).cast(self._struct_type(names)))
+        point, block = F.col("_point"), F.col(BLOCK)
         # A binary search, unrolled into one projection per bit so that it stays in generated code.
         for bit in reversed(range(len(self.cuts).bit_length())):
             pivots = self._constant(self.cuts[2**bit - 1 :: 2 ** (bit + 1)], names)
@@ -68,26 +69,26 @@ class Blocks:
             owner = F.get(self._constant(self.cuts, self.keys), block - 1)
             block = F.when(owner == F.struct(*self.keys), block).otherwise(0)
         # No filter passes a generator. One that did would be inlined, and double with every bit.
-        return frame.withColumn(BLOCK, F.explode(F.array(block)))
+        return frame.withColumn(BLOCK, F.explode(F.array(block))).drop("_point")
 
     def look_back(
         self,
         frame: DataFrame,
         rows: int,
-        calculate: Callable[[DataFrame, WindowSpec], DataFrame],
+        calculate: Callable[[DataFrame], DataFrame],
         history: DataFrame | None = None,
     ) -> DataFrame:
-        """Apply ``calculate(frame, window)``, whose results depend on at most ``rows`` rows before.
+        """Apply ``calculate``, which uses ``window`` to look back at most ``rows`` rows.
 
         ``order`` must be unique within a group. ``history`` may give the same rows as ``frame``
         from a cheaper plan, with only the columns that the calculation reads from earlier rows.
         """
         blocked = self.assign(frame)
-        if not self.cuts:
-            return calculate(blocked, self.window).drop(BLOCK)
+        if not self.cuts or not rows:
+            return calculate(blocked).drop(BLOCK)
         lead_in = self._lead_in(blocked if history is None else self.assign(history), rows)
         padded = blocked.unionByName(lead_in, allowMissingColumns=True)
-        return calculate(padded, self.window).where(F.col(LEAD_IN).isNull()).drop(BLOCK, LEAD_IN)
+        return calculate(padded).where(F.col(LEAD_IN).isNull()).drop(BLOCK, LEAD_IN)
 
     def running_sums(self, frame: DataFrame, amounts: Mapping[str, Column]) -> DataFrame:
         """Add, under each name, the amount's sum over the group's rows before the current one."""
@@ -149,9 +150,11 @@ class Blocks:
 
     def _constant(self, cuts: Sequence[tuple], names: Sequence[str]) -> Column:
         """The leading ``names`` of each cut, as one constant array of structs."""
-        fields = StructType([StructField(name, self.schema[name].dataType) for name in names])
         document = json.dumps([dict(zip(names, cut, strict=False)) for cut in cuts])
-        return F.from_json(F.lit(document), ArrayType(fields))
+        return F.from_json(F.lit(document), ArrayType(self._struct_type(names)))
+
+    def _struct_type(self, names: Sequence[str]) -> StructType:
+        return StructType([StructField(name, self.schema[name].dataType) for name in names])
 
 
 @dataclass(frozen=True)

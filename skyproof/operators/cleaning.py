@@ -72,8 +72,8 @@ def clean(observations: DataFrame) -> DataFrame:
     return usable.withColumns({name: F.expr(f"try_cast({name} AS DOUBLE)") for name in untyped})
 
 
-def zero_non_finite(frame: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Replace null, NaN and infinity by 0 in every numeric column but those in ``keep``."""
+def zero_filled_columns(frame: DataFrame, keep: Sequence[str] = ()) -> list[Column]:
+    """Every column, the numeric ones not in ``keep`` with 0 for null, NaN and infinity."""
 
     def filled(field: StructField) -> str:
         name = quoted(field.name)
@@ -81,7 +81,12 @@ def zero_non_finite(frame: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
             return name
         return f"if(abs(double({name})) < double('inf'), {name}, 0) AS {name}"
 
-    return frame.selectExpr(*map(filled, frame.schema))
+    return [F.expr(filled(field)) for field in frame.schema]
+
+
+def zero_non_finite(frame: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The frame with its ``zero_filled_columns``."""
+    return frame.select(*zero_filled_columns(frame, keep))
 
 
 def find_label(columns: Sequence[str]) -> str | None:

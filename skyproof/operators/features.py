@@ -18,7 +18,7 @@ from skyproof.functions.numeric import double_array, exceeds, finite_or_null, is
 from skyproof.operators import cleaning
 from skyproof.operators.blocks import BLOCK, KeySample
 from skyproof.operators.quantiles import Quantile, summarise
-from skyproof.sources.storage import checkpoint
+from skyproof.sources.storage import checkpoint, stage
 
 L1_WAVELENGTH_M = 0.1903
 PHASE_LIMIT_LEVEL = 0.99
@@ -26,7 +26,7 @@ PHASE_LIMIT_LEVEL = 0.99
 # Rows in the trailing frames, the current one included.
 SIGNAL_FRAME = 5
 TIMING_FRAME = 10
-# No feature depends on a row further back in its track than this.
+# With these frames, no feature depends on a row further back in its track than this.
 LOOK_BACK = max(TIMING_FRAME - 1, SIGNAL_FRAME - 1 + max(LAGS))
 
 # The measurements that are compared across an epoch, by the prefix of their features.
@@ -62,14 +62,19 @@ BY_RECEIVER = Layout()
 
 
 class Track:
-    """Expressions over the earlier rows of a reading's track; null where it has no satellite."""
+    """Expressions over the earlier rows of a reading's track; null where it has no satellite.
+
+    ``reach`` is the furthest that any of the expressions built so far looks back, in rows.
+    """
 
     def __init__(self, window: WindowSpec):
+        self.reach = 0
         self._window = window
         self._tracked = F.isnotnull("prn")
 
     def previous(self, value: Column | str, rows: int = 1) -> Column:
         """The value ``rows`` readings ago."""
+        self.reach = max(self.reach, rows)
         return F.when(self._tracked, F.lag(value, rows).over(self._window))
 
     def change(self, name: str) -> Column:
@@ -80,6 +85,7 @@ class Track:
         self, aggregate: Callable[[Column], Column], value: Column | str, rows: int
     ) -> Column:
         """The aggregate of the finite values in the last ``rows`` readings."""
+        self.reach = max(self.reach, rows - 1)
         frame = self._window.rowsBetween(1 - rows, Window.currentRow)
         return F.when(self._tracked, aggregate(finite_or_null(value)).over(frame))
 
@@ -115,11 +121,11 @@ def timing_offset() -> Column:
     return F.col("rx_time") - F.col("tow_at_current_symbol_s")
 
 
-def doppler_consistency(track: Track) -> Formulas:
+def doppler_consistency(track: Track, wavelength_m: float = L1_WAVELENGTH_M) -> Formulas:
     """The range rate against the velocity that the Doppler shift implies."""
     speeds = {
         "pseudorange_rate": F.try_divide(track.change("pseudorange_m"), track.change("rx_time")),
-        "doppler_ms": F.col("carrier_doppler_hz") * L1_WAVELENGTH_M,
+        "doppler_ms": F.col("carrier_doppler_hz") * wavelength_m,
     }
     return Formulas(speeds, _gap("doppler_pseudorange_residual", "pseudorange_rate", "doppler_ms"))
 
@@ -133,28 +139,28 @@ def phase_continuity(track: Track) -> Formulas:
     )
 
 
-def cn0_stability(track: Track) -> Formulas:
+def cn0_stability(track: Track, rows: int = SIGNAL_FRAME) -> Formulas:
     """How steady signal strength has been, and how far this reading departs from it."""
     mean, spread = "cn0_rolling_mean", "cn0_rolling_std"
     return Formulas(
         {
-            mean: track.rolling(F.avg, "cn0", SIGNAL_FRAME),
-            spread: track.rolling(F.stddev_samp, "cn0", SIGNAL_FRAME),
+            mean: track.rolling(F.avg, "cn0", rows),
+            spread: track.rolling(F.stddev_samp, "cn0", rows),
         },
         _standard_score("cn0_deviation", "cn0_zscore", "cn0", mean, spread),
     )
 
 
-def timing_consistency(track: Track) -> Formulas:
+def timing_consistency(track: Track, rows: int = TIMING_FRAME) -> Formulas:
     """The signal's travel time against its recent mean; a replayed signal arrives later."""
     offset, mean = timing_offset(), "timing_offset_rolling_mean"
     return Formulas(
-        {"timing_offset": offset, mean: track.rolling(F.avg, offset, TIMING_FRAME)},
+        {"timing_offset": offset, mean: track.rolling(F.avg, offset, rows)},
         _gap("timing_offset_deviation", "timing_offset", mean),
     )
 
 
-def signal_quality(track: Track) -> Formulas:
+def signal_quality(track: Track, rows: int = SIGNAL_FRAME) -> Formulas:
     """Cross-checks of the two tracking-quality figures, and code delay against its recent mean."""
     in_phase, quadrature = F.col("pip"), F.col("pqp")
     return Formulas(
@@ -162,19 +168,21 @@ def signal_quality(track: Track) -> Formulas:
             "quality_ratio": soft_ratio(in_phase, quadrature),
             "quality_product": in_phase * quadrature,
             "quality_sum": in_phase + quadrature,
-            "tcd_rolling_mean": track.rolling(F.avg, "tcd", SIGNAL_FRAME),
+            "tcd_rolling_mean": track.rolling(F.avg, "tcd", rows),
         },
         _gap("tcd_residual", "tcd", "tcd_rolling_mean"),
     )
 
 
-def signal_history(track: Track) -> Formulas:
-    """Earlier values of five signals, with the correlator and stability features they come from."""
+def signal_history(
+    track: Track, signals: Sequence[str] = LAGGED_SIGNALS, lags: Sequence[int] = LAGS
+) -> Formulas:
+    """Earlier values of the signals, with the correlator and stability features they come from."""
     shape, stability = correlator_shape(), cn0_stability(track)
     earlier = {
         f"lag{rows}_{name}": track.previous(stability.dependent.get(name, name), rows)
-        for name in LAGGED_SIGNALS
-        for rows in LAGS
+        for name in signals
+        for rows in lags
     }
     return Formulas(shape | stability.direct, stability.dependent | earlier)
 
@@ -213,16 +221,19 @@ def derive(
     if not groups:
         return compared
 
-    def along_track(frame: DataFrame, window: WindowSpec) -> DataFrame:
-        direct, dependent = {}, {}
-        for group in groups:
-            formulas = group(Track(window))
-            direct |= formulas.direct
-            dependent |= formulas.dependent
-        return frame.withColumns(direct).withColumns(dependent)
-
     blocks = sample.blocks(layout.track, layout.order)
-    return blocks.look_back(compared, LOOK_BACK, along_track, history=readings)
+    track, direct, dependent = Track(blocks.window), {}, {}
+    for group in groups:
+        formulas = group(track)
+        direct |= formulas.direct
+        dependent |= formulas.dependent
+    # The second layer may look back from where the first one did.
+    return blocks.look_back(
+        compared,
+        2 * track.reach,
+        lambda rows: rows.withColumns(direct).withColumns(dependent),
+        history=readings,
+    )
 
 
 def phase_jump(limit: Column | float | None) -> Column:
@@ -236,8 +247,8 @@ def finish(
     """Flag phase jumps, then set undefined numbers to 0 in all columns but those in ``keep``."""
     # The lambda keeps this projection out of whole-stage code generation. That would turn it into
     # one method too long for the JVM to compile, and double the cost of the whole feature table.
-    flag = F.transform(F.array(phase_jump(phase_limit)), lambda value: value)[0]
-    return cleaning.zero_non_finite(derived.withColumn(PHASE_FLAG, flag), keep)
+    flag = F.transform(F.array("phase_delta_abs"), lambda change: exceeds(change, phase_limit))[0]
+    return derived.select(*cleaning.zero_filled_columns(derived, keep), flag.alias(PHASE_FLAG))
 
 
 def phase_changes(derived: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -246,9 +257,12 @@ def phase_changes(derived: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 
 def phase_limits(derived: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Per group, ``n_values`` phase changes and ``phase_limit``, their exact 99th percentile."""
+    """Per group, ``n_values`` phase changes and ``phase_limit``, their exact 99th percentile.
+
+    The frame is read more than once: pass a stored one.
+    """
     return summarise(
-        checkpoint(phase_changes(derived, keys)),
+        phase_changes(derived, keys),
         keys,
         {"phase_limit": Quantile("phase_delta_abs", PHASE_LIMIT_LEVEL)},
         F.count("*").alias("n_values"),
@@ -258,13 +272,21 @@ def phase_limits(derived: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 def fit_phase_limit(observations: DataFrame) -> float | None:
     """The phase-jump limit of a training set, or None if no track has two readings."""
     phases = derive(observations, [phase_continuity], constellation=False)
-    return phase_limits(phases).first().phase_limit
+    return phase_limits(checkpoint(phase_changes(phases))).first().phase_limit
+
 
+def fit_features(observations: DataFrame, store: bool = False) -> tuple[DataFrame, float | None]:
+    """The finished features of a training set, and the phase limit to apply to other sets.
 
-def fit_features(observations: DataFrame) -> tuple[DataFrame, float | None]:
-    """The finished features of a training set, and the phase limit to apply to other sets."""
-    phase_limit = fit_phase_limit(observations)
-    return finish(derive(observations), phase_limit), phase_limit
+    With ``store`` they are computed now, into the shared folder, for callers that read them often.
+    """
+    derived = derive(observations)
+    if store:
+        derived = stage(derived, "features")
+        phase_limit = phase_limits(derived).first().phase_limit
+    else:
+        phase_limit = fit_phase_limit(observations)
+    return finish(derived, phase_limit), phase_limit
 
 
 def input_vector(

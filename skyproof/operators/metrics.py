@@ -6,7 +6,7 @@ or 1. They reduce the rows to counts before anything is shuffled. With ``keys``
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyproof.columns import LABEL
@@ -135,15 +135,12 @@ def roc_curve(scores: DataFrame, thin: bool = True) -> DataFrame:
     """
     counts = score_counts(scores)
     n_spoofed, n_genuine = (n or 0 for n in counts.groupBy().sum("n_spoofed", "n_genuine").first())
-
-    def mark_straight(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        step = F.struct("n_spoofed", "n_genuine")
-        return rows.withColumn("straight", step.eqNullSafe(F.lag(step).over(window)))
-
-    blocks = Blocks.of(counts, [], ["proba"])
+    blocks, step = Blocks.of(counts, [], ["proba"]), F.struct("n_spoofed", "n_genuine")
+    if thin:
+        straight = step.eqNullSafe(F.lag(step).over(blocks.window))
+        counts = blocks.look_back(counts, 1, lambda rows: rows.withColumn("straight", straight))
     points = blocks.running_sums(
-        blocks.look_back(counts, 1, mark_straight) if thin else counts,
-        {"spoofed_below": F.col("n_spoofed"), "genuine_below": F.col("n_genuine")},
+        counts, {"spoofed_below": F.col("n_spoofed"), "genuine_below": F.col("n_genuine")}
     )
     tp, fp = n_spoofed - F.col("spoofed_below"), n_genuine - F.col("genuine_below")
     if thin:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyproof.operators.blocks import Blocks
@@ -51,13 +51,9 @@ def number_runs(
     The first ``order`` column is the row's time, and ``end`` its last moment if it spans some. A
     new run starts where a row comes more than ``max_gap`` after the end of the previous one.
     """
-    start = order[0]
-
-    def mark_starts(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        gap = F.try_subtract(start, F.lag(end or start).over(window))
-        return rows.withColumn("_starts", F.when(gap <= max_gap, 0).otherwise(1))
-
-    blocks = Blocks.of(frame, keys, order)
-    marked = blocks.look_back(frame, 1, mark_starts)
+    blocks, start = Blocks.of(frame, keys, order), order[0]
+    gap = F.try_subtract(start, F.lag(end or start).over(blocks.window))
+    starts = F.when(gap <= max_gap, 0).otherwise(1)
+    marked = blocks.look_back(frame, 1, lambda rows: rows.withColumn("_starts", starts))
     counted = blocks.running_sums(marked, {name: F.col("_starts")})
     return counted.withColumn(name, F.col(name) + F.col("_starts")).drop("_starts")

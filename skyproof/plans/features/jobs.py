@@ -4,6 +4,7 @@ Unless a job says otherwise it returns one row per usable training reading, and
 are 0.
 """
 
+import posixpath
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,8 +76,8 @@ def constellation_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def phase_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: the phase-jump limit, the exact 99th percentile of the training phase changes."""
-    limits = features.phase_limits(_along_tracks(spark, data_dir, features.phase_continuity))
-    return limits.select("n_values", "phase_limit")
+    changes = features.phase_changes(_along_tracks(spark, data_dir, features.phase_continuity))
+    return features.phase_limits(checkpoint(changes))
 
 
 def phase_threshold_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,9 +134,13 @@ def build_feature_tables(
 def incremental_feature_update(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep the features of new readings current day by day, correcting what late ones affect."""
-    folder = output_folder(spark, output_dir, "feature-table")
-    table = FeatureTable(spark, folder, newest_release(spark, data_dir).phase_limit)
+    """Keep the features of new readings current day by day, correcting what late ones affect.
+
+    Every release has its own phase limit, and so its own table.
+    """
+    release = newest_release(spark, data_dir)
+    root = output_folder(spark, output_dir, "feature-table")
+    table = FeatureTable(spark, posixpath.join(root, str(release.bundle_id)), release.phase_limit)
     for day, observations in daily_batches(read_table(spark, data_dir, "test_obs"), "received_at"):
         table.merge(day, observations)
     return table.read().select("row_id", "receiver_id", "arrival_day", *FEATURES)

@@ -12,9 +12,9 @@ from skyproof.models import detector, diagnostics, isolation, stacking, studies,
 from skyproof.models.examples import Assignment, Examples
 from skyproof.models.settings import RELEASE, DetectorSettings
 from skyproof.operators import features, splits
-from skyproof.plans.features.jobs import observed_features
 from skyproof.plans.inputs import archived_scores, output_folder, training_readings
-from skyproof.sources.storage import checkpoint, publishing, stage, write_table
+from skyproof.sources.feature_tables import FeatureTables
+from skyproof.sources.storage import checkpoint, publishing, write_table
 from skyproof.sources.tables import read_table
 
 
@@ -77,7 +77,7 @@ def isolation_forest_fit(
 ) -> DataFrame:
     """Grow the isolation forest on training readings of both classes, and write its nodes."""
     stored, _ = _stored_features(spark, data_dir)
-    grown = isolation.grow_nodes(Examples.of(stored, [Assignment(MODEL_INPUTS)]), RELEASE.forest)
+    grown = isolation.grow_nodes(_all_rows(stored), RELEASE.forest)
     inner = F.col("left_no") != trees.LEAF
     split = ("left_no", "right_no", "feature", "split_value")
     nodes = _with_input_names(grown).select(
@@ -93,10 +93,10 @@ def isolation_forest_fit(
 
 def novelty_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find unusual readings without labels, by a forest that has seen only the training set."""
-    both = observed_features(spark, data_dir).combined()
-    both = stage(both.select("data_set", "row_id", LABEL, *MODEL_INPUTS), "features")
-    examples = Examples.of(both, [Assignment(MODEL_INPUTS, F.col("data_set") == "train")])
-    (forest,) = isolation.fit_forests(examples, RELEASE.forest)
+    train, phase_limit = _stored_features(spark, data_dir)
+    (forest,) = isolation.fit_forests(_all_rows(train), RELEASE.forest)
+    test = features.finish(features.derive(read_table(spark, data_dir, "test_obs")), phase_limit)
+    both = FeatureTables(train, test, phase_limit).combined()
     anomaly = forest.anomaly(trees.leaf_sum(forest.trees, double_array(MODEL_INPUTS)))
     scored = both.select("data_set", "row_id", anomaly.alias("anomaly"))
     return scored.withColumn("outlier", (F.col("anomaly") < isolation.OUTLIER_LIMIT).cast("int"))
@@ -134,8 +134,11 @@ def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, float | None]:
-    finished, phase_limit = features.fit_features(read_table(spark, data_dir, "train_obs"))
-    return stage(finished, "features"), phase_limit
+    return features.fit_features(read_table(spark, data_dir, "train_obs"), store=True)
+
+
+def _all_rows(stored: DataFrame) -> Examples:
+    return Examples.of(stored, [Assignment(MODEL_INPUTS)])
 
 
 def _with_input_names(nodes: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Features on cases worked out by hand, and the shape of their plan."""
 
 import re
+from functools import partial
 
 import pytest
 
@@ -8,7 +9,7 @@ from skyproof.columns import FEATURES, MODEL_INPUTS
 from skyproof.operators import features
 from skyproof.plans.features import jobs
 from skyproof.sources.tables import read_table
-from tests.support import input_frame, observation, physical_plan, sample_dir
+from tests.support import blocks_of, input_frame, observation, physical_plan, rows_of, sample_dir
 
 
 def finished(spark, rows):
@@ -82,6 +83,15 @@ def test_the_test_set_gets_the_training_limit_but_no_history_and_no_label(spark)
     assert jumps == [(0, 0), (11, 1)]
 
 
+def test_longer_frames_get_their_history_across_blocks(spark):
+    rows = [observation(id, cn0=id) for id in range(200)]
+    groups = [partial(features.cn0_stability, rows=61)]
+    with blocks_of(spark, 16):
+        derived = features.derive(input_frame(spark, "test_obs", rows), groups, constellation=False)
+    expected = [(id, (max(0, id - 60) + id) / 2) for id in range(200)]
+    assert rows_of(derived, "row_id", "cn0_rolling_mean") == expected
+
+
 def test_all_features_take_two_shuffles_three_windows_and_no_python(spark):
     observations = read_table(spark, sample_dir("sf0.001"), "test_obs")
     table = features.finish(features.derive(observations), 1.0)
