@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from skyproof.columns import LAGGED_SIGNALS, LAGS, MEASUREMENTS, PHASE_FLAG
 from skyproof.functions.numeric import double_array, exceeds, finite_or_null, is_finite, soft_ratio
 from skyproof.operators import cleaning
-from skyproof.operators.blocks import BLOCK, KeySample
-from skyproof.operators.quantiles import Quantile, summarise
+from skyproof.operators.blocks import KeySample
+from skyproof.operators.quantiles import SUMMARY, Quantile, summarise, with_group_summary
 from skyproof.sources.storage import checkpoint, stage
 
 L1_WAVELENGTH_M = 0.1903
@@ -308,32 +308,7 @@ def _compare_with_epoch(readings: DataFrame, sample: KeySample, layout: Layout)
     medians = {f"{prefix}_median": Quantile(name) for prefix, name in EPOCH_SIGNALS.items()}
     others = {f"{prefix}_std": F.stddev_samp(name) for prefix, name in EPOCH_SIGNALS.items()}
     others["size"] = F.count("prn")
-
-    def over(*keys: Column | str) -> Column:
-        statistics = {name: F.median(column) for name, (column, _) in medians.items()} | others
-        window = Window.partitionBy(*keys)
-        return F.struct(*(value.over(window).alias(name) for name, value in statistics.items()))
-
-    crowded = sample.blocks(layout.epoch, ())
-    if crowded.cuts:
-        # Idle channels pile up in one epoch per receiver. Such epochs are summarised apart, one
-        # broadcast row each (MAX_BLOCKS at most), and their rows pass through the window singly.
-        members = crowded.assign(readings).where(F.col(BLOCK) > 0)
-        summaries = summarise(
-            checkpoint(members.select(*layout.epoch, "prn", *EPOCH_SIGNALS.values())),
-            layout.epoch,
-            medians,
-            *(value.alias(name) for name, value in others.items()),
-            sample=sample,
-        )
-        summaries = crowded.assign(summaries).select(
-            BLOCK, F.struct(*medians, *others).alias("_epoch")
-        )
-        readings = crowded.assign(readings).join(F.broadcast(summaries), BLOCK, "left")
-        readings = readings.withColumn("_salt", F.when(F.col(BLOCK) > 0, F.col(layout.position)))
-        readings = readings.withColumn("_epoch", F.coalesce("_epoch", over(*layout.epoch, "_salt")))
-    else:
-        readings = readings.withColumn("_epoch", over(*layout.epoch))
+    readings = with_group_summary(readings, layout.epoch, medians, others, layout.position, sample)
 
     features = {}
     for prefix, name in EPOCH_SIGNALS.items():
@@ -341,11 +316,11 @@ def _compare_with_epoch(readings: DataFrame, sample: KeySample, layout: Layout)
             f"{prefix}_vs_constellation",
             f"{prefix}_constellation_zscore",
             name,
-            f"_epoch.{prefix}_median",
-            f"_epoch.{prefix}_std",
+            f"{SUMMARY}.{prefix}_median",
+            f"{SUMMARY}.{prefix}_std",
         )
-    features["epoch_n_satellites"] = F.col("_epoch.size")
-    return readings.withColumns(features).drop("_epoch", "_salt", BLOCK)
+    features["epoch_n_satellites"] = F.col(f"{SUMMARY}.size")
+    return readings.withColumns(features).drop(SUMMARY)
 
 
 def _gap(name: str, observed: str, expected: str) -> dict[str, Column]:

@@ -14,7 +14,7 @@ from skyproof.functions.geo import EARTH_RADIUS_M
 from skyproof.operators import features, fleet
 from skyproof.operators.features import L1_WAVELENGTH_M, Formulas, Track
 from skyproof.operators.joins import broadcast_if_small
-from skyproof.operators.signals import EPOCH, MAX_GAP_S, MIN_SATELLITES, tracking
+from skyproof.operators.signals import EPOCH, MIN_SATELLITES, tracking, unexplained_change
 from skyproof.sources.storage import checkpoint
 
 # The GPS orbits: semi-major axis, highest eccentricity, and the fastest that a satellite
@@ -45,10 +45,9 @@ def check_epochs(
     """
 
     def unexplained_motion(track: Track) -> Formulas:
-        rate, elapsed = F.col("carrier_doppler_hz") * L1_WAVELENGTH_M, track.change("rx_time")
-        motion = track.change("pseudorange_m") - elapsed * (rate + track.previous(rate)) / 2
-        continuous = (elapsed > 0) & (elapsed <= MAX_GAP_S)
-        return Formulas({"rate": rate, "motion": F.when(continuous, motion)}, {})
+        rate = F.col("carrier_doppler_hz") * L1_WAVELENGTH_M
+        motion = unexplained_change(track, "pseudorange_m", rate)
+        return Formulas({"rate": rate, "motion": motion}, {})
 
     ranged = tracking(readings, "rx_time", "pseudorange_m", "carrier_doppler_hz")
     rows = checkpoint(

@@ -7,6 +7,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyproof.operators.blocks import BLOCK, Blocks, KeySample
+from skyproof.sources.storage import checkpoint
+
+SUMMARY = "_summary"
 
 
 class Quantile(NamedTuple):
@@ -54,6 +57,45 @@ def summarise(
     return summary
 
 
+def with_group_summary(
+    frame: DataFrame,
+    keys: Sequence[str],
+    quantiles: Mapping[str, Quantile],
+    aggregates: Mapping[str, Column],
+    unique: str,
+    sample: KeySample,
+) -> DataFrame:
+    """Give every row a struct ``SUMMARY`` of its group's exact quantiles and other aggregates.
+
+    Small groups go through a window. Large ones are summarised apart and joined back; their rows
+    pass through the window one by one, salted with the ``unique`` column. The ``sample`` must cover
+    the keys and all columns that are summarised.
+    """
+    statistics = {name: F.percentile(*quantile) for name, quantile in quantiles.items()}
+    statistics |= aggregates
+
+    def over(*partition: str) -> Column:
+        window = Window.partitionBy(*partition)
+        return F.struct(*(value.over(window).alias(name) for name, value in statistics.items()))
+
+    large = sample.blocks(keys, order=())
+    if not large.cuts:
+        return frame.withColumn(SUMMARY, over(*keys))
+
+    marked, is_large = large.assign(frame), F.col(BLOCK) > 0
+    members = checkpoint(marked.where(is_large).select(*sample.schema.names))
+    named = (value.alias(name) for name, value in aggregates.items())
+    summaries = large.assign(summarise(members, keys, quantiles, *named, sample=sample))
+    # One row per large group, so at most MAX_BLOCKS rows are broadcast.
+    summaries = F.broadcast(summaries.select(BLOCK, F.struct(*statistics).alias(SUMMARY)))
+    return (
+        marked.join(summaries, BLOCK, "left")
+        .withColumn("_salt", F.when(is_large, F.col(unique)))
+        .withColumn(SUMMARY, F.coalesce(SUMMARY, over(*keys, "_salt")))
+        .drop(BLOCK, "_salt")
+    )
+
+
 def quantile_points(value: Column | str, points: int, accuracy: int) -> Column:
     """An aggregate: ``points`` equally likely values that stand for the value's distribution.
 

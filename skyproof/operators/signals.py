@@ -92,6 +92,38 @@ def meaconing(readings: DataFrame, min_delay_s: float = 1e-6) -> DataFrame:
     )
 
 
+def unexplained_change(track: Track, name: str, rate: Column) -> Column:
+    """A column's change beyond what its mean rate predicts; null unless reception is continuous."""
+    elapsed = track.change("rx_time")
+    predicted = elapsed * (rate + track.previous(rate)) / 2
+    return F.when((elapsed > 0) & (elapsed <= MAX_GAP_S), track.change(name) - predicted)
+
+
+def cycle_slips(readings: DataFrame, max_cycles: float = 50.0) -> DataFrame:
+    """Epochs in which the carrier phase of some satellite moved more than its Doppler explains.
+
+    A reflection makes one satellite slip. A transmitter that takes over makes most of them slip.
+    """
+
+    def slip(track: Track) -> Formulas:
+        cycles = unexplained_change(track, "carrier_phase_cycles", F.col("carrier_doppler_hz"))
+        return Formulas({"slip": F.abs(cycles)}, {})
+
+    phased = tracking(readings, "rx_time", "carrier_phase_cycles", "carrier_doppler_hz")
+    return (
+        features.derive(phased, [slip], constellation=False)
+        .groupBy(*EPOCH, "prn")
+        .agg(F.max("slip").alias("slip"))
+        .groupBy(*EPOCH)
+        .agg(
+            F.count("slip").alias("n_compared"),
+            F.count_if(F.col("slip") > max_cycles).alias("n_slipped"),
+            F.max("slip").alias("max_slip_cycles"),
+        )
+        .where(F.col("n_slipped") > 0)
+    )
+
+
 def arcs(readings: DataFrame) -> DataFrame:
     """Each track's stretches of unbroken reception, with the level and spread of signal strength.
 

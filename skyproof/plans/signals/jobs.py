@@ -32,6 +32,11 @@ def meaconing_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.meaconing(new_readings(spark, data_dir))
 
 
+def cycle_slips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find instants at which carrier phase breaks with Doppler, as when a spoofer takes over."""
+    return signals.cycle_slips(new_readings(spark, data_dir))
+
+
 def track_arcs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut tracks into unbroken arcs, to show where signal strength is too steady or restless."""
     return signals.arcs(training_readings(spark, data_dir))

@@ -129,6 +129,12 @@ def forward_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return studies.forward_validation(read_table(spark, data_dir, "train_obs"))
 
 
+def unseen_site_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how well the detector would do at a new installation, by leaving whole sites out."""
+    stored, _ = _stored_features(spark, data_dir)
+    return studies.unseen_site_validation(stored, read_table(spark, data_dir, "receivers"))
+
+
 def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return checkpoint(training_readings(spark, data_dir).select("row_id", LABEL).fillna(0))
 

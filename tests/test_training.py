@@ -6,7 +6,8 @@ import pytest
 from skyproof.columns import MODEL_INPUTS
 from skyproof.models import detector, studies
 from skyproof.models.bundle import Bundle
-from skyproof.operators import metrics
+from skyproof.operators import features, metrics
+from skyproof.plans.inputs import training_readings
 from skyproof.plans.training import jobs
 from skyproof.sources.tables import small_table
 from tests.awkward_data import write_awkward_tables, write_empty_tables
@@ -71,7 +72,7 @@ def test_training_copes_with_awkward_and_skewed_tables(spark, tmp_path):
     data_dir = write_awkward_tables(tmp_path)
     with blocks_of(spark, 16):
         table = jobs.train_detector(spark, data_dir, settings=QUICK).toPandas()
-    assert table.row_id.is_unique and len(table) == jobs.balanced_weights(spark, data_dir).count()
+    assert table.row_id.is_unique and len(table) == training_readings(spark, data_dir).count()
     assert table.proba.between(0, 1).all() and table.anomaly.between(-1, 0, "left").all()
 
 
@@ -132,6 +133,22 @@ def test_with_a_single_time_step_nothing_is_fitted_and_every_row_is_undecided(sp
     assert rows_of(studies.three_model_stack(sided, QUICK), "stacked") == [(0.5,)] * 3
 
 
+def test_whole_sites_are_left_out_and_their_attacks_still_found(spark):
+    data_dir = sample_dir("sf0.01")
+    table = jobs.unseen_site_validation(spark, data_dir).toPandas()
+    assert table.receiver_id.is_unique and (table.groupby("site_id").fold.nunique() == 1).all()
+    assert table[list(metrics.OUTCOMES)].sum().sum() == training_readings(spark, data_dir).count()
+    assert table.auc.median() >= 0.85
+
+
+def test_a_site_is_never_scored_by_trees_that_saw_it(spark):
+    rows = [observation(id, receiver_id=id % 2, cn0=id, spoofed=int(id > 50)) for id in range(100)]
+    finished, _ = features.fit_features(input_frame(spark, "train_obs", rows), store=True)
+    one_site = input_frame(spark, "receivers", [{"receiver_id": id, "site_id": 7} for id in (0, 1)])
+    table = studies.unseen_site_validation(finished, one_site, QUICK)
+    assert rows_of(table, "receiver_id", "auc") == [(0, 0.5), (1, 0.5)]
+
+
 def test_every_stage_of_the_ablation_counts_all_rows(spark):
     table = jobs.feature_group_ablation(spark, sample_dir("sf0.01")).orderBy("stage_no").toPandas()
     assert list(table.stage) == ["raw", "physics", "temporal", "anomaly", "tuned"]
