@@ -72,7 +72,10 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 
 
 def daily_batches(table: DataFrame, arrival: str) -> Iterator[tuple[date, DataFrame]]:
-    """The rows of each UTC day of a timestamp column, oldest first, as filters on the scan."""
+    """The rows of each UTC day of a timestamp column, oldest first, as filters on the scan.
+
+    A stored table takes in each day once, so merge a day only when all of its rows have arrived.
+    """
     days = table.select(utc_day(arrival)).distinct().collect()
     for (day,) in sorted(days):
         start = datetime.combine(day, time(), UTC)
