@@ -1,6 +1,7 @@
 """The command line: see ``python -m skyproof --help``."""
 
 import inspect
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
@@ -28,6 +29,8 @@ SCORE_STREAMS = {"confirmed_alarms": alarms.ConfirmedAlarms, "threat_feed": alar
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("skyproof").setLevel(logging.INFO)
     options.command(options)
 
 

@@ -6,6 +6,7 @@ tells which later slots a new reading reaches into and which earlier ones it nee
 other partitions are neither read nor written.
 """
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -70,7 +71,7 @@ class FeatureTable:
         cells = broadcast_if_small(_cells_to_read(segments))
         slots = dict(cells.groupBy("slot").agg(F.bool_or("stale")).collect())
 
-        def stored(parts) -> DataFrame:
+        def stored(parts: Iterable[int]) -> DataFrame:
             return self._store.read("features", parts).withColumn("slot", _slot())
 
         readings = arrived.withColumn("stale", F.lit(True)).unionByName(

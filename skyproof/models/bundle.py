@@ -142,7 +142,7 @@ def _with_nodes(spark: SparkSession, data_dir: str, releases: list[Row]) -> dict
             release.asDict(),
             **{name: rows[rows["bundle_id"] == release.bundle_id] for name, rows in nodes.items()},
         )
-        for release in sorted(releases)
+        for release in sorted(releases, key=lambda row: row.bundle_id)
     }
 
 

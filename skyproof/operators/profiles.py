@@ -1,15 +1,21 @@
 """Distributions of measurements and features, each from a single pass over the table."""
 
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyproof.columns import LABEL
 from skyproof.functions.numeric import is_finite
 from skyproof.operators.quantiles import quantile_points
+from skyproof.sources.tables import small_table
+
+_MOMENT_TYPES = {"feature_a": "STRING", "feature_b": "STRING", "n": "BIGINT"} | dict.fromkeys(
+    ("mean_a", "mean_b", "scatter_aa", "scatter_ab", "scatter_bb"), "DOUBLE"
+)
 
 
 def class_profile(features: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -61,7 +67,7 @@ def drift(train: DataFrame, test: DataFrame, names: Sequence[str], points: int =
             F.when(F.min(side) < F.max(side), F.max("gap")).alias("distance"),
         )
     )
-    every_feature = train.sparkSession.createDataFrame(pa.table({"feature": list(names)}))
+    every_feature = small_table(train.sparkSession, zip(names), "feature STRING")
     return every_feature.join(measured, "feature", "left").fillna(0, ["n_train", "n_test"])
 
 
@@ -71,53 +77,53 @@ def correlations(features: DataFrame, names: Sequence[str]) -> DataFrame:
     Each task multiplies out its own rows around their mean, and Spark pools those moments. MLlib's
     matrix would not do: it takes a variance below 1e-12, usual for timing features, for none.
     """
-    names = sorted(names)
-    first, second = np.triu_indices(len(names), 1)
+    pair, n = ["feature_a", "feature_b"], F.col("n")
+    tasks = Window.partitionBy(*pair)
+    moments = _task_moments(features.select(*sorted(names)))
+    for name in ("mean_a", "mean_b"):
+        # Each task's mean becomes its distance from the overall mean. Subtracting the lowest first
+        # makes that distance exactly 0 for a constant column.
+        mean = F.col(name)
+        overall = F.sum(n * mean).over(tasks) / F.sum(n).over(tasks)
+        moments = moments.withColumn(name, mean - F.min(mean).over(tasks))
+        moments = moments.withColumn(name, mean - overall)
+
+    def pooled(x: str, y: str) -> Column:
+        return F.sum(F.col(f"scatter_{x}{y}") + n * F.col(f"mean_{x}") * F.col(f"mean_{y}"))
+
+    spreads = F.sqrt(pooled("a", "a")) * F.sqrt(pooled("b", "b"))
+    correlation = F.try_divide(pooled("a", "b"), spreads).alias("correlation")
+    every_pair = small_table(
+        features.sparkSession, combinations(sorted(names), 2), "feature_a STRING, feature_b STRING"
+    )
+    return every_pair.join(moments.groupBy(*pair).agg(correlation), pair, "left")
+
+
+def _task_moments(columns: DataFrame) -> DataFrame:
+    """Per task and pair of columns: the rows, both means, and sums of products around those."""
+    names = np.array(columns.columns)
+    a, b = np.triu_indices(len(names), 1)
 
-    def task_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         count, mean, scatter = 0, np.zeros(len(names)), np.zeros((len(names), len(names)))
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in filter(len, batches):
             values = np.array([column.to_numpy() for column in batch.columns], dtype=float)
             # Averaging around the first row keeps the mean of a constant column exact.
             batch_mean = values[:, 0] + (values - values[:, :1]).mean(axis=1)
             centred, shift = values - batch_mean[:, None], batch_mean - mean
-            share = batch.num_rows / (count + batch.num_rows)
+            share = len(batch) / (count + len(batch))
             scatter += centred @ centred.T + np.outer(shift, shift) * count * share
-            count, mean = count + batch.num_rows, mean + shift * share
-        moments = {"n": np.full(len(first), count), "ab": scatter[first, second]}
-        for side, index in (("a", first), ("b", second)):
-            moments[f"feature_{side}"] = np.array(names)[index]
-            moments[side] = pa.array(mean[index], mask=np.full(len(index), count == 0))
-            moments[side + side] = scatter[index, index]
-        yield pa.record_batch(moments)
-
-    pair = ["feature_a", "feature_b"]
-    tasks = Window.partitionBy(*pair)
-    moments = features.select(*names).mapInArrow(
-        task_moments,
-        "n LONG, ab DOUBLE, feature_a STRING, a DOUBLE, aa DOUBLE, "
-        "feature_b STRING, b DOUBLE, bb DOUBLE",
-    )
-    n = F.col("n")
-    moments = moments.withColumns({x: F.col(x) - F.min(x).over(tasks) for x in "ab"})
-    moments = moments.withColumns(
-        {
-            x: F.col(x) - F.try_divide(F.sum(n * F.col(x)).over(tasks), F.sum(n).over(tasks))
-            for x in "ab"
-        }
-    )
-    ab, aa, bb = (F.sum(F.col(x + y) + n * F.col(x) * F.col(y)) for x, y in ("ab", "aa", "bb"))
-    measured = moments.groupBy(*pair).agg(
-        F.try_divide(ab, F.sqrt(aa) * F.sqrt(bb)).alias("correlation")
-    )
-    every_pair = pa.table([np.array(names)[first], np.array(names)[second]], names=pair)
-    return features.sparkSession.createDataFrame(every_pair).join(measured, pair, "left")
+            count, mean = count + len(batch), mean + shift * share
+        if count:
+            pairs = [names[a], names[b], np.full(len(a), count)]
+            moments = [mean[a], mean[b], scatter[a, a], scatter[a, b], scatter[b, b]]
+            yield pa.record_batch(pairs + moments, names=list(_MOMENT_TYPES))
+
+    return columns.mapInArrow(accumulate, ", ".join(map(" ".join, _MOMENT_TYPES.items())))
 
 
 def _per_column(
-    frame: DataFrame, keys: Sequence[str], names: Sequence[str], aggregates: Sequence
+    frame: DataFrame, keys: Sequence[str], names: Sequence[str], aggregates: Sequence[Column]
 ) -> DataFrame:
     """Aggregate ``value`` per group and named column, which the result calls ``feature``."""
     values = F.posexplode(F.array(*names).cast("array<double>")).alias("feature", "value")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyproof.columns import RAW_NAMES
@@ -25,12 +25,12 @@ def corrupt_cells(observations: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     names = list(RAW_NAMES.values())
 
-    def state_of(name: str):
+    def state_of(name: str) -> Column:
         cell = F.col(name)
         number = F.when(is_finite(cell.try_cast("double")), _FINITE).otherwise(_INFINITE)
         return F.when(is_number(cell), number).when(is_blank(cell), _BLANK).otherwise(_JUNK)
 
-    def rows_where(condition):
+    def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
     state = F.col("state")

@@ -33,7 +33,6 @@ def local_session(cores: int, memory: str = "6g") -> SparkSession:
             "spark.driver.memory": memory,
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:MaxNewSize=768m",
             "spark.sql.shuffle.partitions": str(cores),
-            "spark.python.unix.domain.socket.enabled": "true",
             "spark.buffer.pageSize": "2m",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",

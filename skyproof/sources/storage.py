@@ -5,6 +5,7 @@ whole, so a folder that exists is finished, and a failed attempt never gets in t
 """
 
 import json
+import logging
 import posixpath
 import tempfile
 import uuid
@@ -15,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+logger = logging.getLogger(__name__)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; only a local session may go without one."""
@@ -86,6 +89,7 @@ def publishing(spark: SparkSession, folder: str) -> Iterator[str]:
     yield draft
     if files.exists(target) or not files.rename(_locate(spark, draft)[1], target):
         raise OSError(f"Could not publish {draft} as {folder}")
+    logger.info("Wrote %s", folder)
 
 
 def write_table(frame: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:

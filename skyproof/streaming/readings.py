@@ -5,9 +5,10 @@ through the same operators as a stored table would. Live and offline results can
 a long backlog is spread over the cluster like any other input.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyproof import columns
@@ -94,7 +95,7 @@ class EpochStatistics(StreamJob):
         self._append("epochs", batch_id, signals.epoch_statistics(readings))
 
 
-class _TrackJob(StreamJob):
+class _TrackJob(StreamJob, ABC):
     """Derives features batch by batch; late and corrupt rows go to ``quarantine``.
 
     The last few readings of every track are carried from one batch to the next in ``track_ends``.
@@ -105,6 +106,7 @@ class _TrackJob(StreamJob):
         self._output, self._constellation = output, constellation
         readings = cleaning.clean(on_time(feed)).select(*IDENTIFIERS, *MEASUREMENTS)
         if not constellation:
+            # Idle channels and rows without a satellite matter only to their epoch.
             readings = signals.tracking(readings)
         self._for_each_batch(complete_steps(readings, feed), output, self._advance)
         self._write(_set_aside(feed), "quarantine")
@@ -113,8 +115,9 @@ class _TrackJob(StreamJob):
         """The rows written for all complete steps."""
         return self.table(self._output)
 
+    @abstractmethod
     def _conclude(self, derived: DataFrame) -> DataFrame:
-        raise NotImplementedError
+        """The rows to write for the derived features of a batch of complete steps."""
 
     def _advance(self, readings: DataFrame, batch_id: int) -> None:
         readings = readings.withColumn("fresh", F.lit(True))
@@ -162,7 +165,7 @@ def _set_aside(feed: DataFrame) -> DataFrame:
     return rows.withColumn("reason", reason).where(F.isnotnull("reason"))
 
 
-def _arrival_hour():
+def _arrival_hour() -> Column:
     return round_down(F.unix_seconds("received_at"), HOUR).alias("hour_start")
 
 

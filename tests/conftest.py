@@ -7,7 +7,8 @@ pytest.register_assert_rewrite("tests.support")
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session(cores=4, memory="4g")
+    session = local_session(cores=8, memory="4g")
+    session.conf.set("spark.sql.shuffle.partitions", "4")
     session.sparkContext.setLogLevel("ERROR")
     # Far from UTC, so that anything that depends on the session's time zone shows.
     session.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -44,7 +45,7 @@ def test_a_failed_output_never_appears_and_does_not_block_the_next(spark, tmp_pa
 
 def test_staged_rows_are_removed_afterwards(spark):
     with storage.staged(spark.range(3), spark) as rows:
-        file = Path.from_uri(rows.inputFiles()[0])
+        file = Path(urlparse(rows.inputFiles()[0]).path)
         assert rows.count() == 3
     assert not file.parent.exists() and file.parent.parent.exists()
 
