@@ -49,6 +49,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as a full URI, which means the same to every machine and to other file clients."""
+    files, location = _locate(spark, path)
+    return files.makeQualified(location).toUri().toASCIIString()
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, hidden ones left out; none if the folder is absent."""
     files, location = _locate(spark, folder)
