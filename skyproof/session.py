@@ -1,7 +1,9 @@
 """A Spark session with the settings that suit this library."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Collection, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -38,3 +40,13 @@ def local_session(cores: int, memory: str = "6g") -> SparkSession:
             "spark.ui.showConsoleProgress": "false",
         }
     )
+
+
+def concurrently[T, R](work: Callable[[T], R], items: Collection[T]) -> list[R]:
+    """Do ``work`` for a few items side by side, so that their Spark jobs share the cluster."""
+    if len(items) <= 1:
+        return list(map(work, items))
+    inherit = inheritable_thread_target(SparkSession.active())
+    with ThreadPoolExecutor(len(items)) as threads:
+        futures = [threads.submit(inherit(work), item) for item in items]
+    return [future.result() for future in futures]

@@ -1,7 +1,7 @@
 """Folders on the cluster's shared file system: checkpoints and all-or-nothing outputs.
 
-No output is ever deleted or overwritten. It is written under a hidden name and renamed once it is
-whole, so a folder that exists is finished, and a failed attempt never gets in the way of the next.
+No output is ever overwritten. It is written under a hidden name and renamed once it is whole, so a
+folder that exists is finished, and a failed attempt never gets in the way of the next.
 """
 
 import json
@@ -11,6 +11,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +19,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 logger = logging.getLogger(__name__)
 
+_stages: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("stages")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; only a local session may go without one."""
@@ -107,20 +110,47 @@ def write_table(frame: DataFrame, folder: str, partition_by: str | None = None)
 
 
 def stage(frame: DataFrame, purpose: str) -> DataFrame:
-    """Like ``checkpoint``, but as Parquet, for wide frames whose readers want few columns."""
-    return write_table(frame, new_folder(frame.sparkSession, purpose))
+    """Like ``checkpoint``, but as Parquet, for wide frames whose readers want few columns.
+
+    The copy lasts until the enclosing ``workspace`` ends; outside of one it stays.
+    """
+    return write_table(frame, _stage_folder(frame.sparkSession, purpose))
+
+
+@contextmanager
+def workspace() -> Iterator[None]:
+    """Remove what is staged inside the block, or the decorated function, when that ends.
+
+    A frame that is to outlive it must be written or checkpointed first.
+    """
+    token = _stages.set(made := [])
+    try:
+        yield
+    finally:
+        _stages.reset(token)
+        for spark, folder in made:
+            remove_own(spark, folder)
 
 
 @contextmanager
 def staged(frame: DataFrame, reader: SparkSession) -> Iterator[DataFrame]:
     """Store the frame in a new folder just for the block, and yield it as ``reader`` reads it."""
-    scratch = new_folder(reader, "scratch")
-    frame.write.parquet(scratch)
-    try:
+    with workspace():
+        scratch = _stage_folder(reader, "scratch")
+        frame.write.parquet(scratch)
         yield reader.read.schema(frame.schema).parquet(scratch)
-    finally:
-        files, location = _locate(reader, scratch)
-        files.delete(location, True)
+
+
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller itself has made in this run."""
+    files, location = _locate(spark, folder)
+    files.delete(location, True)
+
+
+def _stage_folder(spark: SparkSession, purpose: str) -> str:
+    folder = new_folder(spark, purpose)
+    _stages.get([]).append((spark, folder))
+    return folder
 
 
 def _locate(spark: SparkSession, path: str):
