@@ -5,6 +5,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyproof.operators.joins import look_up
 from skyproof.sources.storage import checkpoint
 
 
@@ -28,7 +29,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             .groupBy("old")
             .agg(F.min_by("new", F.xxhash64(F.lit(attempt), "new")).alias("new"))
         )
-        names = _renamed(names, "component", new_names)
+        names = checkpoint(_renamed(names, "component", new_names))
         edges = _simplified(_renamed(_renamed(edges, "a", new_names), "b", new_names))
     return nodes.join(names, "node")
 
@@ -40,5 +41,7 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _renamed(frame: DataFrame, column: str, new_names: DataFrame) -> DataFrame:
-    joined = frame.join(new_names.withColumnRenamed("old", column), column, "left")
-    return joined.withColumn(column, F.coalesce("new", column)).drop("new")
+    """Many rows may bear the old name of a large component, so the join spreads them."""
+    rows = frame.withColumn("spread", F.xxhash64(*frame.columns))
+    joined = look_up(rows, new_names.withColumnRenamed("old", column), column, "spread", "left")
+    return joined.withColumn(column, F.coalesce("new", column)).drop("new", "spread")

@@ -1,12 +1,16 @@
-"""Joining a large table to a summary whose size the optimizer cannot know."""
+"""Joining a large table to one whose size the optimizer cannot know, also on hot keys."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyproof.sources.storage import checkpoint
 
 MAX_BROADCAST_ROWS = 500_000
 
+LOOKUP_SETTING = "spark.skyproof.maxLookupBroadcastRows"
+DEFAULT_LOOKUP_ROWS = 100_000
+SALTS = 64
+
 
 def broadcast_if_small(summary: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Compute a frame of narrow rows, and mark it for broadcast only if its count allows.
@@ -15,3 +19,48 @@ def broadcast_if_small(summary: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -
     """
     summary = checkpoint(summary)
     return F.broadcast(summary) if summary.count() <= max_rows else summary
+
+
+def salts_used(spread_by: str) -> Column:
+    """An aggregate called ``salts``: a bit for each salt that the rows of a key fall on."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), _salt(spread_by))
+    return F.bit_or(bit).alias("salts")
+
+
+def with_salts(table: DataFrame, rows: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """The part of ``table`` that ``rows`` refer to, with the ``salts`` that they use."""
+    return table.join(rows.groupBy(key).agg(salts_used(spread_by)), key)
+
+
+def join_salted(
+    rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join so that the rows of each key are dealt to up to 64 tasks by ``spread_by``.
+
+    A row of ``table`` is copied only to its ``salts``, so a rare key costs nothing extra and no
+    list of hot keys is needed.
+    """
+    every_salt = F.sequence(F.lit(0), F.lit(SALTS - 1))
+    used = F.filter(every_salt, lambda salt: F.getbit("salts", salt) == 1)
+    copies = table.withColumn("salt", F.explode(used)).drop("salts")
+    return rows.withColumn("salt", _salt(spread_by)).join(copies, [key, "salt"], how).drop("salt")
+
+
+def look_up(
+    rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join ``rows`` to a table of narrow rows: broadcast if its count allows, salted otherwise.
+
+    A table that was aggregated from ``rows`` can bring its ``salts_used``, which saves a pass.
+    """
+    table = checkpoint(table)
+    limit = int(rows.sparkSession.conf.get(LOOKUP_SETTING, str(DEFAULT_LOOKUP_ROWS)))
+    if table.count() <= limit:
+        return rows.join(F.broadcast(table.drop("salts")), key, how)
+    if "salts" not in table.columns:
+        table = with_salts(table, rows, key, spread_by)
+    return join_salted(rows, table, key, spread_by, how)
+
+
+def _salt(column: str) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(SALTS)).cast("int")
