@@ -1,24 +1,27 @@
 """A feature table that stays equal to one computed from scratch while readings arrive in any order.
 
-The table is partitioned into *slots* of the receiver clock. The unit of recomputation is a
-receiver's slot, which holds whole epochs. A small side table counts each track's rows per slot, and
-tells which later slots a new reading reaches into and which earlier ones it needs as history. All
-other partitions are neither read nor written.
+A batch appends only its own rows and the few that look back to one of them. Epoch statistics are
+kept apart, one row per epoch, so a reading that joins a large epoch rewrites none of its rows.
+Readers pick the latest version of each, and ``compact`` drops the others when it suits the owner.
+
+Both are partitioned into *slots* of the receiver clock. A small side table counts each track's rows
+per slot, and tells which slots a new reading reaches into and which it needs as history.
 """
 
-from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyproof.columns import FEATURES, MEASUREMENTS, PHASE_FLAG
+from skyproof.columns import CONSTELLATION_FEATURES, FEATURES, MEASUREMENTS, PHASE_FLAG
 from skyproof.functions.clock import DAY, HOUR
+from skyproof.incremental.daily import Changes, DailyTable
 from skyproof.operators import cleaning, features
-from skyproof.operators.features import BY_RECEIVER, LOOK_BACK
-from skyproof.operators.joins import broadcast_if_small
+from skyproof.operators.features import BY_RECEIVER, EPOCH_SIGNALS, LOOK_BACK, Formulas, Track
+from skyproof.operators.joins import broadcast_if_small, look_up
+from skyproof.operators.quantiles import SUMMARY, summarise
 from skyproof.sources.storage import checkpoint
-from skyproof.sources.store import BatchStore, Rewrite
+from skyproof.sources.store import Append, Rewrite
 
 SLOT_S = 3 * HOUR
 WEEK_S = 7 * DAY
@@ -32,63 +35,92 @@ _READING_TYPES = {
     "prn": "INT",
     **dict.fromkeys(MEASUREMENTS, "DOUBLE"),
 }
-_FEATURE_TYPES = dict.fromkeys(FEATURES, "DOUBLE") | {
-    PHASE_FLAG: "INT",
-    "epoch_n_satellites": "BIGINT",
-}
-_SCHEMAS = {
-    "features": ", ".join(map(" ".join, (_READING_TYPES | _FEATURE_TYPES).items())),
-    "segments": "receiver_id BIGINT, prn INT, slot BIGINT, n_rows BIGINT",
+_TRACK_TYPES = {name: "DOUBLE" for name in FEATURES if name not in CONSTELLATION_FEATURES}
+_SUMMARY_TYPES = {f"{of}_{kind}": "DOUBLE" for of in EPOCH_SIGNALS for kind in ("median", "std")}
+# ``revision`` is 0 in a row's first version, and otherwise the number of the batch that wrote it.
+_COLUMNS = {
+    "features": _READING_TYPES | _TRACK_TYPES | {PHASE_FLAG: "INT", "revision": "INT"},
+    "epochs": {"receiver_id": "BIGINT", "rx_time": "DOUBLE", "size": "BIGINT", "revision": "INT"}
+    | _SUMMARY_TYPES,
+    "segments": {"receiver_id": "BIGINT", "prn": "INT", "slot": "BIGINT", "n_rows": "BIGINT"},
 }
 _CELL = ["receiver_id", "slot"]
 _SEGMENT = [*BY_RECEIVER.track, "slot"]
+_EPOCH = list(BY_RECEIVER.epoch)
 
 
-class FeatureTable:
+class FeatureTable(DailyTable):
     """Readings and their finished features, with phase jumps flagged against a fixed limit."""
 
     def __init__(self, spark: SparkSession, folder: str, phase_limit: float | None):
-        self._store = BatchStore(spark, folder, _SCHEMAS)
+        schemas = {name: ", ".join(map(" ".join, _COLUMNS[name].items())) for name in _COLUMNS}
+        super().__init__(spark, folder, schemas, "row_id")
         self._phase_limit = phase_limit
 
     def read(self) -> DataFrame:
         """The current table."""
-        return self._store.read("features")
-
-    def merge(self, day: date, observations: DataFrame) -> None:
-        """Insert a day's arrivals and correct the rows they affect, unless it is in already."""
-        if day in self._store:
-            return
-        arrived = cleaning.clean(observations).withColumn("arrival_day", F.lit(day))
-        arrived = checkpoint(arrived.select(*_READING_TYPES))
+        epoch = F.struct(*_EPOCH).alias("epoch")
+        summaries = self._epochs().select(epoch, F.struct("size", *_SUMMARY_TYPES).alias(SUMMARY))
+        rows = look_up(self._rows().select("*", epoch), summaries, "epoch", spread_by="row_id")
+        compared = rows.withColumns(features.epoch_comparison()).select(*_READING_TYPES, *FEATURES)
+        return cleaning.zero_non_finite(compared, keep=[*_READING_TYPES, *_TRACK_TYPES])
+
+    def compact(self) -> None:
+        """Rewrite the table without superseded versions, and in fewer files."""
+
+        def anew(latest: DataFrame) -> Rewrite:
+            return Rewrite(_by_slot(latest.withColumn("revision", F.lit(0))), F.col("slot"))
+
+        self._store.apply(features=anew(self._rows()), epochs=anew(self._epochs()))
+
+    def _rows(self) -> DataFrame:
+        """Each row's latest version. Only the revised rows are grouped."""
+        rows, revision = self._store.read("features"), F.col("revision")
+        latest = rows.where(revision > 0).groupBy("row_id").agg(F.max(revision).alias("latest"))
+        marked = rows.join(broadcast_if_small(latest), "row_id", "left")
+        return marked.where(revision == F.zeroifnull("latest")).drop("latest")
+
+    def _epochs(self) -> DataFrame:
+        latest = (F.max_by(name, "revision").alias(name) for name in ("size", *_SUMMARY_TYPES))
+        return self._store.read("epochs").groupBy(*_EPOCH).agg(*latest)
+
+    def _changes(self, day: date, rows: DataFrame) -> Changes:
+        arrived = cleaning.clean(rows).withColumn("arrival_day", F.lit(day))
+        arrived = checkpoint(arrived.select(*_READING_TYPES)).withColumn("fresh", F.lit(1))
         segments = checkpoint(
-            arrived.select(*BY_RECEIVER.track, _slot().alias("slot"))
-            .withColumns({"n_rows": F.lit(1), "fresh": F.lit(True)})
-            .unionByName(self._store.read("segments").withColumn("fresh", F.lit(False)))
+            arrived.select(*BY_RECEIVER.track, _slot().alias("slot"), "fresh")
+            .withColumn("n_rows", F.lit(1))
+            .unionByName(self._store.read("segments").withColumn("fresh", F.lit(0)))
             .groupBy(*_SEGMENT)
-            .agg(F.sum("n_rows").alias("n_rows"), F.bool_or("fresh").alias("fresh"))
+            .agg(F.sum("n_rows").alias("n_rows"), (F.max("fresh") == 1).alias("fresh"))
         )
         cells = broadcast_if_small(_cells_to_read(segments))
-        slots = dict(cells.groupBy("slot").agg(F.bool_or("stale")).collect())
+        slots = [slot for (slot,) in cells.select("slot").distinct().collect()]
+        readings = arrived.union(
+            self._store.read("features", slots)
+            .where(F.col("revision") == 0)
+            .withColumn("slot", _slot())
+            .join(cells, _CELL)
+            .select(*_READING_TYPES, F.lit(0))
+        )
 
-        def stored(parts: Iterable[int]) -> DataFrame:
-            return self._store.read("features", parts).withColumn("slot", _slot())
+        def reach(track: Track) -> Formulas:
+            return Formulas({"affected": track.rolling(F.max, "fresh", LOOK_BACK + 1)}, {})
 
-        readings = arrived.withColumn("stale", F.lit(True)).unionByName(
-            stored(slots).join(cells, _CELL).select(*_READING_TYPES, "stale")
-        )
-        corrected = features.finish(
-            features.derive(readings).where("stale"), self._phase_limit, keep=list(_READING_TYPES)
-        )
-        unaffected = stored(slot for slot, stale in slots.items() if stale).join(
-            cells.where("stale"), _CELL, "left_anti"
-        )
-        rows = corrected.drop("stale").withColumn("slot", _slot()).unionByName(unaffected)
-        self._store.apply(
-            day,
-            features=Rewrite(rows.hint("rebalance", "slot"), F.col("slot")),
-            segments=Rewrite(segments, 0),
-        )
+        fresh, batch_no = F.col("fresh") == 1, F.lit(len(self._store))
+        derived = features.derive(readings, [*features.ALL_GROUPS, reach], constellation=False)
+        changed = features.finish(
+            derived.where(fresh | (F.col("affected") == 1)), self._phase_limit, list(_READING_TYPES)
+        ).withColumn("revision", F.when(fresh, 0).otherwise(batch_no))
+
+        medians, others = features.epoch_summary()
+        named = (value.alias(name) for name, value in (others | {"fresh": F.max("fresh")}).items())
+        epochs = summarise(readings, _EPOCH, medians, *named).where(fresh)
+        return {
+            "features": Append(_by_slot(changed), F.col("slot")),
+            "epochs": Append(_by_slot(epochs.withColumn("revision", batch_no)), F.col("slot")),
+            "segments": Rewrite(segments, 0),
+        }
 
 
 def _slot() -> Column:
@@ -96,20 +128,22 @@ def _slot() -> Column:
     return F.floor(F.greatest(F.lit(-1), F.least("rx_time", F.lit(WEEK_S))) / SLOT_S)
 
 
+def _by_slot(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("slot", _slot()).hint("rebalance", "slot")
+
+
 def _cells_to_read(segments: DataFrame) -> DataFrame:
-    """The receivers' slots whose features are ``stale``, and those that they look back into."""
-    # A track has one segment per slot, and a receiver's slot one per satellite.
+    """The receivers' slots that hold fresh readings, or readings within reach of fresh ones."""
+    # A track has one segment per slot.
     along_track = Window.partitionBy(*BY_RECEIVER.track).orderBy("slot")
     from_here_on = along_track.rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    end, start = F.col("end"), F.col("end") - F.col("n_rows")
-    rows_since_fresh = start - F.max(F.when(F.col("fresh"), end)).over(along_track)
-    rows_until_stale = F.min(F.when(F.col("stale"), start)).over(from_here_on) - end
+    end, start, fresh = F.col("end"), F.col("end") - F.col("n_rows"), F.col("fresh")
+    rows_since_fresh = start - F.max(F.when(fresh, end)).over(along_track)
+    rows_until_fresh = F.min(F.when(fresh, start)).over(from_here_on) - end
     return (
         segments.withColumn("end", F.sum("n_rows").over(along_track))
-        .withColumn("stale", F.coalesce(rows_since_fresh < LOOK_BACK, F.lit(False)))
-        .withColumn("stale", F.bool_or("stale").over(Window.partitionBy(*_CELL)))
-        .withColumn("needed", rows_until_stale < LOOK_BACK)
-        .where("needed")
-        .select(*_CELL, "stale")
+        .withColumn("distance", F.least(rows_since_fresh, rows_until_fresh))
+        .where(F.col("distance") < LOOK_BACK)
+        .select(*_CELL)
         .distinct()
     )

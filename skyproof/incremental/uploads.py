@@ -1,8 +1,11 @@
 """Tables of readings that are fed by uploaded captures."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyproof.incremental.daily import Changes, DailyTable
 from skyproof.operators.joins import broadcast_if_small
 from skyproof.sources import captures
 from skyproof.sources.captures import FILE_COLUMNS, READING_SCHEMA
@@ -41,14 +44,13 @@ class UploadArchive:
             return
         batch_no = len(self._store)
         self._store.apply(
-            "uploads",
             files=Rewrite(chunks.where(F.col("chunk_no") == 0), batch_no),
             readings=Rewrite(captures.readings(chunks), batch_no),
             quarantine=Rewrite(captures.quarantine(chunks), batch_no),
         )
 
 
-class CurrentCaptures:
+class CurrentCaptures(DailyTable):
     """The readings of only the latest accepted upload of each capture.
 
     Readings are partitioned by the batch that brought them. A new batch adds its own partition and
@@ -60,7 +62,7 @@ class CurrentCaptures:
             "uploads": f"{_FILE_SCHEMA}, batch_no INT",
             "readings": f"{READING_SCHEMA}, batch_no INT",
         }
-        self._store = BatchStore(spark, folder, schemas)
+        super().__init__(spark, folder, schemas, "file_id")
 
     def readings(self) -> DataFrame:
         """The usable lines of the current uploads."""
@@ -89,12 +91,9 @@ class CurrentCaptures:
             .select(*CAPTURE, "file_id", "n_uploads", "n_rows", "first_step", "last_step")
         )
 
-    def merge(self, batch: object, uploads: DataFrame) -> None:
-        """Take in a batch of uploads, unless one of that name is in already."""
-        if batch in self._store:
-            return
+    def _changes(self, day: date, rows: DataFrame) -> Changes:
         batch_no = len(self._store)
-        chunks = checkpoint(captures.split_uploads(uploads).where(captures.is_accepted()))
+        chunks = checkpoint(captures.split_uploads(rows).where(captures.is_accepted()))
         arrived = chunks.where(F.col("chunk_no") == 0).select(
             *FILE_COLUMNS, F.lit(batch_no).alias("batch_no")
         )
@@ -116,12 +115,11 @@ class CurrentCaptures:
         )
         winners = chunks.join(changes, file_id == F.col("new.file_id"), "left_semi")
         added = captures.readings(winners)
-        rows = kept.unionByName(added.withColumn("batch_no", F.lit(batch_no)))
-        self._store.apply(
-            batch,
-            uploads=Rewrite(arrived, batch_no),
-            readings=Rewrite(rows, F.col("batch_no"), outdated),
-        )
+        current = kept.unionByName(added.withColumn("batch_no", F.lit(batch_no)))
+        return {
+            "uploads": Rewrite(arrived, batch_no),
+            "readings": Rewrite(current, F.col("batch_no"), outdated),
+        }
 
 
 def _latest_upload(among: Column | bool = True) -> Column:

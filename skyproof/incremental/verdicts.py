@@ -2,14 +2,15 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyproof.columns import LABEL, STEP
 from skyproof.functions.clock import DAY, round_down
+from skyproof.incremental.daily import Changes, DailyTable
 from skyproof.operators.verdicts import step_verdicts
 from skyproof.sources.storage import checkpoint
-from skyproof.sources.store import BatchStore, Rewrite, distinct_parts
+from skyproof.sources.store import Rewrite, distinct_parts
 
 _SCHEMA = (
     "receiver_id BIGINT, time_step BIGINT, n_rows BIGINT, confidence DOUBLE, spoofed INT, "
@@ -19,26 +20,23 @@ _SCHEMA = (
 _REVISIONS = {"n_rows": F.sum, "confidence": F.max, LABEL: F.max}
 
 
-class VerdictTable:
-    """One row per step: its current verdict, and the one that was first reported.
+class VerdictTable(DailyTable):
+    """From valid scores, one row per step: its current verdict, and the one first reported.
 
     The table is partitioned by the day of the step, and a batch rewrites only the days it touches.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._store = BatchStore(spark, folder, {"verdicts": _SCHEMA})
+        super().__init__(spark, folder, {"verdicts": _SCHEMA}, "score_id")
 
     def read(self) -> DataFrame:
         """The current verdicts."""
         return self._store.read("verdicts")
 
-    def merge(self, day: date, scores: DataFrame) -> None:
-        """Take in the valid scores that arrived on a day, unless that day is in already."""
-        if day in self._store:
-            return
+    def _changes(self, day: date, rows: DataFrame) -> Changes:
         first_reported = {f"first_{name}": F.col(name) for name in _REVISIONS}
         days = dict.fromkeys(("first_day", "last_day"), F.lit(day))
-        arrived = checkpoint(step_verdicts(scores)).withColumns(first_reported | days)
+        arrived = checkpoint(step_verdicts(rows)).withColumns(first_reported | days)
         step_day = round_down(F.col("time_step"), DAY)
         merged = (
             self._store.read("verdicts", distinct_parts(arrived, step_day))
@@ -46,9 +44,16 @@ class VerdictTable:
             .groupBy(*STEP)
             .agg(
                 *(combine(name).alias(name) for name, combine in _REVISIONS.items()),
-                *(F.min_by(name, "first_day").alias(name) for name in first_reported),
+                *(_as_first_reported(name) for name in _REVISIONS),
                 F.min("first_day").alias("first_day"),
                 F.max("last_day").alias("last_day"),
             )
         )
-        self._store.apply(day, verdicts=Rewrite(merged, step_day))
+        return {"verdicts": Rewrite(merged, step_day)}
+
+
+def _as_first_reported(name: str) -> Column:
+    """The value after the step's first day, which may itself have come in two parts."""
+    first, same_day = f"first_{name}", F.min("first_day") == F.max("first_day")
+    combined = F.when(same_day, _REVISIONS[name](first))
+    return combined.otherwise(F.min_by(first, "first_day")).alias(first)

@@ -278,7 +278,7 @@ def fit_phase_limit(observations: DataFrame) -> float | None:
 def fit_features(observations: DataFrame, store: bool = False) -> tuple[DataFrame, float | None]:
     """The finished features of a training set, and the phase limit to apply to other sets.
 
-    With ``store`` they are computed now, into the shared folder, for callers that read them often.
+    With ``store`` they are derived just once and staged, for callers that read them often.
     """
     derived = derive(observations)
     if store:
@@ -303,13 +303,15 @@ def input_vector(
     return F.transform(vector, lambda value: F.when(is_finite(value), value).otherwise(0.0))
 
 
-def _compare_with_epoch(readings: DataFrame, sample: KeySample, layout: Layout) -> DataFrame:
-    """Score signal strength and Doppler against the median and spread of the reading's epoch."""
+def epoch_summary() -> tuple[dict[str, Quantile], dict[str, Column]]:
+    """The medians, and the other aggregates, that an epoch's readings are compared with."""
     medians = {f"{prefix}_median": Quantile(name) for prefix, name in EPOCH_SIGNALS.items()}
     others = {f"{prefix}_std": F.stddev_samp(name) for prefix, name in EPOCH_SIGNALS.items()}
-    others["size"] = F.count("prn")
-    readings = with_group_summary(readings, layout.epoch, medians, others, layout.position, sample)
+    return medians, others | {"size": F.count("prn")}
+
 
+def epoch_comparison() -> dict[str, Column]:
+    """Signal strength and Doppler against the ``SUMMARY`` of the reading's epoch."""
     features = {}
     for prefix, name in EPOCH_SIGNALS.items():
         features |= _standard_score(
@@ -319,8 +321,12 @@ def _compare_with_epoch(readings: DataFrame, sample: KeySample, layout: Layout)
             f"{SUMMARY}.{prefix}_median",
             f"{SUMMARY}.{prefix}_std",
         )
-    features["epoch_n_satellites"] = F.col(f"{SUMMARY}.size")
-    return readings.withColumns(features).drop(SUMMARY)
+    return features | {"epoch_n_satellites": F.col(f"{SUMMARY}.size")}
+
+
+def _compare_with_epoch(readings: DataFrame, sample: KeySample, layout: Layout) -> DataFrame:
+    readings = with_group_summary(readings, layout.epoch, *epoch_summary(), layout.position, sample)
+    return readings.withColumns(epoch_comparison()).drop(SUMMARY)
 
 
 def _gap(name: str, observed: str, expected: str) -> dict[str, Column]:

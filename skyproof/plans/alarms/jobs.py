@@ -7,7 +7,7 @@ from skyproof.incremental.verdicts import VerdictTable
 from skyproof.operators import alarms, fleet, verdicts
 from skyproof.plans.inputs import archived_scores, output_folder
 from skyproof.sources.storage import write_table
-from skyproof.sources.tables import daily_batches, read_table
+from skyproof.sources.tables import read_table
 
 
 def step_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,8 +19,7 @@ def step_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_verdicts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge scores into a verdict table day by day, keeping what was first reported for a step."""
     table = VerdictTable(spark, output_folder(spark, output_dir, "verdict-table"))
-    for day, scores in daily_batches(archived_scores(spark, data_dir), "received_at"):
-        table.merge(day, scores)
+    table.catch_up(archived_scores(spark, data_dir), "received_at")
     return table.read()
 
 

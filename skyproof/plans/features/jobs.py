@@ -16,8 +16,8 @@ from skyproof.incremental.features import FeatureTable
 from skyproof.operators import cleaning, features, runs
 from skyproof.plans.inputs import output_folder, training_readings
 from skyproof.sources.feature_tables import FeatureTables
-from skyproof.sources.storage import checkpoint, write_table
-from skyproof.sources.tables import daily_batches, newest_release, read_table
+from skyproof.sources.storage import checkpoint, workspace, write_table
+from skyproof.sources.tables import newest_release, read_table
 
 # The sketch is off by at most 1 / ESTIMATE_ACCURACY in rank.
 ESTIMATE_ACCURACY = 5000
@@ -110,23 +110,19 @@ def feature_tables(train: DataFrame, test: DataFrame) -> FeatureTables:
 
     The training set's label becomes ``spoofed``; any label of the test set is removed.
     """
-    train_features, phase_limit = features.fit_features(cleaning.resolve_label(train))
+    train_features, phase_limit = features.fit_features(cleaning.resolve_label(train), store=True)
     test_features = features.finish(features.derive(cleaning.drop_labels(test)), phase_limit)
     return FeatureTables(train_features, test_features, phase_limit)
 
 
-def observed_features(spark: SparkSession, data_dir: str) -> FeatureTables:
-    """The ``feature_tables`` of a data folder's training and new readings, not yet computed."""
-    train, test = (read_table(spark, data_dir, name) for name in ("train_obs", "test_obs"))
-    return feature_tables(train, test)
-
-
+@workspace()
 def build_feature_tables(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write all 43 features of the training and the new readings; return both, by ``data_set``."""
     folder = output_folder(spark, output_dir, "features")
-    observed_features(spark, data_dir).save(folder)
+    train, test = (read_table(spark, data_dir, name) for name in ("train_obs", "test_obs"))
+    feature_tables(train, test).save(folder)
     both = FeatureTables.load(spark, folder).combined()
     return both.select("data_set", *IDENTIFIERS, *MEASUREMENTS, *FEATURES, LABEL)
 
@@ -141,8 +137,7 @@ def incremental_feature_update(
     release = newest_release(spark, data_dir)
     root = output_folder(spark, output_dir, "feature-table")
     table = FeatureTable(spark, posixpath.join(root, str(release.bundle_id)), release.phase_limit)
-    for day, observations in daily_batches(read_table(spark, data_dir, "test_obs"), "received_at"):
-        table.merge(day, observations)
+    table.catch_up(read_table(spark, data_dir, "test_obs"), "received_at")
     return table.read().select("row_id", "receiver_id", "arrival_day", *FEATURES)
 
 

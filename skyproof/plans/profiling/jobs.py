@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from skyproof.columns import LABEL, MODEL_INPUTS, RAW_NAMES, SIGNALS
 from skyproof.operators import features, profiles, quality, signals, splits
-from skyproof.plans.features.jobs import observed_features
 from skyproof.plans.inputs import training_readings
 from skyproof.sources.tables import read_table
 
@@ -45,8 +44,9 @@ def feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how far each model input has shifted since training, to tell when to retrain."""
-    tables = observed_features(spark, data_dir)
-    return profiles.drift(tables.train, tables.test, MODEL_INPUTS)
+    train, phase_limit = features.fit_features(read_table(spark, data_dir, "train_obs"))
+    test = features.finish(features.derive(read_table(spark, data_dir, "test_obs")), phase_limit)
+    return profiles.drift(train, test, MODEL_INPUTS)
 
 
 def signal_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from skyproof.operators import cleaning, features
 from skyproof.plans.inputs import output_folder
 from skyproof.sources import captures, csv_files
 from skyproof.sources.storage import checkpoint
-from skyproof.sources.tables import daily_batches, read_table
+from skyproof.sources.tables import read_table
 
 BY_FILE = features.Layout(source=("file_id",), position="line_no")
 
@@ -33,8 +33,7 @@ def upsert_log_files(
 ) -> DataFrame:
     """Merge uploads day by day, a repeated capture replacing its old lines; list the captures."""
     table = CurrentCaptures(spark, output_folder(spark, output_dir, "current-captures"))
-    for day, uploads in daily_batches(read_table(spark, data_dir, "log_files"), "uploaded_at"):
-        table.merge(day, uploads)
+    table.catch_up(read_table(spark, data_dir, "log_files"), "uploaded_at")
     return table.summary()
 
 

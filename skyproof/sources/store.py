@@ -1,11 +1,12 @@
 """Upserts on plain Parquet.
 
-A batch writes the partitions it changes to a new folder, along with a manifest that says which
-folder holds the current copy of every partition. The folder is published in one rename, so a batch
-is either wholly applied or not at all, and readers of the state before it are not disturbed.
+A batch writes what it changes to a new folder, along with a manifest that says which folders hold
+the current rows of every partition. The folder is published in one rename, so a batch is either
+wholly applied or not at all, and readers of the state before it are not disturbed.
 """
 
 import posixpath
+from collections import deque
 from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
@@ -13,9 +14,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from skyproof.session import concurrently
 from skyproof.sources import storage
 from skyproof.sources.tables import small_table
 
+# A reader may go on with a state until this many are newer.
+READABLE_STATES = 8
+
 _PART = "part"
 _MANIFEST = "manifest.json"
 
@@ -31,53 +36,97 @@ class Rewrite(NamedTuple):
     replaces: Iterable[int] = ()
 
 
+class Append(NamedTuple):
+    """More rows for some partitions, whose earlier rows are left where they are."""
+
+    rows: DataFrame
+    part: Column | int
+
+
 class BatchStore:
-    """Tables under one folder that change together, one named batch at a time, by one writer."""
+    """Tables under one folder that change together, one batch at a time, by one writer.
+
+    The folder is listed only on opening. Versions that this object wrote are removed once no
+    readable state needs them; those of earlier runs are never removed, only named by ``unused``.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, schemas: Mapping[str, str]):
         self._spark, self._folder, self._schemas = spark, folder, schemas
-        self._versions = storage.children(spark, folder)
-        self._manifest = {table: {} for table in schemas}
-        if self._versions:
-            latest = posixpath.join(folder, self._versions[-1], _MANIFEST)
-            self._manifest = storage.read_json(spark, latest)
+        manifest = {"batches": 0, "progress": {}, "tables": {table: {} for table in schemas}}
+        if versions := storage.children(spark, folder):
+            manifest = storage.read_json(spark, posixpath.join(folder, versions[-1], _MANIFEST))
+        self._states = deque([manifest], READABLE_STATES)
+        self._written: set[str] = set()
 
     def __len__(self) -> int:
         """The number of batches applied."""
-        return len(self._versions)
+        return self._states[-1]["batches"]
+
+    @property
+    def progress(self) -> Mapping[str, object]:
+        """What the applied batches have recorded about the input that they took in."""
+        return self._states[-1]["progress"]
 
-    def __contains__(self, batch: object) -> bool:
-        """Whether a batch of this name has been applied."""
-        return any(version.partition("-")[2] == str(batch) for version in self._versions)
+    def parts(self, table: str) -> list[int]:
+        """The table's partitions that hold rows."""
+        return list(map(int, self._states[-1]["tables"][table]))
 
     def read(self, table: str, parts: Iterable[int] | None = None) -> DataFrame:
         """The table's current rows, in all partitions or only in ``parts``."""
-        held = self._manifest[table]
-        wanted = held if parts is None else held.keys() & map(str, parts)
-        paths = [posixpath.join(self._folder, held[no], table, f"{_PART}={no}") for no in wanted]
+        held = self._states[-1]["tables"][table]
+        paths = [
+            posixpath.join(self._folder, version, table, f"{_PART}={no}")
+            for no in (held if parts is None else held.keys() & map(str, parts))
+            for version in held[no]
+        ]
         if not paths:
             return small_table(self._spark, [], self._schemas[table])
         return self._spark.read.schema(self._schemas[table]).parquet(*paths)
 
-    def apply(self, batch: object, **changes: Rewrite) -> None:
-        """Rewrite partitions of the named tables, all or nothing."""
-        version = f"{len(self):09d}-{batch}"
-        manifest = dict(self._manifest)
+    def apply(self, progress: Mapping[str, object] = {}, **changes: Rewrite | Append) -> None:
+        """Change partitions of the named tables and add to the ``progress``, all or nothing."""
+        version = _version_name(len(self))
         with storage.publishing(self._spark, posixpath.join(self._folder, version)) as draft:
-            for table, (rows, part, replaces) in changes.items():
-                folder = posixpath.join(draft, table)
-                fields = StructType.fromDDL(self._schemas[table])
-                typed = rows.withColumn(_PART, F.lit(part)).to(fields.add(_PART, "long"))
-                typed.write.parquet(folder, partitionBy=_PART)
-                written = [name.partition("=")[2] for name in storage.children(self._spark, folder)]
-                gone = set(map(str, replaces))
-                kept = {no: holder for no, holder in manifest[table].items() if no not in gone}
-                manifest[table] = kept | dict.fromkeys(written, version)
+            held = concurrently(lambda t: self._write(t, changes[t], draft, version), changes)
+            manifest = {
+                "batches": len(self) + 1,
+                "progress": {**self.progress, **progress},
+                "tables": self._states[-1]["tables"] | dict(zip(changes, held, strict=True)),
+            }
             storage.write_json(self._spark, posixpath.join(draft, _MANIFEST), manifest)
-        self._versions.append(version)
-        self._manifest = manifest
+        self._states.append(manifest)
+        self._written.add(version)
+        for own in self._written - self._needed():
+            storage.remove_own(self._spark, posixpath.join(self._folder, own))
+            self._written.remove(own)
+
+    def unused(self) -> list[str]:
+        """The folders that earlier runs left and that the current state does not need."""
+        spare = set(storage.children(self._spark, self._folder)) - self._needed()
+        return [posixpath.join(self._folder, version) for version in sorted(spare)]
+
+    def _write(self, table: str, change: Rewrite | Append, draft: str, version: str) -> dict:
+        """Write the change, and return the versions that then hold each of the table's parts."""
+        folder, held = posixpath.join(draft, table), dict(self._states[-1]["tables"][table])
+        fields = StructType.fromDDL(self._schemas[table]).add(_PART, "long")
+        typed = change.rows.withColumn(_PART, F.lit(change.part)).to(fields)
+        typed.write.parquet(folder, partitionBy=_PART)
+        written = [name.partition("=")[2] for name in storage.children(self._spark, folder)]
+        if isinstance(change, Rewrite):
+            for no in (*written, *map(str, change.replaces)):
+                held.pop(no, None)
+        return held | {no: [*held.get(no, []), version] for no in written}
+
+    def _needed(self) -> set[str]:
+        tables = (table for state in self._states for table in state["tables"].values())
+        holders = {version for table in tables for part in table.values() for version in part}
+        return holders | {_version_name(len(self) - 1)}
 
 
 def distinct_parts(rows: DataFrame, part: Column | str) -> list[int]:
     """The partitions that the rows fall in."""
     return [number for (number,) in rows.select(part).distinct().collect()]
+
+
+def _version_name(number: int) -> str:
+    return f"{number:09d}"

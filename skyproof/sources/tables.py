@@ -1,8 +1,7 @@
 """The input tables: their declared schemas, and reading them from a data folder."""
 
 import posixpath
-from collections.abc import Iterable, Iterator, Sequence
-from datetime import UTC, date, datetime, time, timedelta
+from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -11,7 +10,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from skyproof.columns import RAW_NAMES
-from skyproof.functions.clock import utc_day
 
 _READING = "row_id BIGINT, receiver_id BIGINT, time_step BIGINT, channel INT, prn INT, " + (
     ", ".join(f"{name} STRING" for name in RAW_NAMES.values())
@@ -41,6 +39,10 @@ SCHEMAS = {
         "n_channels INT, install_note STRING"
     ),
     "iono_maps": "entry_id BIGINT, map_time BIGINT, cell_lat INT, cell_lon INT, tec DOUBLE",
+    "ephemerides": (
+        "state_id BIGINT, receiver_id BIGINT, prn INT, ref_time BIGINT, x DOUBLE, y DOUBLE, "
+        "z DOUBLE, vx DOUBLE, vy DOUBLE, vz DOUBLE, ax DOUBLE, ay DOUBLE, az DOUBLE"
+    ),
     "model_bundles": (
         "bundle_id BIGINT, released_at TIMESTAMP, feature_names ARRAY<STRING>, "
         "phase_limit DOUBLE, decision_threshold DOUBLE, stack_intercept DOUBLE, "
@@ -69,15 +71,3 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     fields = StructType.fromDDL(schema)
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
-
-
-def daily_batches(table: DataFrame, arrival: str) -> Iterator[tuple[date, DataFrame]]:
-    """The rows of each UTC day of a timestamp column, oldest first, as filters on the scan.
-
-    A stored table takes in each day once, so merge a day only when all of its rows have arrived.
-    """
-    days = table.select(utc_day(arrival)).distinct().collect()
-    for (day,) in sorted(days):
-        start = datetime.combine(day, time(), UTC)
-        that_day = (F.col(arrival) >= start) & (F.col(arrival) < start + timedelta(days=1))
-        yield day, table.where(that_day)

@@ -69,6 +69,7 @@ class ThreatFeed(StreamJob):
 
     def __init__(self, feed: DataFrame, folder: str, receivers: DataFrame):
         super().__init__(feed.sparkSession, folder)
+        self._store = BatchStore(self.spark, self._path("threats"), {"windows": _FEED_SCHEMA})
         scores = labelled_scores(on_time(feed)).join(fleet.mapped(receivers), "receiver_id")
         flagged = F.col("proba") > DEFAULT_THRESHOLD
         # The set holds no more than the receivers installed in the cell.
@@ -88,16 +89,12 @@ class ThreatFeed(StreamJob):
 
     def result(self) -> DataFrame:
         """The feed as it stands."""
-        return self._open().read("windows")
-
-    def _open(self) -> BatchStore:
-        return BatchStore(self.spark, self._path("threats"), {"windows": _FEED_SCHEMA})
+        return self._store.read("windows")
 
     def _revise(self, changed: DataFrame, batch_id: int) -> None:
-        store = self._open()
-        if batch_id in store:
+        if batch_id <= self._store.progress.get("batch", -1):
             return
         day = round_down(F.col("window_start"), DAY)
-        stored = store.read("windows", distinct_parts(changed, day))
+        stored = self._store.read("windows", distinct_parts(changed, day))
         rows = stored.join(changed, _WINDOW_KEY, "left_anti").unionByName(changed)
-        store.apply(batch_id, windows=Rewrite(rows.hint("rebalance"), day))
+        self._store.apply({"batch": batch_id}, windows=Rewrite(rows.hint("rebalance"), day))

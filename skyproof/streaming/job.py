@@ -69,13 +69,6 @@ class StreamJob:
         if not storage.exists(self.spark, folder):
             storage.write_table(rows, folder)
 
-    def _appended_before(self, name: str, batch_id: int) -> DataFrame:
-        """The last rows that were added to a table before this batch."""
-        parts = storage.children(self.spark, self._path(name))
-        written = (int(part.partition("=")[2]) for part in parts)
-        latest = max(number for number in written if number < batch_id)
-        return self.spark.read.parquet(self._path(name, f"{_BATCH}={latest}"))
-
     def _add(self, name: str, writer: DataStreamWriter) -> None:
         self._writers.append(writer.option("checkpointLocation", self._path("progress", name)))
 

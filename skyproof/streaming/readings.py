@@ -19,6 +19,7 @@ from skyproof.models.detector import decide_steps
 from skyproof.operators import cleaning, features, signals
 from skyproof.operators.quality import ARRIVAL
 from skyproof.sources import storage
+from skyproof.sources.store import BatchStore, Rewrite
 from skyproof.streaming.feed import EVENT_TIME, complete_steps, deliveries, on_time, with_event_time
 from skyproof.streaming.job import StreamJob
 
@@ -108,6 +109,8 @@ class _TrackJob(StreamJob, ABC):
         if not constellation:
             # Idle channels and rows without a satellite matter only to their epoch.
             readings = signals.tracking(readings)
+        schemas = {"readings": readings.schema.toDDL()}
+        self._track_ends = BatchStore(self.spark, self._path("track_ends"), schemas)
         self._for_each_batch(complete_steps(readings, feed), output, self._advance)
         self._write(_set_aside(feed), "quarantine")
 
@@ -120,13 +123,14 @@ class _TrackJob(StreamJob, ABC):
         """The rows to write for the derived features of a batch of complete steps."""
 
     def _advance(self, readings: DataFrame, batch_id: int) -> None:
-        readings = readings.withColumn("fresh", F.lit(True))
-        if batch_id > 0:
-            history = self._appended_before("track_ends", batch_id)
-            readings = readings.unionByName(history.withColumn("fresh", F.lit(False)))
+        if batch_id <= self._track_ends.progress.get("batch", -1):
+            return
+        history = self._track_ends.read("readings").withColumn("fresh", F.lit(False))
+        readings = readings.withColumn("fresh", F.lit(True)).unionByName(history)
         derived = features.derive(readings, constellation=self._constellation, layout=BY_STEP)
         self._append(self._output, batch_id, self._conclude(derived.where("fresh")))
-        self._append("track_ends", batch_id, _last_rows(readings, BY_STEP.track, BY_STEP.order))
+        ends = _last_rows(readings, BY_STEP.track, BY_STEP.order)
+        self._track_ends.apply({"batch": batch_id}, readings=Rewrite(ends, 0))
 
 
 class TrackFeatures(_TrackJob):

@@ -12,6 +12,9 @@ from skyproof.incremental.features import SLOT_S, FeatureTable
 from skyproof.incremental.uploads import CurrentCaptures, UploadArchive
 from skyproof.operators import features
 from skyproof.plans.alarms.jobs import upsert_verdicts
+from skyproof.plans.definitions import definition
+from skyproof.plans.features.jobs import incremental_feature_update
+from skyproof.plans.uploads.jobs import upsert_log_files
 from skyproof.sources import captures
 from tests.support import (
     MIDNIGHT,
@@ -20,6 +23,7 @@ from tests.support import (
     instant,
     observation,
     rows_of,
+    run_sql,
     write_tables,
 )
 
@@ -40,6 +44,16 @@ def upload(file_id, *lines, name="a.csv", header=HEADER):
     }
 
 
+def assert_current(spark, table, observations):
+    at_once = features.finish(features.derive(input_frame(spark, "test_obs", observations)), 1.0)
+    columns = ["row_id", *FEATURES]
+    assert_same_table(table.read().select(columns).toArrow(), at_once.select(columns).toArrow())
+
+
+def written_by(spark, folder, batch):
+    return spark.read.parquet(str(folder / f"{batch:09d}" / "features"))
+
+
 def test_lines_keep_their_numbers_when_a_file_is_cut_into_chunks(spark):
     files = [upload(n, *map(line, range(1, n + 1))) for n in (0, 3, 4, 7, 7)]
     chunks = captures.split_uploads(input_frame(spark, "log_files", files), chunk_lines=3)
@@ -69,9 +83,9 @@ def test_ingesting_again_adds_only_new_files_and_explains_what_is_left_out(spark
 @pytest.mark.parametrize("batches", [[[1], [2, 3]], [[3], [1, 2, 3]]])
 def test_the_latest_upload_replaces_the_others_in_any_order(spark, tmp_path, batches):
     files = {1: upload(1, line(1), line(2)), 2: upload(2, line(3), name="b"), 3: upload(3, line(4))}
-    for name, ids in [*enumerate(batches), (0, batches[0])]:
+    for day, ids in [*enumerate(batches, 1), (1, batches[0])]:
         table = CurrentCaptures(spark, str(tmp_path))
-        table.merge(name, input_frame(spark, "log_files", map(files.get, ids)))
+        table.merge(date(2025, 1, day), input_frame(spark, "log_files", map(files.get, ids)))
     assert rows_of(table.readings(), "file_id", "time_step") == [(2, 3), (3, 4)]
     assert rows_of(table.summary(), "file_id", "n_uploads") == [(2, 1), (3, 2)]
 
@@ -101,8 +115,45 @@ def test_a_late_reading_corrects_later_slots_and_leaves_distant_ones_alone(spark
     for _ in range(2):
         table.merge(date(2025, 1, 2), input_frame(spark, "test_obs", late))
 
-    at_once = features.finish(features.derive(input_frame(spark, "test_obs", prompt + late)), 1.0)
-    columns = ["row_id", *FEATURES]
-    assert_same_table(table.read().select(columns).toArrow(), at_once.select(columns).toArrow())
-    rewritten = sorted(path.name for path in tmp_path.glob("*2025-01-02/features/part=*"))
-    assert rewritten == ["part=4", "part=5", "part=6", "part=7"]
+    assert_current(spark, table, prompt + late)
+    assert rows_of(written_by(spark, tmp_path, 1), "row_id") == [(n,) for n in (*range(20, 29), 99)]
+
+
+def test_a_batch_writes_no_more_rows_as_the_weeks_go_by(spark, tmp_path):
+    def week(number):
+        ids = range(1000 * number, 1000 * number + 100)
+        busy = [observation(n, prn=1 + n % 2, rx_time=1 + n // 2, cn0=n % 7) for n in ids[:80]]
+        return busy + [observation(n, prn=0, rx_time=0, cn0=n % 3) for n in ids[80:]]
+
+    table, weeks = FeatureTable(spark, str(tmp_path), 1.0), list(map(week, range(3)))
+    for number, rows in enumerate(weeks):
+        table.merge(date(2025, 1, 1 + 7 * number), input_frame(spark, "test_obs", rows))
+    assert [written_by(spark, tmp_path, batch).count() for batch in range(3)] == [100] * 3
+
+    late = [observation(5000, prn=1, rx_time=3, cn0=50)]
+    table.merge(date(2025, 2, 1), input_frame(spark, "test_obs", late))
+    table.compact()
+    assert written_by(spark, tmp_path, 4).count() == 301
+    later = [observation(5001, prn=1, rx_time=2, cn0=60)]
+    table.merge(date(2025, 2, 2), input_frame(spark, "test_obs", later))
+    assert_current(spark, table, sum(weeks, late + later))
+
+
+@pytest.mark.parametrize("job", [upsert_verdicts, upsert_log_files, incremental_feature_update])
+def test_half_a_day_and_then_the_whole_day_equal_a_fresh_run(spark, tmp_path, job):
+    def data_folder(name, part):
+        arrival = {"receiver_id": 1, "received_at": instant(MIDNIGHT)}
+        scores = [{"score_id": n, "time_step": n // 3, "proba": n / 9} | arrival for n in range(9)]
+        files = [upload(n, *map(line, range(n)), name=f"{n // 2}.csv") for n in range(1, 8)]
+        readings = [observation(n, prn=1 + n % 3, rx_time=n // 3, cn0=n % 5) for n in range(60)]
+        (tmp_path / name).mkdir()
+        tables = {"score_archive": scores, "log_files": files, "test_obs": readings}
+        release = [{"bundle_id": 1, "phase_limit": 1.0}]
+        parts = {table: rows[part] for table, rows in tables.items()}
+        return write_tables(tmp_path / name, model_bundles=release, **parts)
+
+    half, whole = data_folder("half", slice(None, None, 2)), data_folder("whole", slice(None))
+    for data_dir in (half, whole, whole, half):
+        merged = job(spark, data_dir, str(tmp_path / "table"))
+    assert_same_table(merged.toArrow(), run_sql(definition(job.__name__), whole))
+    assert len(list(tmp_path.glob("table/**/manifest.json"))) == 2

@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from skyproof.sources import storage
-from skyproof.sources.store import BatchStore, Rewrite
+from skyproof.sources.store import READABLE_STATES, Append, BatchStore, Rewrite
 from tests.support import rows_of
 
 SCHEMAS = {"numbers": "id BIGINT", "log": "id BIGINT"}
@@ -50,14 +50,27 @@ def test_staged_rows_are_removed_afterwards(spark):
     assert not file.parent.exists() and file.parent.parent.exists()
 
 
+def test_a_workspace_removes_its_own_stages_even_after_an_error(spark):
+    def file_of(frame):
+        return Path(urlparse(frame.inputFiles()[0]).path)
+
+    with storage.workspace():
+        outer = file_of(storage.stage(spark.range(3), "outer"))
+        with pytest.raises(ZeroDivisionError), storage.workspace():
+            inner = file_of(storage.stage(spark.range(3), "inner"))
+            raise ZeroDivisionError
+        assert outer.exists() and not inner.parent.exists()
+    assert not outer.parent.exists()
+
+
 def test_a_batch_replaces_only_its_partitions_and_earlier_readers_go_on(spark, tmp_path):
     store, tens = BatchStore(spark, str(tmp_path), SCHEMAS), F.floor(F.col("id") / 10)
-    store.apply("first", numbers=Rewrite(spark.range(-5, 26, 10), tens))
+    store.apply({"first": 1}, numbers=Rewrite(spark.range(-5, 26, 10), tens))
     before = store.read("numbers")
-    store.apply("second", numbers=Rewrite(spark.range(7, 8), tens, replaces=[1]))
+    store.apply({"second": 2}, numbers=Rewrite(spark.range(7, 8), tens, replaces=[1]))
 
     reopened = BatchStore(spark, str(tmp_path), SCHEMAS)
-    assert "second" in reopened and "third" not in reopened
+    assert reopened.progress == {"first": 1, "second": 2}
     assert rows_of(reopened.read("numbers")) == [(-5,), (7,), (25,)]
     assert rows_of(reopened.read("numbers", parts=[-1, 9])) == [(-5,)]
     assert rows_of(before) == [(-5,), (5,), (15,), (25,)]
@@ -67,8 +80,22 @@ def test_a_batch_that_fails_half_way_changes_no_table(spark, tmp_path):
     broken = spark.range(1).select(F.raise_error("lost").cast("bigint").alias("id"))
     store = BatchStore(spark, str(tmp_path), SCHEMAS)
     with pytest.raises(PySparkException):
-        store.apply("day", numbers=Rewrite(spark.range(3), 0), log=Rewrite(broken, 0))
+        store.apply({"day": 1}, numbers=Rewrite(spark.range(3), 0), log=Rewrite(broken, 0))
     reopened = BatchStore(spark, str(tmp_path), SCHEMAS)
-    assert "day" not in reopened and reopened.read("numbers").isEmpty()
-    reopened.apply("day", numbers=Rewrite(spark.range(2), 0))
+    assert not reopened.progress and reopened.read("numbers").isEmpty()
+    reopened.apply({"day": 1}, numbers=Rewrite(spark.range(2), 0))
     assert reopened.read("numbers").count() == 2
+
+
+def test_a_long_run_keeps_few_versions_and_never_removes_those_of_another(spark, tmp_path):
+    for _ in range(2):
+        BatchStore(spark, str(tmp_path), SCHEMAS).apply(numbers=Rewrite(spark.range(1), 0))
+    store = BatchStore(spark, str(tmp_path), SCHEMAS)
+    for number in range(2):
+        store.apply(log=Append(spark.range(number, number + 1), 0))
+    for size in range(1, 2 * READABLE_STATES):
+        store.apply(numbers=Rewrite(spark.range(size, numPartitions=1), 0))
+
+    assert len(storage.children(spark, str(tmp_path))) == 2 + 2 + READABLE_STATES
+    assert store.unused() == [str(tmp_path / f"{number:09d}") for number in range(2)]
+    assert store.read("numbers").count() == size and rows_of(store.read("log")) == [(0,), (1,)]

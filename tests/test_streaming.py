@@ -16,6 +16,8 @@ from skyproof.models.bundle import released_bundles
 from skyproof.models.detector import decide_steps
 from skyproof.operators import cleaning, features, signals
 from skyproof.operators.quality import ARRIVAL
+from skyproof.sources import store
+from skyproof.sources.storage import children
 from skyproof.sources.tables import read_table
 from skyproof.streaming import alarms, readings
 from skyproof.streaming.feed import heartbeat, on_time, read_feed
@@ -154,3 +156,22 @@ def test_the_threat_feed_shows_open_windows_and_revises_them(spark, data_dir, tm
         (0, -5, 0, 4, 3, 2, 0.8),
         (0, -5, 300, 2, 1, 1, 0.8),
     ]
+
+
+def test_upkeep_does_not_grow_with_the_number_of_batches(spark, data_dir, tmp_path, monkeypatch):
+    collector, listed = Collector(spark, tmp_path / "feed", "score_archive"), []
+    for second in range(8):
+        collector.deliver(arrow_table("score_archive", [score(2, second, 0.6)]))
+
+    def recording_children(*arguments):
+        listed.append(children(*arguments))
+        return listed[-1]
+
+    monkeypatch.setattr(store, "READABLE_STATES", 2)
+    monkeypatch.setattr(store.storage, "children", recording_children)
+    feed = read_feed(spark, str(tmp_path / "feed"), "score_archive", files_per_batch=1)
+    job = alarms.ThreatFeed(feed, str(tmp_path / "job"), read_table(spark, data_dir, "receivers"))
+    job.catch_up()
+    assert rows_of(job.result(), "n_rows") == [(8,), (8,)]
+    assert len(listed) > 8 and max(map(len, listed)) == 1
+    assert len(children(spark, str(tmp_path / "job" / "threats"))) == 2
