@@ -12,7 +12,7 @@ from skyproof.plans.catalog import all_jobs
 from skyproof.plans.detection import jobs as detection
 from skyproof.session import get_session
 from skyproof.sources.csv_files import read_observations
-from skyproof.sources.storage import write_table
+from skyproof.sources.storage import workspace, write_table
 from skyproof.sources.tables import read_table
 from skyproof.streaming import alarms, readings
 from skyproof.streaming.feed import read_feed
@@ -53,8 +53,9 @@ def _parser() -> ArgumentParser:
     first_stage = command(
         "features", _features, train="labelled CSV", test="unlabelled CSV", output="new folder"
     )
+    first_stage.add_argument("--csv", action="store_true", help="write headed CSV, not Parquet")
     command("train", _train, features="output of 'features'", output="new folder")
-    last_stage = command(
+    command(
         "predict",
         _predict,
         bundle="saved detector",
@@ -62,13 +63,6 @@ def _parser() -> ArgumentParser:
         template="CSV of the steps that want one",
         output="new folder",
     )
-    for reads_csv in (whole, first_stage, last_stage):
-        reads_csv.add_argument(
-            "--single-line",
-            dest="multi_line",
-            action="store_false",
-            help="no reading holds a line break, so a large file can be read in parallel",
-        )
 
     command("list", _list)
     run = command("run", _run, data="folder with the input tables")
@@ -111,7 +105,6 @@ def _detect(options: Namespace) -> None:
         options.input,
         options.output,
         input_names=(options.train, options.test, options.template),
-        multi_line=options.multi_line,
     )
     verdict_distribution(lines).show()
 
@@ -119,7 +112,7 @@ def _detect(options: Namespace) -> None:
 def _features(options: Namespace) -> None:
     """Write the feature tables of labelled and of new CSV readings."""
     paths = (options.train, options.test, options.output)
-    detection.build_features(get_session(), *paths, options.multi_line)
+    detection.build_features(get_session(), *paths, options.csv)
 
 
 def _train(options: Namespace) -> None:
@@ -127,10 +120,11 @@ def _train(options: Namespace) -> None:
     detection.train_on_features(get_session(), options.features, options.output)
 
 
+@workspace()
 def _predict(options: Namespace) -> None:
     """Fill in a verdict template for CSV readings, with a saved detector."""
     spark = get_session()
-    derived = derive(read_observations(spark, options.readings, options.multi_line))
+    derived = derive(read_observations(spark, options.readings))
     detection.predict(Bundle.load(spark, options.bundle), derived, options.template, options.output)
 
 

@@ -14,6 +14,9 @@ _NUMBER = r"\s*+[+-]?+(?:(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+|(?i:inf(?:i
 # The form of nearly all numbers. Trying it first more than halves the cost of matching.
 _PLAIN_NUMBER = r"-?+\d++\.?+\d*+"
 _WHOLE_NUMBER = r"\A\s*+[+-]?+\d++\s*+\z"
+_DECIMAL_WHOLE_NUMBER = r"\A\s*+([+-]?+\d++)(?:\.0*+)?+\s*+\z"
+# Empty, or what other tools write for a missing value.
+_MISSING = r"\A\s*+(?i:na|n/a|<na>|nan|null|none)?\s*+\z"
 _BLANK = r"\A\s*+\z"
 
 
@@ -43,3 +46,22 @@ def to_double(cell: Column) -> Column:
 def to_whole_number(cell: Column, data_type: str) -> Column:
     """The cell's signed digits as ``data_type``; null for other text and for overflow."""
     return F.when(cell.rlike(_WHOLE_NUMBER), cell.try_cast(data_type))
+
+
+def is_missing(cell: Column) -> Column:
+    """Whether the cell is blank, or holds a usual marker for a missing value, such as ``NA``."""
+    return cell.isNull() | cell.rlike(_MISSING)
+
+
+def to_key(cell: Column) -> Column:
+    """The cell as an identifier: null if missing, ``5`` for ``5.0`` or ``05``, else its text."""
+    number = F.regexp_extract(cell, _DECIMAL_WHOLE_NUMBER, 1).try_cast("bigint")
+    return F.coalesce(number.cast("string"), F.when(~is_missing(cell), F.trim(cell)))
+
+
+def to_label(cell: Column) -> Column:
+    """0 or 1, however the cell writes that number or truth value; null for anything else."""
+    truth = F.lower(F.trim(cell))
+    number = F.when(truth.isin("false", "true"), (truth == "true").cast("double"))
+    number = F.coalesce(to_double(cell), number)
+    return F.when((number == 0) | (number == 1), number.try_cast("int"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField
 
 from skyproof.columns import LABEL, LABEL_NAMES, MEASUREMENTS, RAW_NAMES, quoted
-from skyproof.functions.parsing import are_numbers, to_double
+from skyproof.functions.parsing import are_numbers, is_missing, to_double, to_label
 
 _CANONICAL_NAMES = {
     "time": "time_step",
@@ -96,15 +96,32 @@ def find_label(columns: Sequence[str]) -> str | None:
     return next((name for name in (*LABEL_NAMES, *variants) if name in columns), None)
 
 
-def resolve_label(frame: DataFrame, label: str | None = None) -> DataFrame:
-    """Rename the label column to ``spoofed``, null as 0, and drop other columns like it."""
+def parse_label(frame: DataFrame, label: str | None = None) -> DataFrame:
+    """Turn the label column into ``spoofed``, and drop other columns like it.
+
+    A missing label counts as 0. So does one that is neither 0 nor 1, but ``bad_label`` marks it.
+    """
     label = label or find_label(frame.columns)
     if label not in frame.columns:
         raise ValueError(f"No label column; looked for {label or ', '.join(LABEL_NAMES)}")
     # Renamed by position, because Spark does not tell 'label' from 'Label'.
     renamed = frame.toDF(*("_label" if name == label else name for name in frame.columns))
-    value = F.coalesce(F.col("_label").try_cast("int"), F.lit(0))
-    return drop_labels(renamed).withColumn(LABEL, value).drop("_label")
+    cell = F.col("_label").cast("string")
+    parsed = drop_labels(renamed).withColumn(LABEL, to_label(cell))
+    marked = parsed.withColumn("bad_label", F.isnull(LABEL) & ~is_missing(cell))
+    return marked.fillna({LABEL: 0}).drop("_label")
+
+
+def resolve_label(frame: DataFrame, label: str | None = None) -> DataFrame:
+    """``parse_label`` for training, which must not learn from misread labels: they fail it."""
+    parsed = parse_label(frame, label)
+    suspects = normalize_columns(parsed.where("bad_label"))
+    # A row that cleaning drops anyway, such as a repeated header line, may have any label.
+    if set(MEASUREMENTS) <= set(suspects.columns):
+        suspects = suspects.where(is_usable(suspects))
+    if unreadable := suspects.count():
+        raise ValueError(f"{unreadable} rows have a label that is neither empty, 0 nor 1")
+    return parsed.drop("bad_label")
 
 
 def drop_labels(frame: DataFrame) -> DataFrame:
