@@ -1,104 +1,114 @@
-"""Whether all satellites of an epoch fit one receiver position and the GPS orbits.
+"""Whether all satellites of an epoch fit one receiver position and their orbits.
 
-Without ephemerides no position can be solved for. The checks instead use bounds that hold wherever
-the satellites are. Each looks at a spread across the epoch's satellites, in which the receiver's
-unknown clock error cancels.
+A spoofer that takes over only some satellites leaves ranges that no position explains. One that
+takes over all of them and moves the receiver contradicts its surveyed position. A replay that
+delays all satellites alike only shifts the clock, and is left to ``signals.meaconing``.
 """
 
-import math
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyproof.functions.geo import EARTH_RADIUS_M
-from skyproof.operators import features, fleet
-from skyproof.operators.features import L1_WAVELENGTH_M, Formulas, Track
+from skyproof.functions import geo
+from skyproof.functions.numeric import all_finite
+from skyproof.models.positioning import UNKNOWNS, position_fix
+from skyproof.operators.features import L1_WAVELENGTH_M
 from skyproof.operators.joins import broadcast_if_small
-from skyproof.operators.signals import EPOCH, MIN_SATELLITES, tracking, unexplained_change
+from skyproof.operators.signals import EPOCH, TRACK, tracking
 from skyproof.sources.storage import checkpoint
 
-# The GPS orbits: semi-major axis, highest eccentricity, and the fastest that a satellite
-# approaches or leaves a receiver at rest.
-ORBIT_RADIUS_M = 26_560_000.0
-MAX_ECCENTRICITY = 0.03
-MAX_RANGE_RATE_MS = 930.0
-
-MIN_RANGE_M = ORBIT_RADIUS_M * (1 - MAX_ECCENTRICITY) - EARTH_RADIUS_M
-MAX_RANGE_M = math.sqrt((ORBIT_RADIUS_M * (1 + MAX_ECCENTRICITY)) ** 2 - EARTH_RADIUS_M**2)
+MAX_ORBIT_AGE_S = 60
+# Anything larger is as wrong as this, and would overflow when it is squared.
+_LARGEST_MEASUREMENT = 1e12
+_STATE = [f"{kind}{axis}" for kind in ("", "v", "a") for axis in "xyz"]
 
 
 def check_epochs(
     readings: DataFrame,
+    ephemerides: DataFrame,
     receivers: DataFrame,
-    motion_tolerance_m: float = 30.0,
-    baseline_tolerance_m: float = 100.0,
+    range_tolerance_m: float = 5.0,
+    rate_tolerance_ms: float = 0.5,
 ) -> DataFrame:
-    """One row per epoch with enough satellites for a fix, with four spreads and a ``status``.
+    """One row per epoch with a satellite: its fitted clock, residuals, offset and ``status``.
 
-    - 'off_orbit': ``range_spread_m`` exceeds the distance from zenith to horizon range, or
-      ``rate_spread_ms`` what satellites rising and setting can differ by.
-    - 'jumped': since the previous epoch the ranges changed by amounts that Doppler does not explain
-      and that differ by ``motion_spread_m``, as if the fixed receiver had moved.
-    - 'displaced': the range differences to the nearest receiver, ``neighbour_id``, have a
-      ``baseline_spread_m`` that no antenna at the known ``baseline_m`` from it could see.
-    - 'consistent' otherwise. A check without the data it needs has a null spread and passes.
+    - 'untested': too few satellites have an orbit to leave a residual; the figures are null.
+    - 'range_misfit': no position and clock explain the ranges.
+    - 'displaced': the fix lies ``offset_m`` from the surveyed position, further than range errors
+      within the tolerance could move it.
+    - 'doppler_misfit': the Doppler shifts are not those of a receiver at rest at the fix.
+    - 'consistent' otherwise, or 'unsurveyed' if there is no position to hold the fix against.
     """
-
-    def unexplained_motion(track: Track) -> Formulas:
-        rate = F.col("carrier_doppler_hz") * L1_WAVELENGTH_M
-        motion = unexplained_change(track, "pseudorange_m", rate)
-        return Formulas({"rate": rate, "motion": motion}, {})
-
-    ranged = tracking(readings, "rx_time", "pseudorange_m", "carrier_doppler_hz")
-    rows = checkpoint(
-        features.derive(ranged, [unexplained_motion], constellation=False).select(
-            *EPOCH, F.floor("rx_time").alias("second"), "prn", "pseudorange_m", "rate", "motion"
-        )
-    )
-    epochs = rows.groupBy(*EPOCH, "second").agg(
-        F.count_distinct("prn").alias("n_satellites"),
-        _spread("pseudorange_m").alias("range_spread_m"),
-        _spread("rate").alias("rate_spread_ms"),
-        _spread("motion").alias("motion_spread_m"),
+    rate = F.col("carrier_doppler_hz") * L1_WAVELENGTH_M
+    observed = (
+        tracking(readings, "rx_time", "pseudorange_m", "carrier_doppler_hz")
+        .groupBy(*EPOCH, "prn")
+        .agg(F.min_by("pseudorange_m", "row_id"), F.min_by(rate, "row_id"))
+        .toDF(*EPOCH, "prn", "range", "rate")
     )
-    off_orbit = (F.col("range_spread_m") > MAX_RANGE_M - MIN_RANGE_M) | (
-        F.col("rate_spread_ms") > 2 * MAX_RANGE_RATE_MS
+    measured = F.concat("orbit", F.array("range", "rate"))
+    # One entry per satellite, so the list is as small as the constellation.
+    epochs = checkpoint(
+        with_orbit_state(observed, ephemerides)
+        .groupBy(*EPOCH)
+        .agg(
+            F.count("*").alias("n_satellites"),
+            F.count("orbit").alias("n_fitted"),
+            F.sort_array(F.collect_list(F.transform(measured, _clipped))).alias("satellites"),
+        )
     )
-    displaced = F.col("baseline_spread_m") > 2 * F.col("baseline_m") + baseline_tolerance_m
+    testable = F.col("n_fitted") > UNKNOWNS
+    fitted = epochs.where(testable).withColumn("fix", position_fix(F.col("satellites")))
+    placed = receivers.where(geo.is_placed())
+    surveyed = placed.select("receiver_id", geo.earth_centred().alias("at"))
+
+    offset = F.sqrt(sum((F.col("fix")[axis] - F.col("at")[axis]) ** 2 for axis in "xyz"))
     status = (
-        F.when(off_orbit, "off_orbit")
-        .when(F.col("motion_spread_m") > motion_tolerance_m, "jumped")
-        .when(displaced, "displaced")
+        F.when(~testable, "untested")
+        .when(F.col("fix.range_residual_m") > range_tolerance_m, "range_misfit")
+        .when(offset > F.col("fix.dilution") * range_tolerance_m, "displaced")
+        .when(F.col("fix.rate_residual_ms") > rate_tolerance_ms, "doppler_misfit")
+        .when(offset.isNull(), "unsurveyed")
         .otherwise("consistent")
     )
+    figures = ("fix.clock_bias_m", "fix.range_residual_m", "fix.rate_residual_ms")
     return (
-        epochs.where(F.col("n_satellites") >= MIN_SATELLITES)
-        .join(_double_differences(rows, receivers), ["receiver_id", "second"], "left")
-        .drop("second")
-        .withColumn("status", status)
+        fitted.unionByName(epochs.where(~testable), allowMissingColumns=True)
+        .join(broadcast_if_small(surveyed), "receiver_id", "left")
+        .withColumns({"offset_m": offset, "status": status})
+        .select(*EPOCH, "n_satellites", "n_fitted", *figures, "offset_m", "status")
     )
 
 
-def _double_differences(rows: DataFrame, receivers: DataFrame) -> DataFrame:
-    """Per receiver and second, the spread over satellites of its range minus its neighbour's."""
-    nearest = (
-        fleet.neighbours(receivers)
-        .groupBy("receiver_id")
-        .agg(
-            F.min_by("neighbour_id", F.struct("distance_m", "neighbour_id")).alias("neighbour_id"),
-            F.min("distance_m").alias("baseline_m"),
-        )
+def with_orbit_state(readings: DataFrame, ephemerides: DataFrame) -> DataFrame:
+    """Add ``orbit``: the satellite's position and velocity at ``rx_time``, or null if unknown.
+
+    It comes from the latest whole entry that is at most a minute old, in its last revision. Entries
+    become intervals of validity, so a reading meets only the entries of its own minute.
+    """
+    entries = (
+        ephemerides.where(all_finite(*_STATE))
+        .groupBy(*TRACK, "ref_time")
+        .agg(*(F.max_by(name, "state_id").alias(name) for name in _STATE))
+        .withColumn("minute", F.explode(F.array(_minute("ref_time"), _minute("ref_time") + 1)))
+        .select(F.struct(*TRACK, "minute").alias("key"), "ref_time", *_STATE)
+        .withColumn("until", F.lead("ref_time").over(Window.partitionBy("key").orderBy("ref_time")))
     )
-    on_the_second = F.col("pseudorange_m") - F.col("rate") * (F.col("rx_time") - F.col("second"))
-    ranges = rows.groupBy("receiver_id", "second", "prn").agg(F.avg(on_the_second).alias("range"))
-    theirs = ranges.toDF("neighbour_id", "second", "prn", "neighbour_range")
-    return (
-        ranges.join(broadcast_if_small(nearest), "receiver_id")
-        .join(theirs, ["neighbour_id", "second", "prn"])
-        .groupBy("receiver_id", "second", "neighbour_id", "baseline_m")
-        .agg(_spread(F.col("range") - F.col("neighbour_range")).alias("baseline_spread_m"))
+    age, until = F.col("rx_time") - F.col("ref_time"), F.col("until")
+    same_minute = F.struct(*TRACK, _minute("rx_time").alias("minute")) == F.col("key")
+    in_force = age.between(0, MAX_ORBIT_AGE_S) & (until.isNull() | (F.col("rx_time") < until))
+    gained = {axis: F.col(f"a{axis}") * age for axis in "xyz"}
+    orbit = F.array(
+        *(F.col(axis) + (F.col(f"v{axis}") + gain / 2) * age for axis, gain in gained.items()),
+        *(F.col(f"v{axis}") + gain for axis, gain in gained.items()),
     )
+    joined = readings.join(entries, same_minute & in_force, "left")
+    return joined.select(*readings.columns, F.when(age.isNotNull(), orbit).alias("orbit"))
+
+
+def _minute(clock: str) -> Column:
+    """Clocks far outside the week share a minute at either end, so that none overflows."""
+    return F.floor(_clipped(F.col(clock)) / MAX_ORBIT_AGE_S)
 
 
-def _spread(value: Column | str) -> Column:
-    return F.max(value) - F.min(value)
+def _clipped(value: Column) -> Column:
+    return F.greatest(F.least(value, F.lit(_LARGEST_MEASUREMENT)), F.lit(-_LARGEST_MEASUREMENT))

@@ -64,5 +64,5 @@ def ionosphere_cross_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def constellation_geometry_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether each instant's ranges and Doppler shifts fit one position and the orbits."""
-    receivers = read_table(spark, data_dir, "receivers")
-    return geometry.check_epochs(new_readings(spark, data_dir), receivers)
+    orbits, receivers = (read_table(spark, data_dir, name) for name in ("ephemerides", "receivers"))
+    return geometry.check_epochs(new_readings(spark, data_dir), orbits, receivers)

@@ -47,6 +47,7 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
         receivers=[dict(zip(("receiver_id", "site_id", "lat", "lon"), row)) for row in RECEIVERS],
         iono_maps=ionosphere(random),
         **models(random),
+        ephemerides=orbits(random),
     )
 
 
@@ -210,6 +211,23 @@ def ionosphere(random: Random) -> list[dict]:
     ]
 
 
+def orbits(random: Random) -> list[dict]:
+    """Entries that fit no reading, among them broken, revised and absurd ones."""
+    times = [start + offset for start in SESSION_STARTS for offset in (-55, 8, 8)]
+    entries = [(receiver, prn, time) for receiver in (1, 6) for prn in range(9) for time in times]
+    state = [f"{kind}{axis}" for kind in ("", "v", "a") for axis in "xyz"]
+
+    def value(name: str) -> float | None:
+        usual = random.uniform(-2e7, 2e7) if name in "xyz" else 0.0
+        return random.choices([usual, None, math.nan, 1e308], [200, 1, 1, 1])[0]
+
+    return [
+        {"state_id": state_id, "receiver_id": receiver, "prn": prn, "ref_time": time}
+        | {name: value(name) for name in state}
+        for state_id, (receiver, prn, time) in enumerate(entries)
+    ]
+
+
 def models(random: Random) -> dict[str, list[dict]]:
     """Two releases of random trees, among them trees that are a single leaf."""
     node_ids = count()

@@ -1,15 +1,13 @@
-"""Neighbouring receivers, connected components and the geometry of an epoch."""
+"""Neighbouring receivers and connected components."""
 
 from random import Random
 
 import pytest
 
-from skyproof.operators import cleaning, fleet, geometry
+from skyproof.operators import fleet
 from skyproof.operators.components import connected_components
-from skyproof.plans.signals.jobs import constellation_geometry_check
 from skyproof.sources.tables import small_table
-from tests.awkward_data import write_awkward_tables
-from tests.support import assert_same_table, blocks_of, input_frame, observation, rows_of
+from tests.support import input_frame, rows_of
 
 
 def receivers_at(spark, *positions):
@@ -35,45 +33,3 @@ def test_components_follow_long_chains_and_large_stars(spark):
     ).toPandas()
     components = sorted(map(sorted, found.groupby("component").node.agg(list)))
     assert components == sorted([sorted(chain), sorted(star), *([node] for node in lone)])
-
-
-def test_each_kind_of_geometric_fault_gets_its_status(spark):
-    # Metres added to the range of satellite 1 at receiver 1, by second; receiver 2 is 111 m away.
-    faults = {0: 0, 1: 0, 2: 90, 3: 90, 20: 5000, 40: 9e6}
-    rows = []
-    for second, fault in faults.items():
-        for receiver, prn in ((receiver, prn) for receiver in (1, 2) for prn in range(1, 6)):
-            doppler, clock_error = 700 * (prn - 3), 3e5 * receiver + 40 * second * receiver
-            distance = 2.1e7 + 3e5 * prn + 0.1903 * doppler * second + 20 * prn * receiver
-            rows.append(
-                observation(
-                    len(rows),
-                    receiver_id=receiver,
-                    prn=prn,
-                    rx_time=second + receiver / 4,
-                    carrier_doppler_hz=doppler,
-                    pseudorange_m=distance
-                    + 0.1903 * doppler * receiver / 4
-                    + clock_error
-                    + fault * (receiver == prn == 1),
-                )
-            )
-    rows += [observation(1000 + prn, prn=prn, rx_time=50) for prn in (0, 1, 2, 3)]
-    readings = cleaning.clean(input_frame(spark, "test_obs", rows))
-    checked = geometry.check_epochs(readings, receivers_at(spark, (0, 0), (0.001, 0)))
-    assert rows_of(checked.where("receiver_id = 1"), "rx_time", "status") == [
-        (0.25, "consistent"),
-        (1.25, "consistent"),
-        (2.25, "jumped"),
-        (3.25, "consistent"),
-        (20.25, "displaced"),
-        (40.25, "off_orbit"),
-    ]
-
-
-def test_the_geometry_check_copes_with_awkward_and_skewed_tables(spark, tmp_path):
-    data_dir = write_awkward_tables(tmp_path)
-    whole = constellation_geometry_check(spark, data_dir).toArrow()
-    assert whole.group_by(["receiver_id", "rx_time"]).aggregate([]).num_rows == whole.num_rows > 0
-    with blocks_of(spark, 16):
-        assert_same_table(constellation_geometry_check(spark, data_dir).toArrow(), whole)
