@@ -88,7 +88,7 @@ def grow_nodes(examples: Examples, settings: ForestSettings) -> DataFrame:
         nodes = _split_at_random(sample["row_id"].to_numpy(), np.stack(sample["inputs"]), random)
         return pd.DataFrame([(*key, *node) for node in nodes], columns=list(_NODE_TYPES))
 
-    spark = examples.rows.sparkSession
+    spark = examples.features.sparkSession
     # The broadcast holds trees * sample_rows seats per model, whatever the size of the table.
     return (
         examples.draw(settings.trees * settings.sample_rows, settings.seed)
