@@ -42,6 +42,11 @@ def local_session(cores: int, memory: str = "6g") -> SparkSession:
     )
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def concurrently[T, R](work: Callable[[T], R], items: Collection[T]) -> list[R]:
     """Do ``work`` for a few items side by side, so that their Spark jobs share the cluster."""
     if len(items) <= 1:
