@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyproof.llm import linking
-from skyproof.llm.spreading import look_up, salts_used
+from skyproof.operators.joins import look_up, salts_used
 from skyproof.sources.storage import checkpoint
 
 # Articles and forms of "to be" and "to have" in English, German, French and Spanish.

@@ -12,7 +12,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyproof.llm.spreading import join_salted, look_up, salts_used, with_salts
+from skyproof.operators.joins import join_salted, look_up, salts_used, with_salts
 from skyproof.sources.storage import checkpoint
 
 PASSES_IN_ID_ORDER = 4

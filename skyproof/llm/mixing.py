@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from skyproof.llm.spreading import shuffle_partitions
+from skyproof.session import shuffle_partitions
 from skyproof.sources.storage import checkpoint
 
 WORD, SPACE = r"[^\x20\x09-\x0D]+", r"[\x20\x09-\x0D]*"
@@ -202,7 +202,7 @@ def _draw_counts(streams: DataFrame, shards: int, settings: MixSettings) -> Data
         streams.withColumn("quota", F.round("target").cast("long"))
         .where(quota > 0)
         .withColumn("from", F.explode(F.sequence(F.lit(0), draws - 1, F.lit(DRAWS_PER_ROW))))
-        .repartition(shuffle_partitions(streams), "stream", "from")
+        .repartition(shuffle_partitions(streams.sparkSession), "stream", "from")
         .withColumn("draw", F.explode(F.sequence("from", last_in_row)))
         .groupBy("stream", "source_size", "quota", shard.alias("shard"))
         .count()
@@ -224,7 +224,7 @@ def _fill_slots(counts: DataFrame, settings: MixSettings) -> DataFrame:
         counts.withColumn(
             "first", _sum_before("count", Window.partitionBy("stream").orderBy("shard"))
         )
-        .repartition(shuffle_partitions(counts), "stream", "shard")
+        .repartition(shuffle_partitions(counts.sparkSession), "stream", "shard")
         .withColumn("slot", F.explode(F.sequence(first, first + F.col("count") - 1)))
         .withColumns({"epoch": _div(slot, per_epoch), "turn": slot % per_epoch})
         .select(

@@ -21,8 +21,7 @@ from skyproof.llm.batches import (
     split_words,
     utf8,
 )
-from skyproof.llm.spreading import look_up, salts_used
-from skyproof.operators.joins import broadcast_if_small
+from skyproof.operators.joins import broadcast_if_small, look_up, salts_used
 from skyproof.sources.storage import checkpoint
 
 

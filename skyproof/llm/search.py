@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyproof.llm.spreading import shuffle_partitions
+from skyproof.session import shuffle_partitions
 from skyproof.sources.storage import checkpoint
 
 _LONG = np.iinfo(np.int64)
@@ -138,7 +138,7 @@ def top_k(
     blocks = max(1, math.ceil(queries.count() / block_rows))
     shards = max(1, math.ceil(candidates.count() / shard_rows))
     # Searching costs far more than the size of its input suggests, so tasks are not coalesced.
-    tasks = min(4 * blocks * shards, shuffle_partitions(candidates))
+    tasks = min(4 * blocks * shards, shuffle_partitions(candidates.sparkSession))
 
     def tiled(vectors: DataFrame, block: Column, shard: Column):
         tiles = vectors.select("*", block.alias("block"), shard.alias("shard"))

@@ -26,8 +26,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from skyproof.llm.batches import batches_of, rows_of
 from skyproof.llm.files import committing, create_file, open_file
-from skyproof.llm.spreading import shuffle_partitions
 from skyproof.llm.tokens import Encoder, Vocabulary, worker_encoder
+from skyproof.session import shuffle_partitions
 from skyproof.sources import storage
 
 MAGIC = b"ZTOKENS1"
@@ -158,7 +158,7 @@ def write_token_store(
     weight = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + INDEX_ENTRY.itemsize
     sizes = storage.checkpoint(texts.select("doc_id", weight.alias("bytes")))
     documents, total = sizes.agg(F.count("*"), F.sum("bytes")).first()
-    cuts = _shard_cuts(sizes, total or 1, shards or shuffle_partitions(docs))
+    cuts = _shard_cuts(sizes, total or 1, shards or shuffle_partitions(spark))
     dictionary = _train_dictionary(texts, documents, vocabulary, compression)
     encoder = worker_encoder(spark, vocabulary)
 

@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from skyproof.llm import warc_format
 from skyproof.llm.batches import batches_of, rows_of
 from skyproof.llm.files import committing, create_file, open_file
-from skyproof.llm.spreading import join_salted, look_up, salts_used, with_salts
+from skyproof.operators.joins import join_salted, look_up, salts_used, with_salts
 from skyproof.sources import storage
 
 _FIELDS = pa.map_(pa.string(), pa.string())
