@@ -223,7 +223,7 @@ def _score(nodes: list[_Node], blocks: list[_Block]) -> None:
         ancestor = block.node.receiver
         for share in ANCESTOR_SHARES:
             if ancestor:
-                ancestor.points += share * points
+                ancestor.points += share * points * (1 - block.link_chars / chars)
                 ancestor = ancestor.container
     for node in reversed(nodes[1:]):
         node.parent.chars += node.chars
@@ -232,7 +232,8 @@ def _score(nodes: list[_Node], blocks: list[_Block]) -> None:
 
 def _best_container(nodes: list[_Node]) -> _Node:
     """The highest score, widened to the article around it and to ancestors that add no text."""
-    best = ancestor = max((node for node in nodes if node.points), key=lambda node: node.score)
+    containers = (node for node in nodes if node.chars and node.tag in _CONTAINERS)
+    best = ancestor = max(containers, key=lambda node: node.score)
     while ancestor := ancestor.parent:
         if ancestor.tag == "article" or ancestor.chars == best.chars:
             ancestor.points = max(ancestor.points, best.points)
