@@ -29,7 +29,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A document comes once per epoch that takes it, under its own id, cut to the words taken.
     """
     mixed = queries.training_mix(docs).texts(docs)
-    return mixed.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    if "n_chars" not in mixed.columns:
+        return mixed
+    return mixed.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
