@@ -21,7 +21,7 @@ from skyproof.sources.tables import newest_release, read_table
 DESCRIPTION_FILE = "bundle.json"
 
 # Each node table, with the column and type that it has beyond those of every tree.
-_NODE_TABLES = {"boost_nodes": ("leaf_value", "DOUBLE"), "forest_nodes": ("n_samples", "INT")}
+NODE_TABLES = {"boost_nodes": ("leaf_value", "DOUBLE"), "forest_nodes": ("n_samples", "INT")}
 _TREE_SCHEMA = (
     "tree_no INT, node_no INT, left_no INT, right_no INT, feature_no INT, split_value DOUBLE"
 )
@@ -72,23 +72,30 @@ class Bundle:
         margin, path_sum = self._leaf_sums(self.inputs(features))
         return self.stacker.proba(proba=sigmoid(margin), anomaly=self.forest.anomaly(path_sum))
 
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the bundle to a new folder, which appears only once it is whole."""
-        nodes = {
-            "boost_nodes": trees.to_nodes(self.boosted_trees),
-            "forest_nodes": self.forest.nodes,
-        }
-        description = {
+    @property
+    def nodes(self) -> dict[str, pd.DataFrame]:
+        """Both models as node tables."""
+        boost_nodes = trees.to_nodes(self.boosted_trees)
+        return {"boost_nodes": boost_nodes, "forest_nodes": self.forest.nodes}
+
+    @property
+    def description(self) -> dict[str, object]:
+        """Everything but the trees, named as in the table of releases."""
+        return {
             "feature_names": self.feature_names,
             "phase_limit": self.phase_limit,
             "decision_threshold": self.decision_threshold,
             "stack_intercept": self.stacker.intercept,
             **{f"stack_w_{name}": self.stacker.weights[name] for name in BASE_SCORES},
             "forest_sample": self.forest.sample_rows,
-            "node_counts": {name: len(table) for name, table in nodes.items()},
         }
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the bundle to a new folder, which appears only once it is whole."""
+        nodes = self.nodes
+        description = self.description | {"node_counts": {n: len(nodes[n]) for n in nodes}}
         with storage.publishing(spark, folder) as draft:
-            for name, (extra, _) in _NODE_TABLES.items():
+            for name, (extra, _) in NODE_TABLES.items():
                 table = pa.table(dict(nodes[name][[*NODE_COLUMNS, extra]]))
                 frame = spark.createDataFrame(table, _node_schema(name))
                 frame.coalesce(1).write.parquet(posixpath.join(draft, name))
@@ -97,12 +104,12 @@ class Bundle:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Bundle":
         """Read what ``save`` wrote; raises ``IncompleteBundleError`` if any of it is missing."""
-        absent = {DESCRIPTION_FILE, *_NODE_TABLES} - set(storage.children(spark, folder))
+        absent = {DESCRIPTION_FILE, *NODE_TABLES} - set(storage.children(spark, folder))
         if absent:
             raise IncompleteBundleError(f"{folder} lacks {', '.join(sorted(absent))}")
         description = storage.read_json(spark, posixpath.join(folder, DESCRIPTION_FILE))
         nodes = {
-            name: trees.collect_nodes(saved_nodes(spark, folder, name)) for name in _NODE_TABLES
+            name: trees.collect_nodes(saved_nodes(spark, folder, name)) for name in NODE_TABLES
         }
         if {name: len(table) for name, table in nodes.items()} != description.get("node_counts"):
             raise IncompleteBundleError(f"The nodes in {folder} are not the ones that were saved")
@@ -135,7 +142,7 @@ def _with_nodes(spark: SparkSession, data_dir: str, releases: list[Row]) -> dict
     wanted = F.col("bundle_id").isin([release.bundle_id for release in releases])
     nodes = {
         name: trees.collect_nodes(read_table(spark, data_dir, name).where(wanted))
-        for name in _NODE_TABLES
+        for name in NODE_TABLES
     }
     return {
         release.bundle_id: _assemble(
@@ -163,4 +170,4 @@ def _assemble(
 
 
 def _node_schema(table: str) -> str:
-    return f"{_TREE_SCHEMA}, {' '.join(_NODE_TABLES[table])}"
+    return f"{_TREE_SCHEMA}, {' '.join(NODE_TABLES[table])}"

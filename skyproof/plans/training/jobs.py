@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from skyproof.columns import LABEL, MODEL_INPUTS
 from skyproof.functions.numeric import double_array, is_finite
-from skyproof.models import detector, diagnostics, isolation, stacking, studies, trees
-from skyproof.models.examples import Assignment, Examples
+from skyproof.models import detector, diagnostics, isolation, releases, stacking, studies, trees
+from skyproof.models.bundle import Bundle, newest_bundle
+from skyproof.models.examples import Assignment, Counts, Examples, may_be_drawn
 from skyproof.models.settings import RELEASE, DetectorSettings
 from skyproof.operators import features, splits
 from skyproof.plans.inputs import archived_scores, output_folder, training_readings
 from skyproof.sources.feature_tables import FeatureTables
-from skyproof.sources.storage import checkpoint, publishing, write_table
+from skyproof.sources.storage import checkpoint, publishing, workspace, write_json, write_table
 from skyproof.sources.tables import read_table
 
 
@@ -38,6 +39,7 @@ def time_ordered_split(
     return written.select("row_id", "time_step", "side")
 
 
+@workspace()
 def train_detector(
     spark: SparkSession,
     data_dir: str,
@@ -52,6 +54,59 @@ def train_detector(
     return spark.read.parquet(posixpath.join(folder, "out_of_fold"))
 
 
+def trained_detector_quality(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: DetectorSettings = RELEASE,
+) -> DataFrame:
+    """Train a detector, and judge it as deployed: by its out-of-fold verdict on every step."""
+    folder = output_folder(spark, output_dir, "training")
+    train_detector(spark, data_dir, folder, settings)
+    quality = spark.read.parquet(posixpath.join(folder, "reports", "step_quality")).first()
+    overall = {name: F.lit(quality[name]).cast("double") for name in ("weighted_f1", "auc")}
+    return spark.read.parquet(posixpath.join(folder, "out_of_fold_steps")).withColumns(overall)
+
+
+@workspace()
+def retrain_and_promote(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: DetectorSettings = RELEASE,
+) -> DataFrame:
+    """Train a candidate on earlier readings, and release it if it judges later ones better.
+
+    Writes the ``candidate`` with its reports, ``decision.json`` and the three model tables. Earlier
+    readings of a single class give no candidate. Returns both detectors' view of every later step.
+    """
+    sided = splits.split_by_time(training_readings(spark, data_dir)).fillna({LABEL: 0})
+    earlier, later = (sided.where(F.col("side") == side) for side in ("fit", "holdout"))
+    sizes, current, candidate = splits.class_sizes(earlier), newest_bundle(spark, data_dir), None
+    with publishing(spark, output_folder(spark, output_dir, "release")) as draft:
+        if all(sizes):
+            folder = posixpath.join(draft, "candidate")
+            stored, phase_limit = features.fit_features(earlier, store=True)
+            detector.save_training(detector.train(stored, phase_limit, settings), stored, folder)
+            candidate = Bundle.load(spark, posixpath.join(folder, "bundle"))
+        outcome = releases.compare(features.derive(later), current, candidate)
+        releases.write_releases(spark, data_dir, draft, candidate if outcome.promoted else None)
+        figures = {
+            "candidate_threshold": candidate and candidate.decision_threshold,
+            "current_f1": outcome.current_f1,
+            "candidate_f1": outcome.candidate_f1,
+        }
+        decision = figures | {"promoted": outcome.promoted}
+        write_json(spark, posixpath.join(draft, "decision.json"), decision)
+    return outcome.steps.select(
+        "*",
+        F.lit(sum(sizes)).cast("bigint").alias("n_fit"),
+        *(F.lit(value).cast("double").alias(name) for name, value in figures.items()),
+        F.lit(outcome.promoted).alias("promoted"),
+    )
+
+
+@workspace()
 def boosted_trees_holdout(
     spark: SparkSession,
     data_dir: str,
@@ -69,15 +124,14 @@ def boosted_trees_holdout(
         losses.write.parquet(posixpath.join(draft, "losses"))
         nodes = spark.createDataFrame(pa.Table.from_pandas(trees.to_nodes(holdout.fit.trees)))
         _with_input_names(nodes).write.parquet(posixpath.join(draft, "boost_nodes"))
-    return holdout.scores
+    return checkpoint(holdout.scores)
 
 
 def isolation_forest_fit(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Grow the isolation forest on training readings of both classes, and write its nodes."""
-    stored, _ = _stored_features(spark, data_dir)
-    grown = isolation.grow_nodes(_all_rows(stored), RELEASE.forest)
+    grown = isolation.grow_nodes(_forest_examples(spark, data_dir), RELEASE.forest)
     inner = F.col("left_no") != trees.LEAF
     split = ("left_no", "right_no", "feature", "split_value")
     nodes = _with_input_names(grown).select(
@@ -91,14 +145,16 @@ def isolation_forest_fit(
     return write_table(nodes, output_folder(spark, output_dir, "forest"))
 
 
+@workspace()
 def novelty_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find unusual readings without labels, by a forest that has seen only the training set."""
     train, phase_limit = _stored_features(spark, data_dir)
-    (forest,) = isolation.fit_forests(_all_rows(train), RELEASE.forest)
+    examples = Examples.of(train, [Assignment(MODEL_INPUTS)])
+    (forest,) = isolation.fit_forests(examples, RELEASE.forest)
     test = features.finish(features.derive(read_table(spark, data_dir, "test_obs")), phase_limit)
     both = FeatureTables(train, test, phase_limit).combined()
     anomaly = forest.anomaly(trees.leaf_sum(forest.trees, double_array(MODEL_INPUTS)))
-    scored = both.select("data_set", "row_id", anomaly.alias("anomaly"))
+    scored = checkpoint(both.select("data_set", "row_id", anomaly.alias("anomaly")))
     return scored.withColumn("outlier", (F.col("anomaly") < isolation.OUTLIER_LIMIT).cast("int"))
 
 
@@ -112,27 +168,33 @@ def probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return stacking.calibration_map(archived_scores(spark, data_dir))
 
 
+@workspace()
 def three_model_stack(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add boosted trees on temporal inputs as a third base model, and score the later readings."""
     sided = studies.holdout_features(read_table(spark, data_dir, "train_obs"))
-    return studies.three_model_stack(sided)
+    return checkpoint(studies.three_model_stack(sided))
 
 
+@workspace()
 def feature_group_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure what physics, history, the anomaly score and tuning each add to validated F1."""
     stored, _ = _stored_features(spark, data_dir)
     return studies.ablation(stored)
 
 
+@workspace()
 def forward_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate without leakage from the future: each block of time is scored from earlier ones."""
-    return studies.forward_validation(read_table(spark, data_dir, "train_obs"))
+    return checkpoint(studies.forward_validation(read_table(spark, data_dir, "train_obs")))
 
 
-def unseen_site_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+@workspace()
+def unseen_site_validation(
+    spark: SparkSession, data_dir: str, *, settings: DetectorSettings = RELEASE
+) -> DataFrame:
     """Show how well the detector would do at a new installation, by leaving whole sites out."""
-    stored, _ = _stored_features(spark, data_dir)
-    return studies.unseen_site_validation(stored, read_table(spark, data_dir, "receivers"))
+    tables = (read_table(spark, data_dir, name) for name in ("train_obs", "receivers"))
+    return studies.unseen_site_validation(*tables, settings)
 
 
 def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,8 +205,18 @@ def _stored_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, flo
     return features.fit_features(read_table(spark, data_dir, "train_obs"), store=True)
 
 
-def _all_rows(stored: DataFrame) -> Examples:
-    return Examples.of(stored, [Assignment(MODEL_INPUTS)])
+def _forest_examples(spark: SparkSession, data_dir: str) -> Examples:
+    """All training rows as a forest sees them: only those that it may draw have their features.
+
+    Of the others, just the phase change is stored, for the limit.
+    """
+    n_rows, forest = training_readings(spark, data_dir).count(), RELEASE.forest
+    derived = features.derive(read_table(spark, data_dir, "train_obs"))
+    drawn = may_be_drawn(0, n_rows, forest.trees * forest.sample_rows, forest.seed)
+    kept = checkpoint(derived.select("phase_delta_abs", F.when(drawn, F.struct("*")).alias("row")))
+    phase_limit = features.phase_limits(kept).first().phase_limit
+    rows = features.finish(kept.where(F.isnotnull("row")).select("row.*"), phase_limit)
+    return Examples(rows, [Assignment(MODEL_INPUTS)], {0: Counts((n_rows, 0))})
 
 
 def _with_input_names(nodes: DataFrame) -> DataFrame:

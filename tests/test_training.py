@@ -1,16 +1,20 @@
 """Training with the release settings, and the studies, judged by held-out accuracy."""
 
+from random import Random
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from skyproof.columns import MODEL_INPUTS
+from skyproof.columns import MODEL_INPUTS, STEP
 from skyproof.models import detector, studies
-from skyproof.models.bundle import Bundle
-from skyproof.operators import features, metrics
+from skyproof.models.bundle import Bundle, released_bundles
+from skyproof.operators import metrics
 from skyproof.plans.inputs import training_readings
 from skyproof.plans.training import jobs
-from skyproof.sources.tables import small_table
-from tests.awkward_data import write_awkward_tables, write_empty_tables
+from skyproof.sources import storage
+from skyproof.sources.tables import read_table, small_table
+from tests.awkward_data import models, write_awkward_tables, write_empty_tables
 from tests.support import (
     QUICK,
     blocks_of,
@@ -19,6 +23,7 @@ from tests.support import (
     roc_area,
     rows_of,
     sample_dir,
+    write_tables,
 )
 
 
@@ -28,8 +33,21 @@ def folder(tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def scores(spark, folder):
-    return jobs.train_detector(spark, sample_dir("sf0.01"), str(folder))
+def steps(spark, folder):
+    return jobs.trained_detector_quality(spark, sample_dir("sf0.01"), str(folder))
+
+
+@pytest.fixture(scope="module")
+def scores(spark, folder, steps):
+    return spark.read.parquet(str(folder / "out_of_fold"))
+
+
+def weighted_f1(actual, predicted):
+    def f1(label):
+        hits = ((actual == label) & (predicted == label)).sum()
+        return 2 * hits / max((actual == label).sum() + (predicted == label).sum(), 1)
+
+    return sum((actual == label).mean() * f1(label) for label in (0, 1))
 
 
 def test_every_row_is_scored_once_in_its_fold(spark, scores):
@@ -68,10 +86,59 @@ def test_the_reports_are_written(spark, folder, scores):
     assert np.trapezoid(curve.tpr, curve.fpr) == pytest.approx(report("roc_auc").auc[0])
 
 
-def test_training_copes_with_awkward_and_skewed_tables(spark, tmp_path):
+def test_the_deployed_quality_is_that_of_each_steps_highest_stacked_score(spark, scores, steps):
+    readings = training_readings(spark, sample_dir("sf0.01")).select("row_id", *STEP).fillna(0)
+    per_step = scores.join(readings, "row_id").groupBy(*STEP)
+    expected = per_step.agg(F.count("*"), F.max("spoofed"), F.max("stacked"))
+    assert rows_of(steps, *steps.columns[:5]) == sorted(expected.collect())
+    table = steps.toPandas()
+    assert (table.predicted == (table.confidence > scores.first().threshold)).all()
+    f1 = weighted_f1(table.spoofed, table.predicted)
+    assert 0.85 <= f1 == pytest.approx(table.weighted_f1[0])
+    assert 0.9 <= roc_area(table.spoofed, table.confidence) == pytest.approx(table.auc[0])
+
+
+@pytest.mark.parametrize("current_is_broken", [False, True])
+def test_a_candidate_is_released_only_if_it_is_better(spark, tmp_path, current_is_broken):
+    data_dir, output = tmp_path / "data", str(tmp_path / "release")
+    for name in ("train_obs", "model_bundles", "boost_nodes", "forest_nodes"):
+        table = read_table(spark, sample_dir("sf0.01"), name)
+        if current_is_broken and name == "model_bundles":
+            table = table.withColumn("decision_threshold", F.lit(0.0))
+        table.write.parquet(str(data_dir / f"{name}.parquet"))
+    steps = jobs.retrain_and_promote(spark, str(data_dir), output, QUICK).toPandas()
+
+    before, after = (released_bundles(spark, folder) for folder in (str(data_dir), output))
+    first, current = steps.iloc[0], before[max(before)]
+    limits = {"current": current.decision_threshold, "candidate": first.candidate_threshold}
+    for name, limit in limits.items():
+        verdicts = steps[f"{name}_confidence"] > limit
+        assert first[f"{name}_f1"] == pytest.approx(weighted_f1(steps.spoofed, verdicts))
+    assert first.promoted == (first.candidate_f1 > first.current_f1) == current_is_broken
+    assert storage.read_json(spark, f"{output}/decision.json")["promoted"] == current_is_broken
+
+    assert list(after) == [*before, *[max(before) + 1] * current_is_broken]
+    assert all(after[no].description == before[no].description for no in before)
+    winner = Bundle.load(spark, f"{output}/candidate/bundle") if first.promoted else current
+    assert after[max(after)].description == winner.description
+    assert after[max(after)].nodes["boost_nodes"].equals(winner.nodes["boost_nodes"])
+    assert read_table(spark, output, "forest_nodes").toPandas().node_id.is_unique
+
+
+def test_earlier_readings_of_one_class_give_no_candidate(spark, tmp_path):
+    rows = [observation(step, time_step=step, spoofed=int(step == 4)) for step in range(5)]
+    data_dir = write_tables(tmp_path, train_obs=rows, **models(Random(1)))
+    (step,) = jobs.retrain_and_promote(spark, data_dir).collect()
+    assert (step.time_step, step.spoofed, step.n_fit, step.promoted) == (4, 1, 4, False)
+    assert step.candidate_confidence is step.candidate_threshold is step.candidate_f1 is None
+
+
+def test_training_copes_with_awkward_and_skewed_tables_and_leaves_no_stages(spark, tmp_path):
     data_dir = write_awkward_tables(tmp_path)
+    scratch = storage.children(spark, storage.shared_folder(spark))
     with blocks_of(spark, 16):
-        table = jobs.train_detector(spark, data_dir, settings=QUICK).toPandas()
+        table = jobs.train_detector(spark, data_dir, str(tmp_path / "run"), QUICK).toPandas()
+    assert storage.children(spark, storage.shared_folder(spark)) == scratch
     assert table.row_id.is_unique and len(table) == training_readings(spark, data_dir).count()
     assert table.proba.between(0, 1).all() and table.anomaly.between(-1, 0, "left").all()
 
@@ -137,15 +204,19 @@ def test_whole_sites_are_left_out_and_their_attacks_still_found(spark):
     data_dir = sample_dir("sf0.01")
     table = jobs.unseen_site_validation(spark, data_dir).toPandas()
     assert table.receiver_id.is_unique and (table.groupby("site_id").fold.nunique() == 1).all()
-    assert table[list(metrics.OUTCOMES)].sum().sum() == training_readings(spark, data_dir).count()
+    n_steps = training_readings(spark, data_dir).select(*STEP).fillna(0).distinct().count()
+    assert table[list(metrics.OUTCOMES)].sum().sum() == n_steps
+    assert table.threshold.between(0.1, 0.9).all()
     assert table.auc.median() >= 0.85
 
 
-def test_a_site_is_never_scored_by_trees_that_saw_it(spark):
-    rows = [observation(id, receiver_id=id % 2, cn0=id, spoofed=int(id > 50)) for id in range(100)]
-    finished, _ = features.fit_features(input_frame(spark, "train_obs", rows), store=True)
+def test_a_site_is_never_scored_by_models_that_saw_it(spark):
+    rows = [
+        observation(id, receiver_id=id % 2, time_step=id, cn0=id, spoofed=int(id > 50))
+        for id in range(100)
+    ]
     one_site = input_frame(spark, "receivers", [{"receiver_id": id, "site_id": 7} for id in (0, 1)])
-    table = studies.unseen_site_validation(finished, one_site, QUICK)
+    table = studies.unseen_site_validation(input_frame(spark, "train_obs", rows), one_site, QUICK)
     assert rows_of(table, "receiver_id", "auc") == [(0, 0.5), (1, 0.5)]
 
 
