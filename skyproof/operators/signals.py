@@ -177,7 +177,7 @@ def receiver_baselines(readings: DataFrame, period_s: int = HOUR) -> DataFrame:
     )
 
 
-def baseline_deviation(readings: DataFrame, baselines: DataFrame) -> DataFrame:
+def baseline_deviation(readings: DataFrame, baselines: DataFrame, *kept: str) -> DataFrame:
     """Standard scores of each reading against its receiver's baseline; null where undefined."""
 
     def score(name: str) -> Column:
@@ -188,7 +188,7 @@ def baseline_deviation(readings: DataFrame, baselines: DataFrame) -> DataFrame:
     return (
         tracking(_with_distortion(readings))
         .join(broadcast_if_small(baselines), "receiver_id", "left")
-        .select("row_id", "receiver_id", calibrated, score("cn0"), score("distortion"))
+        .select("row_id", "receiver_id", calibrated, score("cn0"), score("distortion"), *kept)
     )
 
 

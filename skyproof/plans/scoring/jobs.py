@@ -5,13 +5,13 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 
 from skyproof.columns import LABEL, STEP
-from skyproof.models import diagnostics
+from skyproof.models import diagnostics, explanations
 from skyproof.models.bundle import Bundle, newest_bundle, released_bundles
 from skyproof.models.detector import decide_steps
-from skyproof.operators import features, verdicts
-from skyproof.plans.inputs import output_folder
+from skyproof.operators import attacks, features, signals, verdicts
+from skyproof.plans.inputs import output_folder, training_readings
 from skyproof.sources import csv_files
-from skyproof.sources.storage import publishing
+from skyproof.sources.storage import publishing, write_table
 from skyproof.sources.tables import newest_release, read_table
 
 
@@ -38,6 +38,21 @@ def ensemble_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("row_id", *STEP, "proba", "anomaly", "final_proba", "flagged")
 
 
+def explain_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell which physical checks raised each flagged reading, by their share of its score."""
+    return explanations.explain_flagged(newest_bundle(spark, data_dir), _derived(spark, data_dir))
+
+
+def confirmed_attack_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write one report per attack that a site's receivers agree on, with the evidence for it."""
+    receivers, maps = (read_table(spark, data_dir, name) for name in ("receivers", "iono_maps"))
+    baselines = signals.receiver_baselines(training_readings(spark, data_dir))
+    reports = attacks.confirmed_attacks(_scored(spark, data_dir), receivers, baselines, maps)
+    return write_table(reports, output_folder(spark, output_dir, "attack-reports"))
+
+
 def top_novel_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each receiver's ten strangest readings that pass as genuine, as leads to new attacks."""
     return diagnostics.novel_anomalies(_scored(spark, data_dir))
