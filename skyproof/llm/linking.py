@@ -38,7 +38,7 @@ def bucket_members(buckets: DataFrame) -> DataFrame:
         .agg(F.min("id").alias("hub"), F.count("*").alias("crowd"), salts_used("id"))
         .where(F.col("crowd") > 1)
     )
-    return checkpoint(look_up(buckets, shared, "bucket", "id"))
+    return checkpoint(join_salted(buckets, shared, "bucket", "id"))
 
 
 def star_pairs(members: DataFrame) -> DataFrame:
@@ -173,7 +173,7 @@ def _prefix_postings(sets: DataFrame, ratio: Fraction) -> DataFrame:
     )
     common_first = Window.partitionBy("id").orderBy(F.desc("frequency"), "item")
     return (
-        look_up(postings, shared, "item", "id")
+        join_salted(postings, shared, "item", "id")
         .withColumn("rest", F.row_number().over(common_first).cast("long"))
         .where(F.col("rest") * ratio.denominator >= F.col("size") * ratio.numerator)
         .select("item", "id", "group", "size", "rest")
