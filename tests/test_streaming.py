@@ -173,5 +173,6 @@ def test_upkeep_does_not_grow_with_the_number_of_batches(spark, data_dir, tmp_pa
     job = alarms.ThreatFeed(feed, str(tmp_path / "job"), read_table(spark, data_dir, "receivers"))
     job.catch_up()
     assert rows_of(job.result(), "n_rows") == [(8,), (8,)]
-    assert len(listed) > 8 and max(map(len, listed)) == 1
+    # The folder is listed once, and then each batch lists only the two days that it has written.
+    assert list(map(len, listed)) == [0, *[2] * 8]
     assert len(children(spark, str(tmp_path / "job" / "threats"))) == 2
