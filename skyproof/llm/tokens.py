@@ -4,9 +4,10 @@ import hashlib
 import json
 import os
 import string
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import batched
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -82,6 +83,7 @@ class Encoder:
         self._vocabulary = vocabulary
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._tokenizer.encode_special_tokens = True
+        self._tokenizer.post_processor = None
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         # Spark already runs one task per core.
@@ -124,16 +126,33 @@ class Encoder:
         wanted = pc.index_in(self._words, words).fill_null(-1).to_numpy()
         places = np.full(len(words), -1)
         places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
-        unseen = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(unseen))
-        self._words = pa.concat_arrays([self._words, unseen])
-        self._ids = pa.concat_arrays([self._ids, *self._tokenize(unseen)])
+        unseen = np.flatnonzero(places < 0)
+        joinable = self._is_joinable(words.take(unseen))
+        alone, joined = unseen[~joinable], unseen[joinable]
+        places[np.append(alone, joined)] = len(self._words) + np.arange(len(unseen))
+        alone, joined = words.take(alone), words.take(joined)
+        new_ids = [*map(self._one_by_one, _runs(alone)), *map(self._as_one_text, _runs(joined))]
+        self._words = pa.concat_arrays([self._words, alone, joined])
+        self._ids = pa.concat_arrays([self._ids, *new_ids])
         return self._ids.take(places)
 
-    def _tokenize(self, words: pa.Array) -> Iterator[pa.ListArray]:
-        for some in batched(words.cast(pa.string()).to_numpy(zero_copy_only=False), 256):
-            encoded = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            yield pa.array([word.ids for word in encoded], _ID_LISTS)
+    def _is_joinable(self, words: pa.Array) -> np.ndarray:
+        """Whether a word begins with a cut whatever comes before it."""
+        data, bounds = utf8(words)
+        kinds = np.frombuffer((data.tobytes() + b" ").translate(_BYTE_KINDS), np.uint8)
+        led_by_gap = (kinds[bounds[:-1]] == _GAP) & (kinds[bounds[:-1] + 1] >= _VISIBLE)
+        return led_by_gap & (np.diff(bounds) > 1) & self._vocabulary.splits_at_words
+
+    def _one_by_one(self, words: Sequence[str]) -> pa.ListArray:
+        encoded = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        return pa.array([word.ids for word in encoded], _ID_LISTS)
+
+    def _as_one_text(self, words: Sequence[str]) -> pa.ListArray:
+        """The same ids at little more than half the cost, told apart again by their offsets."""
+        encoded = self._tokenizer.encode("".join(words), add_special_tokens=False)
+        token_starts = np.fromiter(map(itemgetter(0), encoded.offsets), np.int64)
+        offsets = token_starts.searchsorted(bounds_of(list(map(len, words))))
+        return pa.ListArray.from_arrays(offsets, np.array(encoded.ids, np.uint32))
 
     def _forget(self) -> None:
         self._words, self._ids = pa.array([], pa.binary()), pa.array([], _ID_LISTS)
@@ -154,6 +173,10 @@ def worker_encoder(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[],
     return encoder
 
 
+def _runs(words: pa.Array) -> Iterator[tuple[str, ...]]:
+    return batched(words.cast(pa.string()).to_numpy(zero_copy_only=False), 256)
+
+
 def _splits_at_words(definition: dict) -> bool:
     """Whether the tokenizer is of a kind that is known to treat every word on its own."""
 
