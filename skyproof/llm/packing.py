@@ -14,6 +14,7 @@ from skyproof.llm.batches import binary, bounds_of, utf8
 from skyproof.llm.tokens import Vocabulary, worker_encoder
 
 _PIECE = "doc_id long, start long, length long, doc_tokens long, ids binary"
+_PART_PIECES = 512
 
 
 def pack_documents(
@@ -25,39 +26,44 @@ def pack_documents(
     little-endian 32-bit integers, ``sequence_id`` and ``offset``. A document is cut only at
     multiples of the capacity, so one that fits a sequence stays whole.
 
-    Pieces are hashed into pools of at most about ``pool_pieces``, each a fair sample of all lengths
-    and packed by one task. That is the only shuffle, and the result does not depend on the
-    partitioning. Sequence ids are unique but may have gaps.
+    Pieces are hashed into pools, each a fair sample of all lengths, and a task packs at most
+    ``pool_pieces`` of them at a time. That is the only shuffle, and the result does not depend on
+    the partitioning. Sequence ids are unique but may have gaps.
 
     A null or empty text is just the end id. Repeated rows, and rows without an id, are each packed
     in full. Other columns are ignored, and an empty table gives no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    # A token stands for a byte or more, which bounds the number of pieces without encoding.
-    documents, size = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
-    pools = max(1, math.ceil((documents + (size or 0) / capacity) / pool_pieces))
+    pools = max(1, math.ceil(2 * texts.count() / pool_pieces))
     encoder = worker_encoder(docs.sparkSession, vocabulary)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_ids, ids, bounds in encoder().encode_batches(batches):
             yield _cut(doc_ids, ids, bounds, capacity)
 
-    def pack(pool: pa.Table) -> pa.Table:
-        order = [(name, "ascending") for name in ("doc_id", "start", "doc_tokens", "ids")]
-        pieces = pool.drop_columns("pool").sort_by(order).combine_chunks()
-        windows, offsets = place(pieces["length"].to_numpy(), capacity)
-        data, bounds = utf8(pieces["ids"].chunk(0))
-        narrow = data.view(vocabulary.id_type)
-        return (
-            pieces.drop_columns("ids")
-            .append_column("ids", binary(narrow.astype("<u4"), bounds // narrow.itemsize))
-            .append_column("sequence_id", pa.array(windows * pools + pool["pool"][0].as_py()))
-            .append_column("offset", pa.array(offsets))
-        )
+    def pack(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        used = 0
+        for run in _runs(batches, pool_pieces):
+            windows, offsets = place(np.concatenate([part["length"] for part in run]), capacity)
+            sequence_ids = (used + windows) * pools + key[0].as_py()
+            used += windows.max() + 1
+            for part, start in zip(run, bounds_of(list(map(len, run)))):
+                own = slice(start, start + len(part))
+                data, bounds = utf8(part["ids"])
+                narrow = data.view(vocabulary.id_type)
+                yield (
+                    part.drop_columns(["ids", "lot", "pool"])
+                    .append_column("ids", binary(narrow.astype("<u4"), bounds // narrow.itemsize))
+                    .append_column("sequence_id", pa.array(sequence_ids[own]))
+                    .append_column("offset", pa.array(offsets[own]))
+                )
 
     return (
         texts.mapInArrow(cut, _PIECE)
-        .withColumn("pool", F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(pools)))
+        .withColumn("lot", F.xxhash64("doc_id", "start", "doc_tokens", "ids"))
+        .withColumn("pool", F.pmod("lot", F.lit(pools)))
+        .repartition("pool")
+        .sortWithinPartitions("pool", "lot")
         .groupBy("pool")
         .applyInArrow(pack, f"{_PIECE}, sequence_id long, offset long")
     )
@@ -140,6 +146,21 @@ def closest_fill(lengths: list[int], stock: dict[int, int], room: int) -> Counte
     return counts
 
 
+def _runs(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[list[pa.RecordBatch]]:
+    """Runs of ``size`` pieces, each in parts that are small enough to stay in the cache."""
+    run, room = [], size
+    for batch in batches:
+        while len(batch):
+            taken = min(len(batch), room, _PART_PIECES)
+            run.append(batch[:taken])
+            batch, room = batch[taken:], room - taken
+            if not room:
+                yield run
+                run, room = [], size
+    if run:
+        yield run
+
+
 def _cut(doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray, capacity: int) -> pa.RecordBatch:
     sizes = np.diff(bounds)
     counts = -(-sizes // capacity)
