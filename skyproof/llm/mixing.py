@@ -107,9 +107,10 @@ def mix_sources(docs: DataFrame, weights: DataFrame, settings: MixSettings = Mix
 
     shards = max(1, math.ceil(words / (settings.block_words * settings.shard_blocks)))
     slots = _fill_slots(_draw_counts(streams, shards, settings), settings)
+    # Slots unfold from one row per source, so Spark would take them for small enough to broadcast.
     spans = (
         _cut_into_blocks(documents, settings.block_words)
-        .join(slots, ["stream", "block"])
+        .join(slots.hint("merge"), ["stream", "block"])
         .withColumn("length", F.least("length", F.col("wanted") - F.col("offset")))
         .where(F.col("length") > 0)
         .drop("wanted")
