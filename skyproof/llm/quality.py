@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from skyproof.llm import additive
 from skyproof.llm.additive import AdditiveModel, BoostingSettings
 from skyproof.llm.batches import distinct, ngram_hashes, slices, split_words, utf8
+from skyproof.sources.storage import checkpoint
 
 _BYTE_KINDS = {
     "lower_case": string.ascii_lowercase.encode(),
@@ -93,14 +94,16 @@ def train_classifier(
     Labels other than 0 and 1, or without a document, are ignored. Repeated labels are averaged, and
     documents that share an id count once. Without any example every text scores one half.
     """
-    chosen = (
+    labelled = checkpoint(
         labels.where(F.col("quality").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.avg("quality").alias("label"))
         .join(docs.select("doc_id"), "doc_id", "semi")
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_examples)
     )
+    # A generous filter comes first, so that little more than the sample has to be ranked.
+    lot, generous = F.xxhash64("doc_id"), 1.1 * max_examples + 500
+    likely = labelled.where((lot / 2.0**64 + 0.5) * labelled.count() <= generous)
+    chosen = likely.orderBy(lot).limit(max_examples)
 
     @F.arrow_udf("array<double>")
     def features(texts: pa.Array) -> pa.Array:
