@@ -4,11 +4,13 @@ Every stage takes a session, the documents that its predecessor kept, and the da
 """
 
 import posixpath
+from argparse import ArgumentParser
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyproof.llm import near_duplicates, queries
+from skyproof.session import get_session
 from skyproof.sources import storage
 
 
@@ -61,3 +63,16 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
             storage.write_table(stage(spark, docs, sf_dir), table)
         docs = spark.read.parquet(table)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="folder for the stages' tables; a rerun resumes")
+    options = parser.parse_args()
+    run(get_session(), options.data, options.output)
+
+
+if __name__ == "__main__":
+    main()
