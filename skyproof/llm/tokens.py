@@ -115,6 +115,8 @@ class Encoder:
         if self._vocabulary.splits_at_words:
             kinds = np.frombuffer(data.tobytes().translate(_BYTE_KINDS), np.uint8)
             cuts[:-2] = (kinds[:-1] == _GAP) & (kinds[1:] >= _VISIBLE)
+            # What follows a text's last byte belongs to another text.
+            cuts[bounds - 1] = False
             cuts[1:-1] |= (kinds[:-1] == _LETTER) & (kinds[1:] == _MARK)
         cuts[bounds] = True
         return np.flatnonzero(cuts)
@@ -148,7 +150,7 @@ class Encoder:
         return pa.array([word.ids for word in encoded], _ID_LISTS)
 
     def _as_one_text(self, words: Sequence[str]) -> pa.ListArray:
-        """The same ids at little more than half the cost, told apart again by their offsets."""
+        """The same ids for less work per word, told apart again by their offsets."""
         encoded = self._tokenizer.encode("".join(words), add_special_tokens=False)
         token_starts = np.fromiter(map(itemgetter(0), encoded.offsets), np.int64)
         offsets = token_starts.searchsorted(bounds_of(list(map(len, words))))

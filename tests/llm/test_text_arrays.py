@@ -31,6 +31,7 @@ def encoded(encoder: tokens.Encoder, texts: list) -> list[list[int]]:
 @settings(deadline=None, max_examples=500)
 @given(texts=TEXTS)
 @example(texts=list(ODD_TEXTS))
+@example(texts=["ends in blank lines\n\n", "", "next"])
 def test_remembered_words_give_the_tokenizers_own_ids(named_encoder, texts):
     name, encoder = named_encoder
     assert encoded(encoder, texts) == [token_ids(name, text, 7) for text in texts]
