@@ -8,7 +8,7 @@ with the siblings that look like part of the same article.
 import re
 from collections import Counter
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -52,6 +52,18 @@ _HINT_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _STATE_PREFIXES = ("has-", "with-", "no-", "tag-", "category-")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# A comment, declaration or tag. As in browsers, one that is never closed runs to the end of the
+# page. That keeps matching linear, where the standard library's parser can take quadratic time.
+_MARKUP = re.compile(
+    r"""<!--.*?(?:-->|\Z) | <(?:[!?]|/(?![a-zA-Z]))[^>]*+>?
+    | <(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++ | =\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)>?""",
+    re.DOTALL | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"?|'[^']*+'?|\S*+))?""")
+# Elements whose content is not markup, and what ends each.
+_RAW_ENDS = {tag: re.compile(f"</{tag}", re.I) for tag in ("script", "style", "textarea", "title")}
+_OVERLONG_REFERENCE = re.compile(r"&#\d{20,};?")
+
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 ARTICLE_BONUS = 25
 SIBLING_SHARE = 0.2
@@ -76,9 +88,7 @@ def extract_main_text(pages: DataFrame, html: str = "html", output: str = "text"
 
 def main_text(html: str) -> str:
     """The main text of one page."""
-    page = _Page()
-    page.feed(html)
-    page.close()
+    page = _Page(html)
     for node in page.nodes[1:]:
         node.furniture = node.parent.furniture or (node.furniture and not node.wraps_article)
     blocks = [block for block in page.blocks if not block.node.furniture]
@@ -130,29 +140,41 @@ class _Block:
     link_chars: int
 
 
-class _Page(HTMLParser):
+class _Page:
     """Collects block elements, parents first, and the visible text between their tags."""
 
-    def __init__(self):
-        super().__init__()
+    def __init__(self, html: str):
         self.nodes, self.blocks = [_Node("html")], []
         # For each open element: its tag, the block that it lies in, and whether it is unseen.
         self._stack = [("", self.nodes[0], False)]
         self._open = Counter()
         self._pieces, self._link_chars = [], 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        position = 0
+        while markup := _MARKUP.search(html, position):
+            self._add_text(html[position : markup.start()])
+            position, (slash, tag, attributes) = markup.end(), markup.groups()
+            if slash:
+                self._close(tag.lower())
+            elif tag and (raw_end := _RAW_ENDS.get(tag.lower())) and not attributes.endswith("/"):
+                position = end.start() if (end := raw_end.search(html, position)) else len(html)
+            elif tag:
+                self._start(tag.lower(), attributes)
+        self._add_text(html[position:])
+        self._end_block()
+
+    def _start(self, tag: str, source: str) -> None:
         _, node, unseen = self._stack[-1]
         if tag in _BLOCKS:
             while node.tag == "p" or node.tag in _IMPLIED_ENDS.get(tag, ()):
                 if unseen and any(self._open[name] for name in _UNSEEN):
                     break
-                self.handle_endtag(node.tag)
+                self._close(node.tag)
                 _, node, unseen = self._stack[-1]
             self._end_block()
         if tag in _VOID:
             return
-        attributes = {name: value or "" for name, value in attrs}
+        attributes = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(source)}
         hints = _hints(attributes) | {tag}
         if self._open["article"] or self._open["main"]:
             hints.discard("header")
@@ -164,8 +186,10 @@ class _Page(HTMLParser):
                 node.furniture, node.promising = furniture, bool(hints & _ARTICLE_HINTS)
         self._stack.append((tag, node, unseen or (furniture and tag not in _BLOCKS)))
         self._open[tag] += 1
+        if tag in _UNSEEN and source.endswith("/"):
+            self._close(tag)
 
-    def handle_endtag(self, tag: str) -> None:
+    def _close(self, tag: str) -> None:
         closed = None
         while self._open[tag] and closed != tag:
             if self._stack[-1][0] in _BLOCKS:
@@ -173,19 +197,11 @@ class _Page(HTMLParser):
             closed = self._stack.pop()[0]
             self._open[closed] -= 1
 
-    def handle_data(self, data: str) -> None:
-        if not self._stack[-1][2]:
-            self._pieces.append(data)
+    def _add_text(self, text: str) -> None:
+        if text and not self._stack[-1][2]:
+            self._pieces.append(unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)))
             if self._open["a"]:
-                self._link_chars += len(data.strip())
-
-    def parse_marked_section(self, i: int, report: bool = True) -> int:
-        """Take ``<![...>`` for a comment, as browsers do; the base class raises an error."""
-        return self.parse_bogus_comment(i)
-
-    def close(self) -> None:
-        super().close()
-        self._end_block()
+                self._link_chars += len(self._pieces[-1].strip())
 
     def _add_node(self, tag: str, parent: _Node, classes: str) -> _Node:
         node = _Node(tag, parent, parent.receiver, classes)
