@@ -20,7 +20,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -155,11 +155,9 @@ def write_token_store(
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    weight = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + INDEX_ENTRY.itemsize
-    sizes = storage.checkpoint(texts.select("doc_id", weight.alias("bytes")))
-    documents, total = sizes.agg(F.count("*"), F.sum("bytes")).first()
-    cuts = _shard_cuts(sizes, total or 1, shards or shuffle_partitions(spark))
-    dictionary = _train_dictionary(texts, documents, vocabulary, compression)
+    outline = storage.checkpoint(_outline(texts, compression))
+    cuts = _shard_cuts(outline, shards or shuffle_partitions(spark))
+    dictionary = _train_dictionary(outline, vocabulary, compression)
     encoder = worker_encoder(spark, vocabulary)
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,7 +188,7 @@ def write_token_store(
             file.write(dictionary)
         written = (
             texts.mapInArrow(compress, "shard long, doc_id long, n_tokens long, frame binary")
-            .repartition("shard")
+            .repartitionById(len(cuts) + 1, F.col("shard").cast("int"))
             .sortWithinPartitions("shard", "doc_id", "frame")
             .mapInArrow(write, from_arrow_schema(_SHARD))
         )
@@ -209,20 +207,30 @@ def write_token_store(
     return open_token_store(spark, folder)
 
 
-def _shard_cuts(sizes: DataFrame, total: int, shards: int) -> np.ndarray:
+def _outline(texts: DataFrame, compression: Compression) -> DataFrame:
+    """Every document's ``bytes``, and the ``text`` of about twice as many as the sample needs."""
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    lot = F.xxhash64("doc_id", "text") / 2.0**64 + 0.5
+    drawn = lot * texts.count() < 2 * compression.sample_documents
+    sampled = F.when(drawn & (size <= compression.sample_text_bytes), F.col("text"))
+    weight = (size + INDEX_ENTRY.itemsize).alias("bytes")
+    return texts.select("doc_id", weight, lot.alias("lot"), sampled.alias("text"))
+
+
+def _shard_cuts(outline: DataFrame, shards: int) -> np.ndarray:
     """The last ids of shards of similar size, from about 32 ids per shard, drawn by size."""
+    total = outline.agg(F.sum("bytes")).first()[0] or 1
     chance = F.col("bytes") * (SAMPLES_PER_SHARD * shards / total)
-    drawn = sizes.where(_uniform("doc_id") < chance).select("doc_id").dropna().distinct()
+    drawn = outline.where(F.col("lot") < chance).select("doc_id").dropna().distinct()
     ids = np.sort(drawn.toArrow()["doc_id"].to_numpy())
     return ids[SAMPLES_PER_SHARD - 1 :: SAMPLES_PER_SHARD].copy()
 
 
 def _train_dictionary(
-    texts: DataFrame, documents: int, vocabulary: Vocabulary, compression: Compression
+    outline: DataFrame, vocabulary: Vocabulary, compression: Compression
 ) -> bytes:
-    wanted, draw = compression.sample_documents, _uniform("doc_id", "text")
-    short = texts.where(F.octet_length("text") <= compression.sample_text_bytes)
-    sample = short.where(draw * documents < 2 * wanted).orderBy(draw).limit(wanted).toArrow()
+    drawn = outline.where(F.isnotnull("text")).orderBy("lot")
+    sample = drawn.limit(compression.sample_documents).toArrow()
     if not len(sample):
         return b""
     ids, bounds = Encoder(vocabulary).encode(sample["text"].combine_chunks())
@@ -256,10 +264,6 @@ def _write_shard(uri: str, rows: Iterable[dict], dictionary: bytes) -> dict:
     }
 
 
-def _uniform(*columns: str) -> Column:
-    return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(1 << 53)
-
-
 def _header(dictionary: bytes) -> bytes:
     return MAGIC + hashlib.sha256(dictionary).digest()
 
