@@ -116,10 +116,11 @@ def resolve_label(frame: DataFrame, label: str | None = None) -> DataFrame:
     """``parse_label`` for training, which must not learn from misread labels: they fail it."""
     parsed = parse_label(frame, label)
     suspects = normalize_columns(parsed.where("bad_label"))
-    # A row that cleaning drops anyway, such as a repeated header line, may have any label.
-    if set(MEASUREMENTS) <= set(suspects.columns):
-        suspects = suspects.where(is_usable(suspects))
-    if unreadable := suspects.count():
+    unreadable = suspects.count()
+    if unreadable and set(MEASUREMENTS) <= set(suspects.columns):
+        # A row that cleaning drops anyway, such as a repeated header line, may have any label.
+        unreadable = suspects.where(is_usable(suspects)).count()
+    if unreadable:
         raise ValueError(f"{unreadable} rows have a label that is neither empty, 0 nor 1")
     return parsed.drop("bad_label")
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -53,5 +54,5 @@ def concurrently[T, R](work: Callable[[T], R], items: Collection[T]) -> list[R]:
         return list(map(work, items))
     inherit = inheritable_thread_target(SparkSession.active())
     with ThreadPoolExecutor(len(items)) as threads:
-        futures = [threads.submit(inherit(work), item) for item in items]
+        futures = [threads.submit(copy_context().run, inherit(work), item) for item in items]
     return [future.result() for future in futures]

@@ -83,14 +83,14 @@ class BatchStore:
             return small_table(self._spark, [], self._schemas[table])
         return self._spark.read.schema(self._schemas[table]).parquet(*paths)
 
-    def apply(self, progress: Mapping[str, object] = {}, **changes: Rewrite | Append) -> None:
+    def apply(self, progress: Mapping | None = None, **changes: Rewrite | Append) -> None:
         """Change partitions of the named tables and add to the ``progress``, all or nothing."""
         version = _version_name(len(self))
         with storage.publishing(self._spark, posixpath.join(self._folder, version)) as draft:
             held = concurrently(lambda t: self._write(t, changes[t], draft, version), changes)
             manifest = {
                 "batches": len(self) + 1,
-                "progress": {**self.progress, **progress},
+                "progress": {**self.progress, **(progress or {})},
                 "tables": self._states[-1]["tables"] | dict(zip(changes, held, strict=True)),
             }
             storage.write_json(self._spark, posixpath.join(draft, _MANIFEST), manifest)
