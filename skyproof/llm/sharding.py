@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyproof.operators.joins import look_up
+from skyproof.session import shuffle_partitions
 from skyproof.sources import storage
 
 KEY_BITS, ROW_BITS = 38, 24
@@ -90,9 +91,11 @@ def write_shards(rows: DataFrame, folder: str, key: str, payload: str, max_bytes
     """Write one Parquet file per shard, and the directory, to a new folder."""
     spark = rows.sparkSession
     directory = build_directory(rows, key, payload, max_bytes)
-    assigned = directory.assign(rows)
+    assigned, tasks = directory.assign(rows), shuffle_partitions(spark)
+    # Shard numbers are mostly consecutive, so dealing them in turn is more even than hashing them.
+    dealt = assigned.repartitionById(tasks, (F.col("shard") % tasks).cast("int"))
     with storage.publishing(spark, folder) as draft:
-        in_order = assigned.repartition("shard").sortWithinPartitions("shard", key)
+        in_order = dealt.sortWithinPartitions("shard", key)
         in_order.write.parquet(posixpath.join(draft, "rows"), partitionBy="shard")
         directory.shards().write.parquet(posixpath.join(draft, "directory"))
         layout = {"key": key, "max_bytes": max_bytes, "schema": assigned.schema.jsonValue()}
