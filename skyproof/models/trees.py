@@ -32,8 +32,9 @@ def find_leaves(splits: Sequence[Split], columns: np.ndarray) -> np.ndarray:
     leaf_type = np.min_scalar_type(len(splits)).type
     leaves = np.zeros(columns.shape[1], leaf_type)
     for new_leaf, (leaf, feature_no, limit) in enumerate(splits, 1):
-        moves = (leaves == leaf) & (columns[feature_no] > limit)
-        np.maximum(leaves, moves * leaf_type(new_leaf), out=leaves)
+        moves = columns[feature_no] > limit
+        moves &= leaves == leaf
+        np.maximum(leaves, moves.view(np.uint8) * leaf_type(new_leaf), out=leaves)
     return leaves
 
 
