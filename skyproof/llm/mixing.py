@@ -60,7 +60,8 @@ class Mix:
     def texts(self, docs: DataFrame) -> DataFrame:
         """The rows of ``docs``, once for each epoch in which the mix takes any of their words.
 
-        Where only some of a document's blocks were drawn, ``text`` is cut to their words.
+        Where only some of a document's blocks were drawn, ``text`` is cut to their words. Rows
+        that agree in id, source and text all get the other columns of one of them.
         """
         passages = F.sort_array(F.collect_list(F.struct("start", "length")))
         takes = (
