@@ -25,7 +25,7 @@ def exact_ratio(threshold: float) -> Fraction:
     return Fraction(threshold).limit_denominator(1_000_000)
 
 
-def length_partition(size: Column, threshold: float) -> Column:
+def length_partition(size: Column, threshold: float | Fraction) -> Column:
     """A partition by set size, such that linked sets lie in the same one or in neighbours."""
     width = 1e-6 - math.log(threshold)
     return F.floor(F.ln(F.greatest(size, F.lit(1))) / width)
@@ -77,28 +77,9 @@ def links_between_groups(sets: DataFrame, threshold: float) -> DataFrame:
         .agg(F.max_by("group", "count").alias("largest"), F.count("*").alias("groups"))
         .where(F.col("groups") > 1)
     )
-    contested = look_up(postings, largest, "item", "id")
-
-    # Of two linked sets, the smaller must have enough left even for a partner of its own size.
-    leads = _enough(F.col("rest"), 2 * F.col("size"), ratio)
-    posting = F.struct("id", "group", "size", "rest")
-    cell = F.xxhash64("item", "partition", "leads").alias("cell")
-    everyone = contested.withColumns(
-        {"partition": length_partition(F.col("size"), threshold), "leads": leads}
-    ).select(cell, "id", posting.alias("x"))
-    smallest_partner = F.floor(F.col("size") * float(ratio))
-    largest_partner = F.ceil(F.col("rest") * float(1 + 1 / ratio)) - F.col("size")
-    reach = (length_partition(size, threshold) for size in (smallest_partner, largest_partner))
-    outsiders = (
-        contested.where(F.col("group") != F.col("largest"))
-        .withColumn("partition", F.explode(F.sequence(*reach)))
-        .withColumn("leads", F.explode(F.array_distinct(F.array(F.lit(True), ~leads))))
-        .select(cell, posting.alias("y"))
-    )
-    met = join_salted(everyone, with_salts(outsiders, everyone, "cell", "id"), "cell", "id")
-    possible = _enough(F.least("x.rest", "y.rest"), F.col("x.size") + F.col("y.size"), ratio)
+    met = _meetings(look_up(postings, largest, "item", "id"), ratio)
     low, high = F.least("x", "y"), F.greatest("x", "y")
-    pairs = met.where((F.col("x.group") != F.col("y.group")) & possible).select(
+    pairs = met.select(
         low["id"].alias("a"),
         high["id"].alias("b"),
         low["group"].alias("group_a"),
@@ -180,6 +161,40 @@ def _prefix_postings(sets: DataFrame, ratio: Fraction) -> DataFrame:
     )
 
 
+def _meetings(postings: DataFrame, ratio: Fraction) -> DataFrame:
+    """Postings ``x`` and ``y`` of one item and different groups whose sets may still be linked.
+
+    Postings are filed in cells by item, by length partition, and by whether they *lead*: of two
+    linked sets, the smaller must have enough items left even for a partner of its own size. Only
+    postings outside the item's ``largest`` group visit cells, and only cells where the smallest
+    set could match them. A crowd of sets that all just miss each other therefore makes no pairs.
+    """
+    size, rest = F.col("size"), F.col("rest")
+    leads, posting = _enough(rest, 2 * size, ratio), F.struct("id", "group", "size", "rest")
+    cell = F.xxhash64("item", "partition", "leads").alias("cell")
+    filed = postings.withColumns(
+        {"partition": length_partition(size, ratio), "leads": leads}
+    ).select(cell, "id", posting.alias("x"))
+    cells = filed.groupBy("cell").agg(F.min("x.size").alias("smallest"), salts_used("id"))
+
+    partner_sizes = F.floor(size * float(ratio)), F.ceil(rest * float(1 + 1 / ratio)) - size
+    reach = F.sequence(*(length_partition(bound, ratio) for bound in partner_sizes))
+    visitors = (
+        postings.where(F.col("group") != F.col("largest"))
+        .withColumn("partition", F.explode(reach))
+        .withColumn("leads", F.explode(F.array_distinct(F.array(F.lit(True), ~leads))))
+        .select(cell, "id", posting.alias("y"))
+    )
+    admitted = (
+        look_up(visitors, cells.withColumnRenamed("salts", "filed_salts"), "cell", "id")
+        .where(_enough(F.col("y.rest"), F.col("y.size") + F.col("smallest"), ratio))
+        .select("cell", "y", F.col("filed_salts").alias("salts"))
+    )
+    possible = _enough(F.least("x.rest", "y.rest"), F.col("x.size") + F.col("y.size"), ratio)
+    strangers = F.col("x.group") != F.col("y.group")
+    return join_salted(filed, admitted, "cell", "id").where(strangers & possible)
+
+
 def _simplified(edges: DataFrame) -> DataFrame:
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     return checkpoint(ordered.where(F.col("a") != F.col("b")).distinct())
