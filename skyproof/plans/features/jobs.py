@@ -6,6 +6,8 @@ are 0.
 
 import posixpath
 from collections.abc import Sequence
+from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +17,7 @@ from skyproof.columns import FEATURES, IDENTIFIERS, LABEL, MEASUREMENTS, PHASE_F
 from skyproof.incremental.features import FeatureTable
 from skyproof.operators import cleaning, features, runs
 from skyproof.plans.inputs import output_folder, training_readings
+from skyproof.session import concurrently
 from skyproof.sources.feature_tables import FeatureTables
 from skyproof.sources.storage import checkpoint, workspace, write_table
 from skyproof.sources.tables import newest_release, read_table
@@ -110,9 +113,10 @@ def feature_tables(train: DataFrame, test: DataFrame) -> FeatureTables:
 
     The training set's label becomes ``spoofed``; any label of the test set is removed.
     """
-    train_features, phase_limit = features.fit_features(cleaning.resolve_label(train), store=True)
-    test_features = features.finish(features.derive(cleaning.drop_labels(test)), phase_limit)
-    return FeatureTables(train_features, test_features, phase_limit)
+    fit_train = partial(features.fit_features, cleaning.resolve_label(train), store=True)
+    derive_test = partial(features.derive, cleaning.drop_labels(test))
+    (fitted, phase_limit), derived = concurrently(call, [fit_train, derive_test])
+    return FeatureTables(fitted, features.finish(derived, phase_limit), phase_limit)
 
 
 @workspace()
