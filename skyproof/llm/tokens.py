@@ -136,6 +136,8 @@ class Encoder:
         new_ids = [*map(self._one_by_one, _runs(alone)), *map(self._as_one_text, _runs(joined))]
         self._words = pa.concat_arrays([self._words, alone, joined])
         self._ids = pa.concat_arrays([self._ids, *new_ids])
+        # The allocator would otherwise hold on to the outgrown arrays.
+        pa.default_memory_pool().release_unused()
         return self._ids.take(places)
 
     def _is_joinable(self, words: pa.Array) -> np.ndarray:
