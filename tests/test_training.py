@@ -1,5 +1,6 @@
 """Training with the release settings, and the studies, judged by held-out accuracy."""
 
+from itertools import count
 from random import Random
 
 import numpy as np
@@ -133,12 +134,13 @@ def test_earlier_readings_of_one_class_give_no_candidate(spark, tmp_path):
     assert step.candidate_confidence is step.candidate_threshold is step.candidate_f1 is None
 
 
-def test_training_copes_with_awkward_and_skewed_tables_and_leaves_no_stages(spark, tmp_path):
+def test_training_copes_with_awkward_tables_and_leaves_no_stages(spark, tmp_path, monkeypatch):
     data_dir = write_awkward_tables(tmp_path)
-    scratch = storage.children(spark, storage.shared_folder(spark))
+    scratch, numbers = tmp_path / "scratch", count()
+    monkeypatch.setattr(storage, "new_folder", lambda *_: str(scratch / str(next(numbers))))
     with blocks_of(spark, 16):
         table = jobs.train_detector(spark, data_dir, str(tmp_path / "run"), QUICK).toPandas()
-    assert storage.children(spark, storage.shared_folder(spark)) == scratch
+    assert next(numbers) > 0 and not storage.children(spark, str(scratch))
     assert table.row_id.is_unique and len(table) == training_readings(spark, data_dir).count()
     assert table.proba.between(0, 1).all() and table.anomaly.between(-1, 0, "left").all()
 
