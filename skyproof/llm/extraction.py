@@ -40,14 +40,24 @@ _IMPLIED_ENDS = {
     "th": ("td", "th"),
     "tr": ("td", "th", "tr"),
 }
-# Words of a class, id or role that mark page furniture, and those that mark the article.
-_FURNITURE_HINTS = _names(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright footer header masthead menu modal "
-    "nav navbar navigation newsletter notice pagination popup promo related share sidebar social "
-    "sponsor sponsored subscribe"
+# Words of a class, id or role that mark page furniture. Those of the layout are also found on
+# elements that wrap the whole page, as in "sidebar-left".
+_LAYOUT_HINTS = _names("footer header menu nav navbar navigation sidebar")
+_FURNITURE_HINTS = _LAYOUT_HINTS | _names(
+    "ad ads advert advertisement advertising adverts alertdialog banner breadcrumb breadcrumbs "
+    "comment commentlist comments complementary consent contentinfo cookie cookies copyright "
+    "dialog disqus gdpr masthead modal newsletter notice pager pagination popup promo related "
+    "replies reply respond share signup social sponsor sponsored subscribe toolbar topbar"
+)
+# Words that name the article itself, and those that name the region around it.
+_ARTICLE_HINTS = _names("article entry post story")
+_CONTENT_HINTS = _ARTICLE_HINTS | _names("content main")
+# Headings of reader comments in English, German, French and Spanish.
+_COMMENTS_HEADING = re.compile(
+    r"[\d\W]*+(?:reader |leave a )?"
+    r"(?:comments?|reply|replies|responses|kommentare?|commentaires?|comentarios?)[\d\W]*+",
+    re.IGNORECASE,
 )
-_ARTICLE_HINTS = _names("article content entry main post story")
 _HINT_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _STATE_PREFIXES = ("has-", "with-", "no-", "tag-", "category-")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -89,8 +99,7 @@ def extract_main_text(pages: DataFrame, html: str = "html", output: str = "text"
 def main_text(html: str) -> str:
     """The main text of one page."""
     page = _Page(html)
-    for node in page.nodes[1:]:
-        node.furniture = node.parent.furniture or (node.furniture and not node.wraps_article)
+    _settle_furniture(page.nodes)
     blocks = [block for block in page.blocks if not block.node.furniture]
     if not blocks:
         return ""
@@ -107,23 +116,36 @@ def main_text(html: str) -> str:
 
 @dataclass(eq=False, repr=False)
 class _Node:
-    """A block element. ``container`` is the nearest ancestor that can receive points."""
+    """A block element. ``container`` is the nearest ancestor that can receive points.
+
+    Furniture that ``may_wrap`` is named only like a part of the layout. ``lead`` is the tag of the
+    element's first text, and ``has_headline`` says whether any of its text is an ``h1``.
+    """
 
     tag: str
     parent: "_Node | None" = None
     container: "_Node | None" = None
     classes: str = ""
     furniture: bool = False
+    may_wrap: bool = False
     promising: bool = False
+    in_article: bool = False
     wraps_article: bool = False
+    has_headline: bool = False
+    lead: str = ""
     points: float = 0.0
     chars: int = 0
+    heading_chars: int = 0
     link_chars: int = 0
 
     @property
     def receiver(self) -> "_Node":
         return self if self.tag in _CONTAINERS else self.container
 
+    @property
+    def is_whole_article(self) -> bool:
+        return self.tag == "article" and self.has_headline and self.chars > self.heading_chars
+
     @property
     def link_density(self) -> float:
         return self.link_chars / max(self.chars, 1)
@@ -175,16 +197,17 @@ class _Page:
         if tag in _VOID:
             return
         attributes = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(source)}
-        hints = _hints(attributes) | {tag}
-        if self._open["article"] or self._open["main"]:
-            hints.discard("header")
-        furniture = bool(hints & _FURNITURE_HINTS) or (tag in _FURNITURE and tag in hints)
+        # A heading's id repeats its words, and classes in code name its syntax.
+        if tag in _HEADINGS:
+            attributes.pop("id", None)
+        named = tag not in ("html", "body") and not self._open["pre"] and not self._open["code"]
+        hints = _hints(attributes) if named else set()
         unseen = unseen or tag in _UNSEEN or _is_hidden(attributes)
         if tag in _BLOCKS:
-            node = self._add_node(tag, node, attributes.get("class", ""))
-            if tag not in ("html", "body"):
-                node.furniture, node.promising = furniture, bool(hints & _ARTICLE_HINTS)
-        self._stack.append((tag, node, unseen or (furniture and tag not in _BLOCKS)))
+            node = self._add_node(tag, node, attributes, hints)
+        elif hints & _FURNITURE_HINTS:
+            unseen = True
+        self._stack.append((tag, node, unseen))
         self._open[tag] += 1
         if tag in _UNSEEN and source.endswith("/"):
             self._close(tag)
@@ -203,20 +226,31 @@ class _Page:
             if self._open["a"]:
                 self._link_chars += len(self._pieces[-1].strip())
 
-    def _add_node(self, tag: str, parent: _Node, classes: str) -> _Node:
-        node = _Node(tag, parent, parent.receiver, classes)
+    def _add_node(self, tag: str, parent: _Node, attributes: dict, hints: set[str]) -> _Node:
+        node = _Node(tag, parent, parent.receiver, attributes.get("class", ""))
         self.nodes.append(node)
+        is_main = "main" in (tag, attributes.get("role"))
+        node.promising = tag in _CONTENT_HINTS or bool(hints & _CONTENT_HINTS)
+        node.in_article = parent.in_article or is_main or bool({tag, *hints} & _ARTICLE_HINTS)
+        marks = (hints & _FURNITURE_HINTS) | ({tag} & _FURNITURE)
+        if node.in_article:
+            marks.discard("header")
+        node.furniture = bool(marks)
+        node.may_wrap = marks == {"form"} or (marks <= _LAYOUT_HINTS and tag not in _FURNITURE)
         # Whatever surrounds the page's own article is layout, whichever name it bears.
-        if tag == "main" or (tag == "h1" and self._open["article"]):
-            wrapper = node
-            while wrapper and not wrapper.wraps_article:
-                wrapper.wraps_article = True
-                wrapper = wrapper.parent
+        if is_main or (tag == "h1" and self._open["article"]):
+            _mark_wrappers(node)
         return node
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            self.blocks.append(_Block(self._stack[-1][1], text, min(self._link_chars, len(text))))
+            node = opened = self._stack[-1][1]
+            self.blocks.append(_Block(node, text, min(self._link_chars, len(text))))
+            opens_section = node.tag in _HEADINGS and node.tag != "h1" and not node.parent.lead
+            if opens_section and _COMMENTS_HEADING.fullmatch(text):
+                node.parent.furniture, node.parent.may_wrap = True, False
+            while opened and not opened.lead:
+                opened.lead, opened = node.tag, opened.parent
         self._pieces, self._link_chars = [], 0
 
 
@@ -230,11 +264,41 @@ def _is_hidden(attributes: dict[str, str]) -> bool:
     return "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
 
 
+def _mark_wrappers(node: _Node | None) -> None:
+    while node and not node.wraps_article:
+        node.wraps_article, node = True, node.parent
+
+
+def _settle_furniture(nodes: list[_Node]) -> None:
+    """Spread ``furniture`` downwards, sparing layout that holds the only sign of an article."""
+    covered, beyond_forms, lost = set(), set(), set()
+    for node in nodes[1:]:
+        if node.furniture or node.parent in covered:
+            covered.add(node)
+        if (node.furniture and node.tag != "form") or node.parent in beyond_forms:
+            beyond_forms.add(node)
+        if (node.furniture and not node.may_wrap) or node.parent in lost:
+            lost.add(node)
+
+    def is_sign(node: _Node) -> bool:
+        if node.tag == "article" or (node.promising and node.lead == "h1"):
+            return node not in lost
+        return (node.tag == "h1" or node.promising) and node not in beyond_forms
+
+    signs = [node for node in nodes if node.lead and is_sign(node)]
+    if covered.issuperset(signs):
+        for sign in signs:
+            _mark_wrappers(sign.parent)
+    for node in nodes[1:]:
+        node.furniture = node.parent.furniture or (node.furniture and not node.wraps_article)
+
+
 def _score(nodes: list[_Node], blocks: list[_Block]) -> None:
     for block in blocks:
         chars = len(block.text)
         block.node.chars += chars
         block.node.link_chars += block.link_chars
+        block.node.has_headline = block.node.tag == "h1"
         points = min(chars / 25, 1) + min(chars / 100, 3) + block.text.count(",")
         ancestor = block.node.receiver
         for share in ANCESTOR_SHARES:
@@ -244,27 +308,47 @@ def _score(nodes: list[_Node], blocks: list[_Block]) -> None:
     for node in reversed(nodes[1:]):
         node.parent.chars += node.chars
         node.parent.link_chars += node.link_chars
+        node.parent.has_headline |= node.has_headline
+        if node.tag in _HEADINGS:
+            node.parent.heading_chars += node.chars
 
 
 def _best_container(nodes: list[_Node]) -> _Node:
-    """The highest score, widened to the article around it and to ancestors that add no text."""
+    """The highest score, widened to the article around it and to ancestors that add only headings.
+
+    Where an ``article`` has a headline and a body, nothing outside it competes, however long.
+    """
+    declared = set()
+    for node in nodes:
+        if node.parent in declared or node.is_whole_article:
+            declared.add(node)
     containers = (node for node in nodes if node.chars and node.tag in _CONTAINERS)
-    best = ancestor = max(containers, key=lambda node: node.score)
+    best = ancestor = max(containers, key=lambda node: (node in declared, node.score))
     while ancestor := ancestor.parent:
-        if ancestor.tag == "article" or ancestor.chars == best.chars:
+        adds_no_body = ancestor.chars - ancestor.heading_chars == best.chars
+        if ancestor.tag == "article" or (adds_no_body and best.tag != "article"):
             ancestor.points = max(ancestor.points, best.points)
+            ancestor.promising |= best.promising
             best = ancestor
     return best
 
 
 def _belongs_with(sibling: _Node, best: _Node) -> bool:
+    if best.is_whole_article:
+        return False
+    if sibling.has_headline and sibling.in_article and not best.has_headline:
+        return True
     if sibling.link_density >= 0.25:
         return False
     if best.tag != "article" and sibling.tag not in _CONTAINERS:
         return True
-    alike = (sibling.tag, sibling.classes) == (best.tag, best.classes)
-    named_alike = alike and (bool(best.classes) or best.tag == "section")
-    return named_alike or sibling.points >= max(10, SIBLING_SHARE * best.points)
+    if (sibling.tag, sibling.classes) == (best.tag, best.classes):
+        headed_alike = best.lead in _HEADINGS and sibling.lead == best.lead
+        if best.classes or best.tag == "section" or headed_alike:
+            return True
+    if best.has_headline and best.promising and not sibling.promising:
+        return False
+    return sibling.points >= max(10, SIBLING_SHARE * best.points)
 
 
 def _is_menu(node: _Node) -> bool:
