@@ -85,7 +85,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     Files are streamed, so they may be of any size. Whole records are not shuffled. Segments, found
     in a second pass, are grouped by their origin wherever they lie, put in order, and checked
     against the total length. The ``payload`` is without HTTP headers and chunk framing, and its
-    ``payload_digest`` is computed anew; a revisit has no payload and the digest that it states.
+    ``payload_digest`` is computed anew; a revisit has no payload and the SHA-1 that it states.
 
     Damage is reported, never dropped. ``status`` is ``ok``, ``missing_segment``,
     ``length_mismatch``, ``broken_chunks``, ``digest_mismatch``, or ``unreadable`` for the rest of
@@ -127,7 +127,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     return records.select(
         fields["warc-record-id"].alias("record_id"),
         fields["warc-type"].alias("record_type"),
-        fields["warc-target-uri"].alias("url"),
+        # WARC 1.0 puts the address in angle brackets.
+        F.regexp_replace(fields["warc-target-uri"], "^<(.*)>$", "$1").alias("url"),
         "*",
     )
 
@@ -240,17 +241,19 @@ def _reassemble(segments: Iterable[dict]) -> Iterator[dict]:
 
 def _decode(file: str, fields: dict[str, str], block: bytes | None) -> dict:
     record = {"file": file, "fields": fields}
-    algorithm, _, stated = fields.get("warc-payload-digest", "").partition(":")
+    stated = warc_format.bare_digest(fields.get("warc-payload-digest", ""))
     if block is None:
         return record | {"status": "unreadable"}
     if fields.get("warc-type") == "revisit":
         return record | {"payload_digest": stated, "status": "ok"}
     is_http = fields.get("content-type", "").startswith("application/http")
-    payload = warc_format.http_payload(block) if is_http else block
+    as_sent, payload = warc_format.http_body(block) if is_http else (block, block)
     if payload is None:
         return record | {"status": "broken_chunks"}
     digest = warc_format.payload_digest(payload)
-    status = "digest_mismatch" if algorithm == "sha1" and stated.upper() != digest else "ok"
+    # Many crawlers take the digest of a body with its chunk framing.
+    agrees = stated in (None, digest) or stated == warc_format.payload_digest(as_sent)
+    status = "ok" if agrees else "digest_mismatch"
     return record | {"payload": payload, "payload_digest": digest, "status": status}
 
 

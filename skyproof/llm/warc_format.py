@@ -13,6 +13,9 @@ CRLF = b"\r\n"
 DAMAGE = (ValueError, EOFError, gzip.BadGzipFile, zlib.error)
 # The fields that a continuation record repeats from the first segment.
 _REPEATED_FIELDS = ("WARC-Date", "WARC-Target-URI")
+_READ_BYTES = 16 << 20
+# Some servers end the lines of their head in a bare line feed.
+_END_OF_HEAD = re.compile(rb"\n\r?\n")
 _CHUNK_HEAD = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 _CHUNKED = re.compile(rb"^transfer-encoding:[^\r\n]*\bchunked[ \t]*\r?$", re.I | re.M)
 
@@ -22,6 +25,15 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
+def bare_digest(stated: str) -> str | None:
+    """A stated SHA-1, in base32 or hexadecimal, as ``payload_digest`` gives it; else None."""
+    algorithm, _, value = stated.upper().partition(":")
+    if algorithm not in ("SHA1", "SHA-1"):
+        return None
+    is_hex = re.fullmatch("[0-9A-F]{40}", value)
+    return base64.b32encode(bytes.fromhex(value)).decode() if is_hex else value
+
+
 def encode_record(fields: Mapping[str, object], block: bytes) -> bytes:
     """One record. Null fields are left out, and line breaks in values are percent-encoded."""
     named = {**fields, "Content-Length": len(block)}
@@ -65,9 +77,9 @@ def read_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
                 name = name.lower()
                 fields[name] = value.strip()
         length = fields.get("content-length", "")
-        if not length.isdecimal() or len(block := stream.read(int(length))) < int(length):
-            raise ValueError("A record has no length or is cut off")
-        yield fields, block
+        if not length.isdecimal():
+            raise ValueError("A record has no length")
+        yield fields, _read_block(stream, int(length))
 
 
 def encode_chunks(payload: bytes, size: int) -> bytes:
@@ -90,7 +102,21 @@ def decode_chunks(body: bytes) -> bytes | None:
     return None
 
 
-def http_payload(block: bytes) -> bytes | None:
-    """The body of an HTTP message without its transfer framing; None if that is broken."""
-    head, _, body = block.partition(CRLF + CRLF)
-    return decode_chunks(body) if _CHUNKED.search(head) else body
+def http_body(block: bytes) -> tuple[bytes, bytes | None]:
+    """The body of an HTTP message as sent, and without transfer framing; None if that is broken."""
+    end = _END_OF_HEAD.search(block)
+    if not end:
+        return b"", b""
+    body = block[end.end() :]
+    return body, decode_chunks(body) if _CHUNKED.search(block, 0, end.start()) else body
+
+
+def _read_block(stream: BinaryIO, length: int) -> bytes:
+    """Read in steps, so that a damaged length reserves no more memory than the file has bytes."""
+    parts = []
+    while length:
+        parts.append(stream.read(min(length, _READ_BYTES)))
+        if not parts[-1]:
+            raise ValueError("A record is cut off")
+        length -= len(parts[-1])
+    return b"".join(parts)

@@ -107,6 +107,32 @@ def test_damage_is_reported_record_by_record(spark, tmp_path):
     ]
 
 
+def test_the_habits_of_other_crawlers_are_no_damage(spark, tmp_path):
+    payload = b"one\r\n\r\ntwo"
+    framed = warc_format.encode_chunks(payload, 4)
+    plain = b"HTTP/1.1 200 OK\r\n\r\n" + payload
+    chunked = b"HTTP/1.1 200 OK\nTransfer-Encoding: chunked\n\n" + framed
+    habits = {
+        "<brackets>": (plain, None),
+        "framed digest": (chunked, f"sha1:{digest(framed)}"),
+        "hexadecimal": (plain, f"SHA-1:{hashlib.sha1(payload).hexdigest()}"),
+        "line feeds": (b"HTTP/1.0 200 OK\nServer: old\n\n" + payload, None),
+    }
+    with (tmp_path / "other.warc").open("wb") as file:
+        for url, (block, stated) in habits.items():
+            fields = {"WARC-Target-URI": url, "Content-Type": "application/http"}
+            file.write(warc_format.encode_record(fields | {"WARC-Payload-Digest": stated}, block))
+    read = rows_of(warc.read_archives(spark, str(tmp_path)), "url", "status", "payload")
+    assert read == [(url.strip("<>"), "ok", payload) for url in habits]
+
+
+@pytest.mark.parametrize("length", [10**14, 10**30])
+def test_an_absurd_length_is_damage_and_reserves_no_memory(tmp_path, length):
+    (tmp_path / "cut.warc").write_bytes(b"WARC/1.1\r\nContent-Length: %d\r\n\r\nshort" % length)
+    with (tmp_path / "cut.warc").open("rb") as file, pytest.raises(ValueError, match="cut off"):
+        list(warc_format.read_records(file))
+
+
 def test_a_lost_or_repeated_attempt_leaves_one_whole_output(tmp_path):
     def attempt(content: bytes, lost: bool = False) -> None:
         with files.committing((tmp_path / "part").as_uri()) as draft:
