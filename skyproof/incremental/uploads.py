@@ -54,7 +54,8 @@ class CurrentCaptures(DailyTable):
     """The readings of only the latest accepted upload of each capture.
 
     Readings are partitioned by the batch that brought them. A new batch adds its own partition and
-    rewrites those that hold an upload it replaces. Order and size of the batches do not matter.
+    rewrites those that hold an upload it replaces. Only the earlier uploads of its own captures are
+    regrouped. Order and size of the batches do not matter.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -97,9 +98,11 @@ class CurrentCaptures(DailyTable):
         arrived = chunks.where(F.col("chunk_no") == 0).select(
             *FILE_COLUMNS, F.lit(batch_no).alias("batch_no")
         )
+        touched = broadcast_if_small(arrived.select(*CAPTURE))
         changes = broadcast_if_small(
             self._store.read("uploads")
-            .union(arrived)
+            .join(touched, CAPTURE, "left_semi")
+            .unionByName(arrived)
             .groupBy(*CAPTURE)
             .agg(
                 _latest_upload().alias("new"),
