@@ -7,6 +7,7 @@ with the siblings that look like part of the same article.
 
 import re
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
 from html import unescape
 
@@ -49,9 +50,10 @@ _FURNITURE_HINTS = _LAYOUT_HINTS | _names(
     "dialog disqus gdpr masthead modal newsletter notice pager pagination popup promo related "
     "replies reply respond share signup social sponsor sponsored subscribe toolbar topbar"
 )
-# Words that name the article itself, and those that name the region around it.
+# Words that name the article itself, the region around it, and the whole page.
 _ARTICLE_HINTS = _names("article entry post story")
 _CONTENT_HINTS = _ARTICLE_HINTS | _names("content main")
+_PAGE_HINTS = _names("layout page single site template")
 # Headings of reader comments in English, German, French and Spanish.
 _COMMENTS_HEADING = re.compile(
     r"[\d\W]*+(?:reader |leave a )?"
@@ -99,7 +101,7 @@ def extract_main_text(pages: DataFrame, html: str = "html", output: str = "text"
 def main_text(html: str) -> str:
     """The main text of one page."""
     page = _Page(html)
-    _settle_furniture(page.nodes)
+    _settle_furniture(page.nodes, page.blocks)
     blocks = [block for block in page.blocks if not block.node.furniture]
     if not blocks:
         return ""
@@ -142,6 +144,10 @@ class _Node:
     def receiver(self) -> "_Node":
         return self if self.tag in _CONTAINERS else self.container
 
+    @property
+    def looks_like_article(self) -> bool:
+        return self.tag == "article" or (self.promising and self.lead == "h1")
+
     @property
     def is_whole_article(self) -> bool:
         return self.tag == "article" and self.has_headline and self.chars > self.heading_chars
@@ -231,14 +237,15 @@ class _Page:
         self.nodes.append(node)
         is_main = "main" in (tag, attributes.get("role"))
         node.promising = tag in _CONTENT_HINTS or bool(hints & _CONTENT_HINTS)
-        node.in_article = parent.in_article or is_main or bool({tag, *hints} & _ARTICLE_HINTS)
+        named_article = bool(hints & _ARTICLE_HINTS) and not hints & _PAGE_HINTS
+        node.in_article = parent.in_article or is_main or tag == "article" or named_article
         marks = (hints & _FURNITURE_HINTS) | ({tag} & _FURNITURE)
         if node.in_article:
             marks.discard("header")
         node.furniture = bool(marks)
         node.may_wrap = marks == {"form"} or (marks <= _LAYOUT_HINTS and tag not in _FURNITURE)
-        # Whatever surrounds the page's own article is layout, whichever name it bears.
-        if is_main or (tag == "h1" and self._open["article"]):
+        # Whatever surrounds the page's main part is layout, whichever name it bears.
+        if is_main:
             _mark_wrappers(node)
         return node
 
@@ -269,30 +276,49 @@ def _mark_wrappers(node: _Node | None) -> None:
         node.wraps_article, node = True, node.parent
 
 
-def _settle_furniture(nodes: list[_Node]) -> None:
-    """Spread ``furniture`` downwards, sparing layout that holds the only sign of an article."""
-    covered, beyond_forms, lost = set(), set(), set()
-    for node in nodes[1:]:
-        if node.furniture or node.parent in covered:
-            covered.add(node)
-        if (node.furniture and node.tag != "form") or node.parent in beyond_forms:
-            beyond_forms.add(node)
-        if (node.furniture and not node.may_wrap) or node.parent in lost:
-            lost.add(node)
-
-    def is_sign(node: _Node) -> bool:
-        if node.tag == "article" or (node.promising and node.lead == "h1"):
-            return node not in lost
-        return (node.tag == "h1" or node.promising) and node not in beyond_forms
-
-    signs = [node for node in nodes if node.lead and is_sign(node)]
-    if covered.issuperset(signs):
-        for sign in signs:
-            _mark_wrappers(sign.parent)
+def _settle_furniture(nodes: list[_Node], blocks: list[_Block]) -> None:
+    """Spread ``furniture`` downwards, sparing what merely wraps the article."""
+    for article in _wrapped_articles(nodes, blocks):
+        _mark_wrappers(article)
     for node in nodes[1:]:
         node.furniture = node.parent.furniture or (node.furniture and not node.wraps_article)
 
 
+def _wrapped_articles(nodes: list[_Node], blocks: list[_Block]) -> list[_Node]:
+    """If no article is in view: those inside furniture that outweigh all the text in view."""
+    covered = _subtrees(nodes, lambda node: node.furniture)
+    prose, in_view = Counter(), Counter()
+    for block in blocks:
+        prose[block.node] += len(block.text) - block.link_chars
+        if block.node not in covered:
+            in_view[block.node] = prose[block.node]
+    for node in reversed(nodes[1:]):
+        prose[node.parent] += prose[node]
+        in_view[node.parent] += in_view[node]
+    if any(in_view[node] and node.looks_like_article for node in nodes):
+        return []
+
+    beyond_layout = _subtrees(nodes, lambda node: node.furniture and not node.may_wrap)
+    beyond_forms = _subtrees(nodes, lambda node: node.furniture and node.tag != "form")
+
+    def convinces(node: _Node) -> bool:
+        if node in beyond_layout:
+            return (node.tag, node.lead) == ("article", "h1")
+        if node in beyond_forms:
+            return node.looks_like_article
+        return node.promising or node.lead == "h1"
+
+    return [node for node in covered if prose[node] > in_view[nodes[0]] and convinces(node)]
+
+
+def _subtrees(nodes: list[_Node], is_root: Callable[[_Node], bool]) -> set[_Node]:
+    members = set()
+    for node in nodes:
+        if node.parent in members or is_root(node):
+            members.add(node)
+    return members
+
+
 def _score(nodes: list[_Node], blocks: list[_Block]) -> None:
     for block in blocks:
         chars = len(block.text)
@@ -318,10 +344,7 @@ def _best_container(nodes: list[_Node]) -> _Node:
 
     Where an ``article`` has a headline and a body, nothing outside it competes, however long.
     """
-    declared = set()
-    for node in nodes:
-        if node.parent in declared or node.is_whole_article:
-            declared.add(node)
+    declared = _subtrees(nodes, lambda node: node.is_whole_article)
     containers = (node for node in nodes if node.chars and node.tag in _CONTAINERS)
     best = ancestor = max(containers, key=lambda node: (node in declared, node.score))
     while ancestor := ancestor.parent:
