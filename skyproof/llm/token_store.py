@@ -11,7 +11,9 @@ A dictionary trained on the id arrays gives both. A store is a folder of:
 """
 
 import hashlib
+import math
 import posixpath
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import groupby, pairwise
@@ -84,20 +86,26 @@ class TokenStore:
         return tasks.mapInArrow(read, from_arrow_schema(_DOCUMENT))
 
     def fetch(self, doc_id: int) -> np.ndarray:
-        """The ids of one document, at the cost of one index and one frame; the first of repeats."""
-        for shard in self.manifest["shards"]:
-            if shard["first_id"] <= doc_id <= shard["last_id"]:
-                with open_file(_shard_uri(self.uri, shard["shard"])) as file:
-                    index = self._index(file)
-                    matches = index[(index["doc_id"] == doc_id) & index["has_id"]]
-                    if len(matches):
-                        return next(self._decode(file, matches))
+        """The ids of one document, the first of repeats, by binary search in its shard's index."""
+        shards, wanted = self.manifest["shards"], (doc_id, True)
+        number = bisect_left(shards, doc_id, key=itemgetter("last_id"))
+        if number < len(shards):
+            with open_file(_shard_uri(self.uri, shards[number]["shard"])) as file:
+
+                def name(place: int) -> tuple[int, bool]:
+                    return _entries(file, place, 1)[["doc_id", "has_id"]].item()
+
+                places = self._index_places(file)
+                places = places[bisect_left(places, wanted, key=name) :]
+                if places and name(places[0]) == wanted:
+                    return next(self._decode(file, _entries(file, places[0], 1)))
         raise KeyError(doc_id)
 
     def _documents(self, shard: dict) -> Iterator[dict]:
         start = shard["start"]
         with open_file(_shard_uri(self.uri, shard["shard"])) as file:
-            index = self._index(file)
+            places = self._index_places(file)
+            index = _entries(file, places.start, len(places))
             names = index[["doc_id", "has_id"]].tolist()
             for (doc_id, has_id), ids in zip(names, self._decode(file, index), strict=True):
                 yield {
@@ -108,13 +116,14 @@ class TokenStore:
                 }
                 start += len(ids)
 
-    def _index(self, file: pa.NativeFile) -> np.ndarray:
+    def _index_places(self, file: pa.NativeFile) -> range:
+        """Where in the file each entry of its index lies."""
         header = _header(self.dictionary)
         if file.read_at(len(header), 0) != header:
             raise ValueError(f"A shard in {self.uri} was not written with the store's dictionary")
         end = file.size() - 8
         size = int.from_bytes(file.read_at(8, end), "little") * INDEX_ENTRY.itemsize
-        return np.frombuffer(file.read_at(size, end - size), INDEX_ENTRY)
+        return range(end - size, end, INDEX_ENTRY.itemsize)
 
     def _decode(self, file: pa.NativeFile, entries: np.ndarray) -> Iterator[np.ndarray]:
         """The ids of consecutive entries, from one sequential read."""
@@ -143,11 +152,13 @@ def write_token_store(
     vocabulary: Vocabulary,
     shards: int | None = None,
     compression: Compression = Compression(),
+    shard_bytes: int = 1 << 30,
 ) -> TokenStore:
     """Encode documents (``doc_id``, ``text``) into a new folder, which appears only when whole.
 
-    There are about ``shards`` files of similar size, by default one per shuffle partition. Only
-    compressed frames are shuffled, and a task streams them to its file.
+    There are about ``shards`` files of similar size, by default one per shuffle partition, or more
+    if each would stand for over ``shard_bytes`` of text. Only compressed frames are shuffled, and a
+    task streams them to its file and holds just that file's index.
 
     A null or empty text is just the end id. Rows without an id come first, and rows that share one
     are all stored, in the order of their frames. Other columns are ignored. An empty table gives a
@@ -156,7 +167,7 @@ def write_token_store(
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     outline = storage.checkpoint(_outline(texts, compression))
-    cuts = _shard_cuts(outline, shards or shuffle_partitions(spark))
+    cuts = _shard_cuts(outline, shards or shuffle_partitions(spark), shard_bytes)
     dictionary = _train_dictionary(outline, vocabulary, compression)
     encoder = worker_encoder(spark, vocabulary)
 
@@ -217,9 +228,10 @@ def _outline(texts: DataFrame, compression: Compression) -> DataFrame:
     return texts.select("doc_id", weight, lot.alias("lot"), sampled.alias("text"))
 
 
-def _shard_cuts(outline: DataFrame, shards: int) -> np.ndarray:
+def _shard_cuts(outline: DataFrame, min_shards: int, shard_bytes: int) -> np.ndarray:
     """The last ids of shards of similar size, from about 32 ids per shard, drawn by size."""
     total = outline.agg(F.sum("bytes")).first()[0] or 1
+    shards = max(min_shards, math.ceil(total / shard_bytes))
     chance = F.col("bytes") * (SAMPLES_PER_SHARD * shards / total)
     drawn = outline.where(F.col("lot") < chance).select("doc_id").dropna().distinct()
     ids = np.sort(drawn.toArrow()["doc_id"].to_numpy())
@@ -264,6 +276,10 @@ def _write_shard(uri: str, rows: Iterable[dict], dictionary: bytes) -> dict:
     }
 
 
+def _entries(file: pa.NativeFile, place: int, count: int) -> np.ndarray:
+    return np.frombuffer(file.read_at(count * INDEX_ENTRY.itemsize, place), INDEX_ENTRY)
+
+
 def _header(dictionary: bytes) -> bytes:
     return MAGIC + hashlib.sha256(dictionary).digest()
 

@@ -45,10 +45,19 @@ def test_a_scan_returns_every_document_in_id_order(spark, folder):
 
 def test_single_documents_are_fetched_through_the_index(spark, folder):
     store = token_store.open_token_store(spark, str(folder))
-    for doc_id, text in ROWS[:-1:25]:
+    for doc_id, text in ROWS[:-1]:
         assert store.fetch(doc_id).tolist() == token_ids(TOKENIZER, text, 2)
-    with pytest.raises(KeyError):
-        store.fetch(2)
+    for absent in (-(1 << 63), -51, 2, 10**16):
+        with pytest.raises(KeyError):
+            store.fetch(absent)
+
+
+def test_a_larger_corpus_gets_more_shards_than_asked_for(spark, tmp_path):
+    docs, vocabulary = documents(spark, ROWS[:600]), Vocabulary.load(TOKENIZER, 2)
+    folder = str(tmp_path / "store")
+    store = token_store.write_token_store(docs, folder, vocabulary, shards=1, shard_bytes=10_000)
+    sizes = [shard["documents"] for shard in store.manifest["shards"]]
+    assert sum(sizes) == 600 and len(sizes) >= 8 and max(sizes) < 120
 
 
 def test_the_dictionary_shrinks_short_documents_that_it_never_saw(folder):
