@@ -4,9 +4,10 @@ import re
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from skyproof.columns import FEATURES, MODEL_INPUTS
-from skyproof.operators import features
+from skyproof.operators import blocks, features
 from skyproof.plans.features import jobs
 from skyproof.sources.tables import read_table
 from tests.support import blocks_of, input_frame, observation, physical_plan, rows_of, sample_dir
@@ -102,6 +103,21 @@ def test_all_features_take_two_shuffles_three_windows_and_no_python(spark):
     assert "Python" not in plan
 
 
+@pytest.mark.parametrize("one_receiver", [False, True])
+def test_a_large_table_is_shuffled_by_track_before_it_is_widened(spark, monkeypatch, one_receiver):
+    rows = [observation(id, receiver_id=id % 2, prn=id // 4, rx_time=id, ec=id) for id in range(80)]
+    observations = input_frame(spark, "test_obs", rows)
+    if one_receiver:
+        observations = observations.withColumn("receiver_id", F.lit(0))
+    with blocks_of(spark, 16):
+        expected = rows_of(features.derive(observations))
+        monkeypatch.setattr(blocks, "LARGE_TABLE_BLOCKS", 1)
+        derived = features.derive(observations)
+    _, *shuffled = physical_plan(derived).split("Exchange ")
+    assert len(shuffled) == 2 and "correlator_power" not in "".join(shuffled)
+    assert rows_of(derived) == expected
+
+
 def test_all_generated_methods_are_short_enough_for_the_jvm_to_compile(spark, capsys):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")
