@@ -84,6 +84,14 @@ def test_the_test_set_gets_the_training_limit_but_no_history_and_no_label(spark)
     assert jumps == [(0, 0), (11, 1)]
 
 
+def test_feature_tables_are_written_only_once_and_compactly(spark, tmp_path):
+    rows = input_frame(spark, "train_obs", [observation(id, carrier_phase=id) for id in range(3)])
+    tables = jobs.feature_tables(rows, rows)
+    assert not tables.train.inputFiles()
+    tables.save(str(tmp_path / "tables"))
+    assert {file.suffixes[-2] for file in tmp_path.glob("tables/*/*.parquet")} == {".zstd"}
+
+
 def test_longer_frames_get_their_history_across_blocks(spark):
     rows = [observation(id, cn0=id) for id in range(200)]
     groups = [partial(features.cn0_stability, rows=61)]
