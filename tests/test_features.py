@@ -2,15 +2,24 @@
 
 import re
 from functools import partial
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
-from skyproof.columns import FEATURES, MODEL_INPUTS
+from skyproof.columns import FEATURES, MEASUREMENTS, MODEL_INPUTS
 from skyproof.operators import blocks, features
 from skyproof.plans.features import jobs
 from skyproof.sources.tables import read_table
-from tests.support import blocks_of, input_frame, observation, physical_plan, rows_of, sample_dir
+from tests.support import (
+    assert_same_table,
+    blocks_of,
+    input_frame,
+    observation,
+    physical_plan,
+    rows_of,
+    sample_dir,
+)
 
 
 def finished(spark, rows):
@@ -126,6 +135,35 @@ def test_a_large_table_is_shuffled_by_track_before_it_is_widened(spark, monkeypa
     assert rows_of(derived) == expected
 
 
+def uneven_readings(n_rows, n_clocks):
+    """One busy receiver, rare and missing satellites, and clocks that repeat or are not finite."""
+    random = Random(3)
+    for id in range(n_rows):
+        yield observation(
+            id,
+            receiver_id=random.choice([1, 1, 1, 1, 2, id // 9]),
+            prn=random.choices([1, 2, 3, None], [20, 10, 1, 2])[0],
+            rx_time=random.choice([*range(n_clocks), "-0.0", "inf", "-inf", "broken"]),
+            **{name: random.uniform(30, 50) for name in ("cn0", "ec", "tow", "carrier_phase")},
+        )
+
+
+@pytest.mark.parametrize("n_clocks", [2, 300])
+def test_a_shared_shuffle_gives_the_same_features(spark, monkeypatch, n_clocks):
+    observations = input_frame(spark, "test_obs", uneven_readings(900, n_clocks))
+    expected = features.derive(observations).toArrow()
+    monkeypatch.setattr(blocks, "SHARED_SHUFFLE_ROWS", 100)
+    with blocks_of(spark, 32):
+        assert_same_table(features.derive(observations).toArrow(), expected)
+
+
+def test_the_epochs_and_tracks_of_a_large_table_share_one_shuffle(spark):
+    keys = ("id AS row_id", "id % 500 AS receiver_id", "id % 7 AS prn")
+    rows = spark.range(10**6).selectExpr(*keys, *(f"double(id) {name}" for name in MEASUREMENTS))
+    _, *shuffled = physical_plan(features.derive(rows)).split("Exchange ")
+    assert len(shuffled) == 1 and "correlator_power" not in shuffled[0]
+
+
 def test_all_generated_methods_are_short_enough_for_the_jvm_to_compile(spark, capsys):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")
