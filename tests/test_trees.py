@@ -34,3 +34,15 @@ def test_trees_share_their_comparisons():
     tree = trees.Tree([(0, 0, 0.5), (1, 1, 0.5)], np.array([1.0, 2.0, 3.0]))
     assert trees.add_up([tree] * 10, columns).tolist() == [10, 20, 30]
     assert reads == [0, 1]
+
+
+@pytest.mark.parametrize("n_rows", [0, 1, 2 * trees.SUMMED_ROWS + 5])
+def test_adding_up_in_runs_of_rows_gives_exactly_the_sums_tree_by_tree(n_rows):
+    random = np.random.default_rng(3)
+    columns = random.random((2, n_rows))
+    stumps = [
+        trees.Tree([(0, no % 2, random.random())], random.normal(size=2))
+        for no in range(2 * trees.SUMMED_TREES + 3)
+    ]
+    expected = sum(values[trees.find_leaves(splits, columns)] for splits, values in stumps)
+    assert np.array_equal(trees.add_up(stumps, columns), expected)
